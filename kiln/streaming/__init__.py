@@ -1,0 +1,8 @@
+"""Streaming use of the keyed operators.
+
+The training workflows read bounded tables, so the library has no streaming operators of its own.
+Every per-row decision (split, shard, augmentation draw, label lookup against a static vocabulary)
+is a deterministic Column expression of the row key, so the same functions apply unchanged to a
+streaming DataFrame from ``spark.readStream``: new rows get the split and shard they would get in
+a batch run, and rows already written never move.
+"""
