@@ -10,3 +10,18 @@ The library is a set of ``DataFrame -> DataFrame`` and ``Column -> Column`` func
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle kiln functions by value, so Python workers need no installed copy of the package."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_by_value()
