@@ -6,8 +6,8 @@ leave the Python worker, and pooled outputs never materialize the full tensor. C
 flip decisions are Column expressions of the row key, computed in the JVM.
 
 Resizing is separable with integer weights (2^14 per output pixel) applied in float64, which is
-exact for integers, so a constant image stays constant, a same-size resize is the identity and
-flipping the input flips the output bit for bit. Filters use half-pixel centres and widen their
+exact for integers, so a constant image stays constant, a same-size resize is the identity and,
+for the bilinear and bicubic filters, flipping the input flips the output bit for bit. Filters use half-pixel centres and widen their
 support when shrinking (antialiasing).
 """
 
@@ -48,6 +48,20 @@ def _cubic(d, a=-0.5):
 FILTERS = {"bilinear": (_triangle, 1.0), "bicubic": (_cubic, 2.0)}
 
 
+def _symmetric_row(q: np.ndarray) -> np.ndarray:
+    """The middle output row: make it its own mirror image while keeping the sum at 2^14."""
+    q = (q + q[::-1]) // 2
+    diff = WEIGHT_ONE - q.sum()
+    n = len(q)
+    if n % 2:
+        q[n // 2] += diff
+    else:
+        k = int(np.argmax(q[: n // 2]))
+        q[k] += diff // 2
+        q[n - 1 - k] += diff // 2
+    return q
+
+
 @functools.lru_cache(maxsize=256)
 def resize_weights(in_size: int, out_size: int, kind: str = "bilinear") -> np.ndarray:
     """Integer weights ``(out_size, in_size)``: each row sums to 2^14, mirrored rows are mirrored."""
@@ -69,7 +83,10 @@ def resize_weights(in_size: int, out_size: int, kind: str = "bilinear") -> np.nd
                 f[min(int((i + 0.5) * scale), in_size - 1)] = 1.0
                 total = 1.0
             q = np.round(f / total * WEIGHT_ONE).astype(np.int64)
-            q[np.argmax(q)] += WEIGHT_ONE - q.sum()
+            if 2 * i + 1 == out_size:
+                q = _symmetric_row(q)
+            else:
+                q[np.argmax(q)] += WEIGHT_ONE - q.sum()
             w[i] = q
     for i in range(half, out_size):
         w[i] = w[out_size - 1 - i, ::-1]

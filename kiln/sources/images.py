@@ -12,7 +12,8 @@ bytes that are not an image) runs inside ``mapInArrow`` instead, with no staging
 
 The image source yields BGR(A) or grey rows, and ``height = -1`` for bytes it cannot decode.
 Output pixels are always 8-bit RGB, row-major, top row first: grey ``g`` becomes ``(g, g, g)``
-and alpha is dropped, not blended. Only contents that start like a PNG or JPEG are staged.
+and alpha is dropped, not blended. Only complete PNG or JPEG files are staged (signature and
+end marker), since the codec tolerates some files that are cut short.
 """
 
 from __future__ import annotations
@@ -21,14 +22,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.session import fresh_dir
 
+# File signatures and end markers: PNG starts with its 8-byte signature and ends with the IEND
+# chunk (length 0, type IEND, CRC); JPEG starts with SOI and a marker byte and ends with EOI.
 PNG_SIGNATURE = bytes([0x89, 0x50, 0x4E, 0x47, 0x0D, 0x0A, 0x1A, 0x0A])
+PNG_END = bytes([0x00, 0x00, 0x00, 0x00, 0x49, 0x45, 0x4E, 0x44, 0xAE, 0x42, 0x60, 0x82])
 JPEG_SIGNATURE = bytes([0xFF, 0xD8, 0xFF])
+JPEG_END = bytes([0xFF, 0xD9])
+
+
+def is_complete_image_file(b: bytes | None) -> bool:
+    """True for bytes that start like a PNG or JPEG and end where such a file ends.
+
+    The image codec decodes some files that are cut short; this structural check rejects them.
+    """
+    if not b:
+        return False
+    if b[:8] == PNG_SIGNATURE:
+        return b[-12:] == PNG_END
+    if b[:3] == JPEG_SIGNATURE:
+        return b[-2:] == JPEG_END
+    return False
 
 PIXEL_FIELDS = [
     T.StructField("height", T.IntegerType()),
@@ -38,15 +57,6 @@ PIXEL_FIELDS = [
 ]
 
 
-def looks_like_image(content: str | Column = "content") -> Column:
-    """True where the bytes start with a PNG or JPEG signature."""
-    c = F.col(content) if isinstance(content, str) else content
-    return F.coalesce(
-        (F.substring(c, 1, 8) == F.lit(PNG_SIGNATURE)) | (F.substring(c, 1, 3) == F.lit(JPEG_SIGNATURE)),
-        F.lit(False),
-    )
-
-
 def to_rgb(pixels: np.ndarray, channels: int, bgr: bool) -> np.ndarray:
     """``(H, W, channels)`` uint8 to ``(H, W, 3)`` RGB: grey is repeated, alpha dropped."""
     if channels == 1:
@@ -77,7 +87,7 @@ def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Sche
             contents = rb.column(content_col).to_pylist()
             keys = []
             for b in contents:
-                if b is None or not (b[:8] == PNG_SIGNATURE or b[:3] == JPEG_SIGNATURE):
+                if not is_complete_image_file(b):
                     keys.append(None)
                     continue
                 k = hashlib.sha256(b).hexdigest()

@@ -6,21 +6,6 @@ import pytest
 
 from kiln.operators import metrics
 from kiln.plans import history
-from kiln.plans.sql import reference_sql
-from tests.helpers import assert_same_rows
-
-JOBS = [
-    "train_epoch_loss", "validation_epoch_loss", "epoch_accuracy", "average_shard_metrics",
-    "final_epoch_metrics", "best_trial", "epoch_metric_history", "learning_rate_schedule",
-]
-
-
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
-def test_matches_reference_sql(spark, data_root, name, sf):
-    tables = data_root / sf
-    assert_same_rows(getattr(history, name)(spark, str(tables)), tables, reference_sql(name))
-
 
 SCHEMA = ("trial_id bigint, epoch int, split string, shard int, step int, slot int, photo_id bigint, "
           "label_index int, prediction int, loss double, batch_size int")

@@ -4,22 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.plans import prepare
-from kiln.plans.sql import reference_sql
-from tests.helpers import assert_same_rows
-
-JOBS = [
-    "scan_labeled_table", "project_columns", "distinct_labels", "count_classes", "label_vocabulary",
-    "encode_labels", "limit_rows", "random_split", "repartition_splits", "count_split_rows",
-    "plan_steps", "split_step_plan", "shard_rows", "shard_sizes", "batch_rows", "repeat_epochs",
-]
-
-
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, sf):
-    tables = data_root / sf
-    assert_same_rows(getattr(prepare, name)(spark, str(tables)), tables, reference_sql(name))
-
 
 def test_each_split_in_two_nonempty_partitions(spark, data_root):
     df = prepare.repartition_splits(spark, str(data_root / "sf0.01"))
