@@ -27,23 +27,29 @@ def rank_within_groups(
     order_cols: list,
     pos_col: str = "pos",
     num_partitions: int | None = None,
+    global_order: bool = True,
 ) -> tuple[DataFrame, dict[tuple, int]]:
     """Add ``pos_col``, the 0-based rank of each row within its group by ``order_cols``.
 
     Returns the ranked frame and the group sizes ``{group values: n}``. Rows whose ordering keys
     are equal take consecutive positions in an unspecified order, so only rows that are copies of
     one another should tie.
+
+    With ``global_order=False`` rows are not exchanged: each partition is sorted locally and ranks
+    follow (partition, local order). Positions are still dense and distinct within a group, which
+    is all a round-robin deal needs, and the rows are neither shuffled nor cached for it.
     """
     spark = df.sparkSession
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = _cols(group_cols) + _cols(order_cols)
+    ranged = df.repartitionByRange(n, *keys) if global_order else df
     ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
-        .cache()
     )
+    if global_order:
+        ranged = ranged.cache()
     meta = (
         ranged.groupBy("_part", *group_cols)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))

@@ -1,6 +1,7 @@
 """Image operators: resizing, crops, flips, tensor layouts, normalization and pooling.
 
-Images are rows ``height, width, channels = 3, data`` (8-bit RGB, row-major). Per-image work runs
+Images are rows ``height, width, data`` of 8-bit RGB, row-major, or raw decoder rows that also
+carry ``channels`` and ``bgr`` (converted to RGB at the start of the pass). Per-image work runs
 NumPy inside ``mapInArrow``; a list of steps is fused into one pass so intermediate images never
 leave the Python worker, and pooled outputs never materialize the full tensor. Crop boxes and
 flip decisions are Column expressions of the row key, computed in the JVM.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.keys import DEFAULT_SEED, keyed_uniform
+from kiln.sources.images import raw_to_rgb
 
 # Per-channel normalization of the channel-first pipeline (R, G, B).
 CHW_MEAN = (0.485, 0.456, 0.406)
@@ -213,7 +215,8 @@ def transform_images(df: DataFrame, steps, output=("pixels",), keep: tuple[str,
     fields = [df.schema[c] for c in keep] + _output_fields(output)
     schema = T.StructType(fields)
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in fields])
-    cols = list(dict.fromkeys(keep + params + ["height", "width", "data"]))
+    raw = "bgr" in df.columns and "channels" in df.columns
+    cols = list(dict.fromkeys(keep + params + ["height", "width", "data"] + (["channels", "bgr"] if raw else [])))
     kind = output[0]
     chunk = TENSOR_ROWS_PER_BATCH if kind in ("chw", "hwc") else 1024
 
@@ -227,7 +230,10 @@ def transform_images(df: DataFrame, steps, output=("pixels",), keep: tuple[str,
             out = {f.name: [] for f in fields}
             for i in range(rb.num_rows):
                 row = {c: data[c][i] for c in cols}
-                img = np.frombuffer(row["data"], dtype=np.uint8).reshape(row["height"], row["width"], 3)
+                if raw:
+                    img = raw_to_rgb(row["height"], row["width"], row["channels"], row["bgr"], row["data"])
+                else:
+                    img = np.frombuffer(row["data"], dtype=np.uint8).reshape(row["height"], row["width"], 3)
                 img = run_steps(img, steps, row)
                 for c in keep:
                     out[c].append(row[c])

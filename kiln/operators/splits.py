@@ -62,18 +62,20 @@ def repartition_splits(
     splits: tuple[str, ...] = ("train", "val"),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Hold each split in exactly ``partitions_per_split`` partitions, dealing rows out in rank order.
+    """Hold each split in exactly ``partitions_per_split`` partitions, dealing rows out round-robin.
 
-    Rows are ranked within their split (distributed ranking, no single-task sort), and row ``pos``
-    goes to partition ``split_no * p + pos mod p``; so no partition is empty while its split has
-    at least ``p`` rows. Partition ids are assigned directly, not hashed.
+    Rows are numbered within their split where they already are (a local sort on the keys and one
+    small job that counts rows per input partition and split), and row ``pos`` goes to partition
+    ``split_no * p + pos mod p``. So split sizes differ by at most one row between partitions, no
+    partition is empty while its split has ``p`` rows, and the rows cross the network once, in
+    the ``repartitionById`` exchange. Partition ids are assigned directly, not hashed.
     """
     from kiln.operators.feeds import rank_within_groups
 
     p = partitions_per_split
     split_no = F.array_position(F.array(*[F.lit(s) for s in splits]), F.col(split_col)) - 1
     ranked, _ = rank_within_groups(
-        df, [split_col], [keyed_uniform("order", id_col, seed=seed), F.col(id_col)], pos_col="_pos"
+        df, [split_col], [keyed_uniform("order", id_col, seed=seed), F.col(id_col)], pos_col="_pos", global_order=False
     )
     target = (split_no * F.lit(p) + F.col("_pos") % F.lit(p)).cast("int")
     return ranked.repartitionById(len(splits) * p, target).drop("_pos")

@@ -20,6 +20,7 @@ The driver only ever holds weights and per-step scalars.
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,21 @@ FEED_ROWS_PER_PARTITION = 1_000_000
 FEED_CACHE_ROWS = 5_000_000
 
 
+@contextmanager
+def step_jobs(spark: SparkSession):
+    """Run many small shuffle-free step jobs without adaptive planning, which only adds latency there.
+
+    The session's setting is restored afterwards.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @dataclass
 class SGDSettings:
     """Training settings; defaults are the reference workflow's."""
@@ -306,6 +322,14 @@ def train_heads(
             packed[t] = h.packed()
     velocity = np.zeros_like(packed)
     history = []
+    with step_jobs(train_feed.df.sparkSession):
+        packed = _run_epochs(train_feed, val_rows, settings, lrs, S, packed, velocity, history)
+    heads = [Head.from_packed(packed[t], labels) for t in range(T)]
+    return TrainResult(history, heads, list(labels))
+
+
+def _run_epochs(train_feed, val_rows, settings, lrs, S, packed, velocity, history):
+    T = len(lrs)
     for epoch in range(settings.epochs):
         rates = np.array([settings.rate(lr, epoch) for lr in lrs])
         tr_stats: dict = {}
@@ -323,8 +347,7 @@ def train_heads(
             history.append((t, epoch, "train", float(tl[t]), float(ta[t])))
             if val_rows is not None:
                 history.append((t, epoch, "val", float(vl[t]), float(va[t])))
-    heads = [Head.from_packed(packed[t], labels) for t in range(T)]
-    return TrainResult(history, heads, list(labels))
+    return packed
 
 
 def sgd_steps(
@@ -338,12 +361,13 @@ def sgd_steps(
     """The head after ``steps`` momentum SGD steps from ``init`` (zeros by default), velocity from 0."""
     packed = (init.packed() if init else np.zeros((len(labels), dim + 1)))[None].copy()
     velocity = np.zeros_like(packed)
-    for g in range(steps):
-        S = max(1, sum(train_feed.sizes.values()) // (settings.batch_size * settings.shards))
-        epoch = g // S
-        grad, _ = step_gradient(train_feed, packed, g, settings.batch_size, epoch)
-        velocity = settings.momentum * velocity + grad
-        packed = packed - settings.rate(settings.lr, epoch) * velocity
+    S = max(1, sum(train_feed.sizes.values()) // (settings.batch_size * settings.shards))
+    with step_jobs(train_feed.df.sparkSession):
+        for g in range(steps):
+            epoch = g // S
+            grad, _ = step_gradient(train_feed, packed, g, settings.batch_size, epoch)
+            velocity = settings.momentum * velocity + grad
+            packed = packed - settings.rate(settings.lr, epoch) * velocity
     return Head.from_packed(packed[0], labels)
 
 

@@ -25,12 +25,17 @@ def photos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_labeled_table(spark, table_path(tables_dir, "labeled_photos"))
 
 
-def decoded_photos(spark: SparkSession, tables_dir: str, keep=("photo_id", "label")) -> DataFrame:
-    """Decodable rows with RGB pixels; the others are written to a quarantine with photo_id and path."""
+def decoded(spark: SparkSession, tables_dir: str, keep=("photo_id", "label")) -> decoding.DecodedImages:
+    """Decode every photo; rows that do not decode are written to a quarantine with photo_id and path."""
     keep = list(dict.fromkeys([*keep, "path"]))
     result = decoding.decode_images(photos(spark, tables_dir), keep=tuple(keep))
     write_quarantine(result.failed.select("photo_id", "path"), "photos")
-    return result.images
+    return result
+
+
+def decoded_photos(spark: SparkSession, tables_dir: str, keep=("photo_id", "label")) -> DataFrame:
+    """Decodable rows in the decoder's layout, ready for the fused image operators."""
+    return decoded(spark, tables_dir, keep).raw
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def _with_label_index(spark: SparkSession, tables_dir: str, df: DataFrame) -> Da
 
 def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RGB pixels of every decodable row."""
-    return decoded_photos(spark, tables_dir).select("photo_id", "label", "height", "width", "channels", "data")
+    return decoded(spark, tables_dir).images.select("photo_id", "label", "height", "width", "channels", "data")
 
 
 def validate_photo_content(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,8 +65,20 @@ def to_rgb(pixels: np.ndarray, channels: int, bgr: bool) -> np.ndarray:
     return rgb[:, :, ::-1] if bgr else rgb
 
 
-def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Schema):
-    """Task function: write each image-like content once as ``files/<sha[:2]>/<sha>``; emit the manifest.
+# Staged files per folder before the folder fans out by hash prefix.
+FILES_PER_FOLDER = 50_000
+
+
+def fan_out_digits(n_rows: int) -> int:
+    """Hex digits of the hash used as folder name: 0 (one folder) for small tables, more as they grow."""
+    digits = 0
+    while n_rows > FILES_PER_FOLDER * 16**digits and digits < 4:
+        digits += 1
+    return digits
+
+
+def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Schema, digits: int):
+    """Task function: write each complete image once as ``files/<sha[:digits]>/<sha>``; emit the manifest.
 
     A file is written under a unique temporary name and renamed into place, so tasks (or task
     retries) that meet the same content concurrently never expose a partial file.
@@ -94,7 +106,7 @@ def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Sche
                 keys.append(k)
                 if k in written:
                     continue
-                folder = f"{base}/files/{k[:2]}"
+                folder = f"{base}/files/{k[:digits]}" if digits else f"{base}/files"
                 if folder not in made:
                     filesystem.create_dir(folder, recursive=True)
                     made.add(folder)
@@ -109,28 +121,42 @@ def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Sche
     return run
 
 
-def _bgr_to_rgb_batches(batches):
-    for rb in batches:
-        keys, hs, ws, cs, data = [], [], [], [], []
-        img = rb.column("image")
-        origins = img.field("origin").to_pylist()
-        heights = img.field("height").to_pylist()
-        widths = img.field("width").to_pylist()
-        chans = img.field("nChannels").to_pylist()
-        raw = img.field("data").to_pylist()
-        for o, h, w, c, d in zip(origins, heights, widths, chans, raw):
-            if h is None or h <= 0 or w <= 0 or c not in (1, 3, 4):
-                continue
-            px = np.frombuffer(d, dtype=np.uint8).reshape(h, w, c)
-            keys.append(o.rsplit("/", 1)[-1])
-            hs.append(h)
-            ws.append(w)
-            cs.append(3)
-            data.append(to_rgb(px, c, bgr=True).tobytes())
-        yield pa.RecordBatch.from_pydict(
-            {"key": keys, "height": pa.array(hs, pa.int32()), "width": pa.array(ws, pa.int32()),
-             "channels": pa.array(cs, pa.int32()), "data": pa.array(data, pa.binary())}
-        )
+RAW_FIELDS = [
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()),
+    T.StructField("bgr", T.BooleanType()),
+    T.StructField("data", T.BinaryType()),
+]
+
+
+def raw_to_rgb(height: int, width: int, channels: int, bgr: bool, data: bytes) -> np.ndarray:
+    """A raw pixel row (codec layout) as an ``(H, W, 3)`` RGB array."""
+    px = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
+    return to_rgb(px, channels, bgr)
+
+
+def rgb_frame(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """Raw pixel rows converted to 8-bit RGB rows ``keep, height, width, channels = 3, data``."""
+    from kiln.operators.scoring import _arrow_type
+
+    fields = [raw.schema[c] for c in keep] + PIXEL_FIELDS
+    schema = T.StructType(fields)
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in fields])
+
+    def run(batches):
+        for rb in batches:
+            d = rb.to_pydict()
+            data = [
+                raw_to_rgb(h, w, c, b, x).tobytes()
+                for h, w, c, b, x in zip(d["height"], d["width"], d["channels"], d["bgr"], d["data"])
+            ]
+            cols = [rb.column(c) for c in keep] + [
+                rb.column("height"), rb.column("width"), pa.array([3] * rb.num_rows, pa.int32()), pa.array(data, pa.binary())
+            ]
+            yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
+
+    return raw.select(*keep, "height", "width", "channels", "bgr", "data").mapInArrow(run, schema)
 
 
 def _user_decoded(decoder, content_col: str, keep: list[str], schema: T.StructType):
@@ -142,7 +168,7 @@ def _user_decoded(decoder, content_col: str, keep: list[str], schema: T.StructTy
         for rb in batches:
             cols = {c: rb.column(c).to_pylist() for c in keep}
             out = {c: [] for c in keep}
-            out.update({"height": [], "width": [], "channels": [], "data": [], "_ok": []})
+            out.update({"height": [], "width": [], "channels": [], "bgr": [], "data": [], "_ok": []})
             for i, b in enumerate(rb.column(content_col).to_pylist()):
                 px = None
                 if b:
@@ -154,14 +180,14 @@ def _user_decoded(decoder, content_col: str, keep: list[str], schema: T.StructTy
                     out[c].append(cols[c][i])
                 if px is None:
                     out["height"].append(None), out["width"].append(None), out["channels"].append(None)
-                    out["data"].append(None), out["_ok"].append(False)
+                    out["bgr"].append(None), out["data"].append(None), out["_ok"].append(False)
                     continue
                 px = np.asarray(px, dtype=np.uint8)
                 if px.ndim == 2:
                     px = px[:, :, None]
-                rgb = to_rgb(px, px.shape[2], bgr=False)
+                rgb = np.ascontiguousarray(to_rgb(px, px.shape[2], bgr=False))
                 out["height"].append(rgb.shape[0]), out["width"].append(rgb.shape[1]), out["channels"].append(3)
-                out["data"].append(rgb.tobytes()), out["_ok"].append(True)
+                out["bgr"].append(False), out["data"].append(rgb.tobytes()), out["_ok"].append(True)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return run
@@ -169,11 +195,21 @@ def _user_decoded(decoder, content_col: str, keep: list[str], schema: T.StructTy
 
 @dataclass
 class DecodedImages:
-    """Decoded rows (``keep`` columns plus height, width, channels, data) and the rows that failed."""
+    """Decoded rows and the rows that failed.
 
-    images: DataFrame
+    ``raw`` keeps the codec's pixel layout (``height, width, channels, bgr, data``: 1, 3 or 4
+    channels, blue first where ``bgr``); image operators convert it to RGB inside their own pass.
+    ``images`` is the same rows as 8-bit RGB (``height, width, channels = 3, data``).
+    """
+
+    raw: DataFrame
     failed: DataFrame
     stage: str | None
+    keep: list
+
+    @property
+    def images(self) -> DataFrame:
+        return rgb_frame(self.raw, self.keep)
 
 
 def decode_images(
@@ -186,33 +222,42 @@ def decode_images(
     """Decode ``content_col`` into RGB pixels.
 
     ``failed`` holds the ``keep`` columns of every row that does not decode. Two jobs run now: one
-    stages the contents, one decodes each staged file once into an RGB pixel table; the returned
-    frames join those tables lazily.
+    stages the contents, one decodes each staged file once into a pixel table (JVM only); the
+    returned frames join those tables lazily.
     """
     keep = list(keep)
     spark = df.sparkSession
     if decoder is not None:
-        fields = [df.schema[c] for c in keep] + PIXEL_FIELDS + [T.StructField("_ok", T.BooleanType())]
+        fields = [df.schema[c] for c in keep] + RAW_FIELDS + [T.StructField("_ok", T.BooleanType())]
         out = df.select(*keep, content_col).mapInArrow(_user_decoded(decoder, content_col, keep, T.StructType(fields)), T.StructType(fields))
-        return DecodedImages(out.where("_ok").drop("_ok"), out.where(~F.col("_ok")).select(*keep), None)
+        return DecodedImages(out.where("_ok").drop("_ok"), out.where(~F.col("_ok")).select(*keep), None, keep)
 
     from kiln.operators.scoring import _arrow_type
 
     stage = fresh_dir(spark, "images", root)
     manifest_schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("key", T.StringType())])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in manifest_schema.fields])
-    staged = df.select(*keep, content_col).mapInArrow(_stager(stage, content_col, keep, arrow_schema), manifest_schema)
+    digits = fan_out_digits(df.count())
+    staged = df.select(*keep, content_col).mapInArrow(_stager(stage, content_col, keep, arrow_schema, digits), manifest_schema)
     staged.write.parquet(f"{stage}/manifest")
     rows = spark.read.parquet(f"{stage}/manifest")
-    pixel_schema = T.StructType([T.StructField("key", T.StringType())] + PIXEL_FIELDS)
+    pixel_schema = T.StructType([T.StructField("key", T.StringType())] + RAW_FIELDS)
     if rows.where(F.col("key").isNotNull()).limit(1).count() == 0:
         pixels = spark.createDataFrame([], pixel_schema)
     else:
         images = (
             spark.read.format("image").option("dropInvalid", False).option("recursiveFileLookup", True).load(f"{stage}/files")
         )
-        images.mapInArrow(_bgr_to_rgb_batches, pixel_schema).write.parquet(f"{stage}/pixels")
+        img = F.col("image")
+        images.where((img["height"] > 0) & (img["width"] > 0) & img["nChannels"].isin(1, 3, 4)).select(
+            F.element_at(F.split(img["origin"], "/"), -1).alias("key"),
+            img["height"].alias("height"),
+            img["width"].alias("width"),
+            img["nChannels"].alias("channels"),
+            F.lit(True).alias("bgr"),
+            img["data"].alias("data"),
+        ).write.parquet(f"{stage}/pixels")
         pixels = spark.read.parquet(f"{stage}/pixels")
-    decoded = rows.join(pixels, "key", "inner").select(*keep, "height", "width", "channels", "data")
+    decoded = rows.join(pixels, "key", "inner").select(*keep, "height", "width", "channels", "bgr", "data")
     failed = rows.join(pixels.select("key"), "key", "left_anti").select(*keep)
-    return DecodedImages(decoded, failed, stage)
+    return DecodedImages(decoded, failed, stage, keep)

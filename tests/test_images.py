@@ -129,7 +129,7 @@ def test_flip_twice_is_identity(spark, data_root):
     tables = str(data_root / "odd")
     flipped = jobs.random_horizontal_flip(spark, tables)
     again = im.transform_images(flipped, [("flip", "flipped")], keep=("photo_id", "epoch"))
-    base = jobs.decoded_photos(spark, tables).select("photo_id", "data").dropDuplicates(["photo_id"])
+    base = jobs.decode_images(spark, tables).select("photo_id", "data").dropDuplicates(["photo_id"])
     pairs = again.join(base.withColumnRenamed("data", "orig"), "photo_id")
     assert pairs.where(F.col("data") != F.col("orig")).count() == 0 and pairs.count() > 0
 
