@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import feeds, labels, splits
 from kiln.plans import table_path
+from kiln.session import fresh_dir
 from kiln.sources import labeled
 
 BATCH_SIZE = 32
@@ -95,24 +96,33 @@ def split_step_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("split", "label", label_index.alias("label_index"), F.col("n").cast("bigint"), steps.alias("steps"))
 
 
-def shard_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """photo_id with its split and one of two worker shards."""
+def _sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.shard_rows(_split(_photos(spark, tables_dir).select("photo_id")), WORKERS)
 
 
+def shard_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """photo_id with its split and one of two worker shards, stored partitioned by split and shard.
+
+    The rows are read back from the stored layout, where a worker's filter on its (split, shard)
+    lists and reads only that partition's files.
+    """
+    path = fresh_dir(spark, "shards")
+    feeds.write_shards(_sharded(spark, tables_dir), path)
+    return spark.read.parquet(path).select("photo_id", "split", F.col("shard").cast("int"))
+
+
 def shard_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows each of two workers receives from each split."""
-    sharded = shard_rows(spark, tables_dir)
+    sharded = _sharded(spark, tables_dir)
     return sharded.groupBy("split", "shard").agg(F.count(F.lit(1)).alias("n"))
 
 
 def batch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step and slot of each row in its (split, shard) at batch size 32, keyed shuffled order."""
-    return feeds.batch_rows(shard_rows(spark, tables_dir), BATCH_SIZE).select("photo_id", "split", "shard", "step", "slot")
+    return feeds.batch_rows(_sharded(spark, tables_dir), BATCH_SIZE).select("photo_id", "split", "shard", "step", "slot")
 
 
 def repeat_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five epochs of full batches per shard from a wrapping iterator, one row per draw."""
-    sharded = shard_rows(spark, tables_dir)
-    draws = feeds.repeat_epochs(sharded, EPOCHS, BATCH_SIZE, WORKERS)
+    draws = feeds.repeat_epochs(_sharded(spark, tables_dir), EPOCHS, BATCH_SIZE, WORKERS)
     return draws.select("split", "shard", "epoch", "step", "slot", "photo_id")
