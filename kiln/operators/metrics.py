@@ -4,7 +4,7 @@ A scores frame has one row per scored draw: ``trial_id, epoch, split, shard, ste
 label_index, prediction, loss`` (``trial_id`` is optional for a single run). Two families of
 formulas are offered:
 
-* ``nominal``: the reference training loop's formulas. Training loss is the sum of row losses over
+* ``nominal``: the formulas a classic per-batch training loop reports. Training loss is the sum of row losses over
   ``S * B`` (``S`` steps, ``B`` rows per step), accuracy is correct rows over ``S * B``, and
   validation loss is the unweighted mean of batch means. A short batch skews them.
 * ``rows``: plain per-row means. Both agree when every batch is full.
@@ -103,6 +103,11 @@ def epoch_metric_history(scored: DataFrame) -> DataFrame:
     )
 
 
+def confusion_counts(scored: DataFrame) -> DataFrame:
+    """Per (trial, epoch, split), rows for each (true class, predicted class) pair that occurs."""
+    return scored.groupBy("trial_id", "epoch", "split", "label_index", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
 def final_epoch_metrics(scored: DataFrame, split: str = "val") -> DataFrame:
     """Metrics of each trial's last epoch with rows of ``split``: the last, not the best."""
     per_epoch = (

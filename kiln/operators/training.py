@@ -56,7 +56,7 @@ def step_jobs(spark: SparkSession):
 
 @dataclass
 class SGDSettings:
-    """Training settings; defaults are the reference workflow's."""
+    """Training settings; defaults are batch 32, 5 epochs, rate 0.001, momentum 0.9, one worker."""
 
     batch_size: int = 32
     epochs: int = 5

@@ -2,7 +2,7 @@
 
 ``tables_dir`` holds one ``<name>.parquet`` per table (``labeled_photos``, ``photo_features``,
 ``head_weights``, ``tuning_trials``, ``step_scores``). Jobs compose the operators in
-``kiln.operators`` with the reference settings of the two training workflows they reproduce:
+``kiln.operators`` with the standard settings of the transfer-learning workflow:
 seed 12345, a 0.9/0.1 split, batch size 32, 5 epochs, 2 workers, rate 0.001 and momentum 0.9.
 """
 

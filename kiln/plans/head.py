@@ -101,7 +101,7 @@ def score_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wrapped_validation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per epoch, the reference formulas over the wrapped two-worker validation feed, shard-averaged."""
+    """Per epoch, the nominal formulas over the wrapped two-worker validation feed, shard-averaged."""
     draws = score_feed(spark, tables_dir).withColumn("split", F.lit("val"))
     batches = draws.groupBy("epoch", "shard", "step").agg(
         F.avg("loss").alias("batch_loss"), F.sum(metrics.correct()).alias("n_correct"), F.count(F.lit(1)).alias("n")

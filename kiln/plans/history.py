@@ -57,3 +57,8 @@ def epoch_metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learning_rate_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effective rate and batch per trial and epoch under worker scaling and step decay."""
     return metrics.learning_rate_schedule(_trials(spark, tables_dir))
+
+
+def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts (true class, predicted class) per trial, epoch and split."""
+    return metrics.confusion_counts(_scored(spark, tables_dir, ()))
