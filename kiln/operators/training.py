@@ -276,6 +276,12 @@ class TrainResult:
     def weights_frame(self, spark: SparkSession, trial: int = 0) -> DataFrame:
         return self.heads[trial].to_frame(spark)
 
+    def store_weights(self, spark: SparkSession, trial: int = 0, root: str | None = None) -> str:
+        """Save the final head (``class_index, label, weights, bias``) as a table; returns its path."""
+        from kiln.sources.cache import store_table
+
+        return store_table(self.weights_frame(spark, trial), "head", root)
+
 
 def _shard_means(stats: dict, T: int, denom=None):
     """Unweighted means over shards of per-shard mean loss and accuracy, for each head."""

@@ -15,6 +15,7 @@ from kiln.functions.scoring import valid_vector
 from kiln.operators import feeds, labels, metrics, scoring, splits, training
 from kiln.operators.scoring import Head
 from kiln.plans import table_path
+from kiln.sources.cache import store_table
 from kiln.sources.quarantine import write_quarantine
 
 DIM = 64
@@ -148,6 +149,7 @@ def warm_start_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, labs = _train_rows(spark, tables_dir, start)
     feed = training.store_feed(rows.where(F.col("split") == "train"), 1)
     head = training.sgd_steps(feed, labs, DIM, 1, training.SGDSettings(shards=1), init=start)
+    store_table(head.to_frame(spark), "head")
     return head.to_long_frame(spark, "weight")
 
 
@@ -160,13 +162,23 @@ def _fit(spark: SparkSession, tables_dir: str, shards: int, lrs=None) -> trainin
 
 
 def train_linear_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History of the head trained on one worker: batch 32, 5 epochs, rate 0.001, momentum 0.9."""
-    return _fit(spark, tables_dir, 1).history_frame(spark)
+    """History of the head trained on one worker: batch 32, 5 epochs, rate 0.001, momentum 0.9.
+
+    The final weights are stored as a table (``class_index, label, weights, bias``).
+    """
+    result = _fit(spark, tables_dir, 1)
+    result.store_weights(spark)
+    return result.history_frame(spark)
 
 
 def train_linear_head_distributed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History of the head trained on two workers with averaged gradients (rate 0.002 effective)."""
-    return _fit(spark, tables_dir, WORKERS).history_frame(spark)
+    """History of the head trained on two workers with averaged gradients (rate 0.002 effective).
+
+    Both workers start from the same zero state; the final weights are stored as a table.
+    """
+    result = _fit(spark, tables_dir, WORKERS)
+    result.store_weights(spark)
+    return result.history_frame(spark)
 
 
 def trial_rates(spark: SparkSession, trials: int, low: float = -10.0, high: float = -4.0) -> DataFrame:
@@ -191,8 +203,15 @@ def tune_result(spark: SparkSession, rates: list, result: training.TrainResult,
     return spark.createDataFrame(out, "trial_id int, lr double, loss double, status string, best boolean")
 
 
+def store_best_rate(trials: DataFrame) -> str:
+    """Save the best trial's ``trial_id, lr`` as a table a training job can read its rate from."""
+    return store_table(trials.where(F.col("best")).select("trial_id", "lr"), "best-rate")
+
+
 def tune_learning_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two learning-rate trials trained side by side on one shared feed; the best has the lowest val loss."""
     rates = [(r.trial_id, r.lr) for r in trial_rates(spark, TRIALS).orderBy("trial_id").collect()]
     result = _fit(spark, tables_dir, 1, lrs=[lr for _, lr in rates])
-    return tune_result(spark, rates, result)
+    trials = tune_result(spark, rates, result)
+    store_best_rate(trials)
+    return trials

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import feeds, images as im, labels, splits, training
 from kiln.plans import images as photo_jobs
-from kiln.plans.head import tune_result, trial_rates
+from kiln.plans.head import store_best_rate, tune_result, trial_rates
 from kiln.sources import cache
 
 BATCH_SIZE = 32
@@ -64,25 +64,31 @@ def _train_on_cache(spark, handles, labs, shards: int, lrs=None, train_rows: Dat
     return training.train_heads(feed, val, labs, DIM, settings, lrs=lrs)
 
 
+def _history(spark: SparkSession, result: training.TrainResult) -> DataFrame:
+    """Store the final head as a table and return the epoch history."""
+    result.store_weights(spark)
+    return result.history_frame(spark)
+
+
 def transfer_learning_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode, pool, cache, then train the head on one worker; returns the epoch history."""
     rows, labs = pooled_feature_rows(spark, tables_dir)
     handles = cached_features(rows)
-    return _train_on_cache(spark, handles, labs, 1).history_frame(spark)
+    return _history(spark, _train_on_cache(spark, handles, labs, 1))
 
 
 def distributed_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As the end-to-end job, trained on two workers with averaged gradients (rate 0.002)."""
     rows, labs = pooled_feature_rows(spark, tables_dir)
     handles = cached_features(rows)
-    return _train_on_cache(spark, handles, labs, WORKERS).history_frame(spark)
+    return _history(spark, _train_on_cache(spark, handles, labs, WORKERS))
 
 
 def keras_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every photo resized to 224 x 224, scaled to -1..1 and pooled; head trained on one worker."""
     rows, labs = pooled_feature_rows(spark, tables_dir, photo_jobs.HWC_STEPS, im.SYMMETRIC_POOL)
     handles = cached_features(rows)
-    return _train_on_cache(spark, handles, labs, 1).history_frame(spark)
+    return _history(spark, _train_on_cache(spark, handles, labs, 1))
 
 
 def augmented_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +106,7 @@ def augmented_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFra
     train_rows = labels.encode_labels(train_feats, vocab).select("photo_id", "epoch", "label_index", "features")
     val_rows = _finish(val_feats, vocab)
     handles = cached_features(val_rows)
-    return _train_on_cache(spark, handles, labs, 1, train_rows=train_rows).history_frame(spark)
+    return _history(spark, _train_on_cache(spark, handles, labs, 1, train_rows=train_rows))
 
 
 def tune_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,4 +115,6 @@ def tune_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, labs = pooled_feature_rows(spark, tables_dir)
     handles = cached_features(rows)
     result = _train_on_cache(spark, handles, labs, 1, lrs=[lr for _, lr in rates])
-    return tune_result(spark, rates, result, EPOCHS)
+    trials = tune_result(spark, rates, result, EPOCHS)
+    store_best_rate(trials)
+    return trials

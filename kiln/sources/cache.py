@@ -113,3 +113,10 @@ def open_splits(spark: SparkSession, handles: dict[str, DatasetHandle], split_co
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def store_table(df: DataFrame, kind: str, root: str | None = None) -> str:
+    """Write ``df`` once to a fresh directory below the cache root and return the path."""
+    path = fresh_dir(df.sparkSession, kind, root)
+    df.write.parquet(path)
+    return path
