@@ -14,7 +14,6 @@ support when shrinking (antialiasing).
 
 from __future__ import annotations
 
-import functools
 import math
 
 import numpy as np
@@ -64,9 +63,21 @@ def _symmetric_row(q: np.ndarray) -> np.ndarray:
     return q
 
 
-@functools.lru_cache(maxsize=256)
+# Weight matrices already built in this process, by (in_size, out_size, filter).
+_WEIGHTS: dict = {}
+
+
 def resize_weights(in_size: int, out_size: int, kind: str = "bilinear") -> np.ndarray:
     """Integer weights ``(out_size, in_size)``: each row sums to 2^14, mirrored rows are mirrored."""
+    key = (in_size, out_size, kind)
+    if key not in _WEIGHTS:
+        if len(_WEIGHTS) > 512:
+            _WEIGHTS.clear()
+        _WEIGHTS[key] = _build_weights(in_size, out_size, kind)
+    return _WEIGHTS[key]
+
+
+def _build_weights(in_size: int, out_size: int, kind: str) -> np.ndarray:
     w = np.zeros((out_size, in_size), dtype=np.int64)
     scale = in_size / out_size
     half = (out_size + 1) // 2
