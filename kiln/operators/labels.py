@@ -67,5 +67,4 @@ def encode_labels(
         .when(idx.isNull(), F.raise_error(F.concat(F.lit(f"label column '{label_col}' value not in vocabulary: "), lab)))
         .otherwise(idx)
     )
-    cols = [c if c != label_col else label_col for c in df.columns]
-    return joined.select(*cols, guarded.alias(index_col))
+    return joined.select(*df.columns, guarded.alias(index_col))

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from kiln.session import fresh_dir
 
+# Directories this process wrote; only these may be deleted through a handle.
+_WRITTEN: set = set()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -68,9 +71,15 @@ class DatasetHandle:
         return cls.from_json(_read_text(spark, handle_path))
 
     def delete(self, spark: SparkSession) -> None:
-        """Remove the stored rows (this handle's own directory)."""
+        """Remove the stored rows (this handle's own directory), if this process wrote them.
+
+        A handle reopened from a saved file refers to data another run wrote; it is left alone.
+        """
+        if self.path not in _WRITTEN:
+            raise PermissionError(f"{self.path} was not written by this process; not deleting it")
         fs, p = _fs(spark, self.path)
         fs.delete(p, True)
+        _WRITTEN.discard(self.path)
 
 
 def materialize_splits(
@@ -93,6 +102,7 @@ def materialize_splits(
     for split, n in sorted(counts.items()):
         h = DatasetHandle(f"{name}:{split}", f"{base}/{split_col}={split}", schema, int(n))
         h.save(spark, f"{base}/_handles/{split}.json")
+        _WRITTEN.add(h.path)
         handles[split] = h
     return handles
 
