@@ -116,6 +116,15 @@ def batch_rows(
     ).drop("_pos")
 
 
+def pack_batches(rows: DataFrame, value_cols: list[str], keys=("split", "shard", "step")) -> DataFrame:
+    """One row per mini-batch: ``keys`` and ``batch``, the batch's rows ordered by ``slot``.
+
+    A group is one batch, so it holds at most the batch size of rows.
+    """
+    packed = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("slot", *value_cols))).alias("batch"))
+    return packed
+
+
 def _group_map(sizes: dict[tuple, int], cols: list[str], value) -> Column:
     """A literal map from a group's key text to ``value(group)`` looked up for each row."""
     pairs = []
