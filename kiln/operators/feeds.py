@@ -15,6 +15,7 @@ from kiln.functions.keys import DEFAULT_SEED, keyed_bucket, keyed_uniform
 
 # Upper bound on (partition, group) count rows brought to the driver by rank_within_groups.
 MAX_RANK_METADATA_ROWS = 1_000_000
+TIE_SEED = 12345
 
 
 def _cols(xs) -> list[Column]:
@@ -40,9 +41,17 @@ def rank_within_groups(
     is all a round-robin deal needs, and the rows are neither shuffled nor cached for it.
     """
     spark = df.sparkSession
+    out_cols = list(df.columns)
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = _cols(group_cols) + _cols(order_cols)
-    ranged = df.repartitionByRange(n, *keys) if global_order else df
+    if global_order:
+        # Copies of one row share every ordering key; a seeded draw (fixed per input partition and
+        # row order) breaks their ties so the range exchange can split even a huge group of copies.
+        df = df.withColumn("_tie", F.rand(TIE_SEED))
+        ranged = df.repartitionByRange(n, *keys, F.col("_tie"))
+        keys = keys + [F.col("_tie")]
+    else:
+        ranged = df
     ranged = (
         ranged.sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
@@ -67,13 +76,13 @@ def rank_within_groups(
         offsets.append((r["_part"], *g, start - r["_first"]))
         sizes[g] = start + r["_n"]
     if not offsets:
-        return ranged.select(*[F.col(f"`{c}`") for c in df.columns], F.lit(None).cast("bigint").alias(pos_col)), sizes
+        return ranged.select(*[F.col(f"`{c}`") for c in out_cols], F.lit(None).cast("bigint").alias(pos_col)), sizes
     schema = ", ".join(
         ["_part int"] + [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols] + ["_shift bigint"]
     )
     shift = spark.createDataFrame(offsets, schema)
     out = ranged.join(F.broadcast(shift), on=["_part", *group_cols], how="inner")
-    out = out.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_row") + F.col("_shift")).cast("bigint").alias(pos_col))
+    out = out.select(*[F.col(f"`{c}`") for c in out_cols], (F.col("_row") + F.col("_shift")).cast("bigint").alias(pos_col))
     return out, sizes
 
 

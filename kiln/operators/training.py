@@ -3,9 +3,11 @@
 How a run is laid out:
 
 1. The training rows are ranked once per shard (``u('order', id)``, then ``id``) and stored under
-   the shared root with their position, so the lineage is cut and a lost executor rereads files.
+   the shared root with their position, partitioned by shard and position block, so the lineage
+   is cut and a lost executor rereads files.
 2. Step ``g`` of shard ``k`` reads draws ``t = g*B .. g*B + B - 1``, i.e. positions ``t mod n_k``:
-   a contiguous (possibly wrapping) range, so the step's job prunes everything else by position.
+   a contiguous (possibly wrapping) range, so the step's job prunes other blocks by directory and
+   other positions by Parquet statistics (or by the in-memory cache's batch statistics).
    The iterator wraps and is never reset, so leftover rows start the next epoch.
 3. Each task returns partial sums (gradient, loss, correct draws) for its rows, the way MLlib's
    ``treeAggregate`` does; the driver adds a handful of ``K x (D+1)`` arrays, averages the shards'
@@ -37,6 +39,8 @@ from kiln.session import fresh_dir
 FEED_ROWS_PER_PARTITION = 1_000_000
 # Stored feeds up to this many rows are also cached in executor memory.
 FEED_CACHE_ROWS = 5_000_000
+# Positions per stored block directory; a step reads the one or two blocks its positions fall in.
+FEED_BLOCK_ROWS = 1_000_000
 
 
 @contextmanager
@@ -112,8 +116,11 @@ def store_feed(
     parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / FEED_ROWS_PER_PARTITION)))
     ranked, sizes = rank_within_groups(sharded, groups, order_key(id_col, seed), pos_col="pos", num_partitions=parts)
     path = fresh_dir(spark, "feed", root)
-    ranked.select(*groups, "pos", id_col, "label_index", "features").write.parquet(path)
-    df = spark.read.parquet(path)
+    ranked = ranked.withColumn("block", (F.col("pos") / F.lit(FEED_BLOCK_ROWS)).cast("int"))
+    ranked.select(*groups, "block", "pos", id_col, "label_index", "features").write.partitionBy(*groups, "block").parquet(path)
+    df = spark.read.parquet(path).withColumn("shard", F.col("shard").cast("int"))
+    if epoch_col:
+        df = df.withColumn(epoch_col, F.col(epoch_col).cast("int"))
     if n_rows <= FEED_CACHE_ROWS:
         df = df.cache()
         df.count()
@@ -124,7 +131,12 @@ def store_feed(
     return StoredFeed(df, by_shard, path, epoch_col is not None)
 
 
+def _blocks(lo: int, hi: int) -> list[int]:
+    return list(range(lo // FEED_BLOCK_ROWS, hi // FEED_BLOCK_ROWS + 1))
+
+
 def _step_filter(sizes: dict, start: int, batch: int, epoch: int | None):
+    """Rows of one step: per shard, the (possibly wrapping) position range and the blocks holding it."""
     cond = None
     for k, n in sizes.items():
         if n <= 0:
@@ -133,7 +145,10 @@ def _step_filter(sizes: dict, start: int, batch: int, epoch: int | None):
             rng = F.lit(True)
         else:
             lo, hi = start % n, (start + batch - 1) % n
-            rng = F.col("pos").between(lo, hi) if lo <= hi else (F.col("pos") >= lo) | (F.col("pos") <= hi)
+            if lo <= hi:
+                rng = F.col("block").isin(_blocks(lo, hi)) & F.col("pos").between(lo, hi)
+            else:
+                rng = F.col("block").isin(_blocks(lo, n - 1) + _blocks(0, hi)) & ((F.col("pos") >= lo) | (F.col("pos") <= hi))
         c = (F.col("shard") == k) & rng
         cond = c if cond is None else cond | c
     if epoch is not None:

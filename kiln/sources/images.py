@@ -5,7 +5,8 @@ stages each distinct content as a file named by its SHA-256 in a fresh folder be
 root, in one pass that reads every content once and shuffles no bytes. It records a manifest of
 ``(kept columns, hash)``, reads the folder with ``spark.read.format('image')`` and joins the
 pixels back by hash. Identical bytes under different ids are decoded once, and a hot content
-shared by many rows is still one file; the join relies on AQE's skew handling for such keys.
+shared by many rows is still one file; the join back keeps such a content from landing on one
+task (see :func:`join_pixels`).
 
 A user-supplied ``decoder`` (bytes -> ``(H, W, C)`` uint8 array, or ``None`` for
 bytes that are not an image) runs inside ``mapInArrow`` instead, with no staging and no join.
@@ -67,6 +68,47 @@ def to_rgb(pixels: np.ndarray, channels: int, bgr: bool) -> np.ndarray:
 
 # Staged files per folder before the folder fans out by hash prefix.
 FILES_PER_FOLDER = 50_000
+# A pixel table up to this size on disk is broadcast to the rows that need it.
+BROADCAST_PIXEL_BYTES = 64 * 1024 * 1024
+# Rows per task for one content shared by many rows; hotter contents are salted across tasks.
+HOT_KEY_ROWS = 10_000
+# Most hot contents salted individually; rows of any others still join exactly, unsalted.
+MAX_HOT_KEYS = 100_000
+SALT_SEED = 12345
+
+
+def _path_bytes(spark, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+
+
+def join_pixels(rows: DataFrame, pixels: DataFrame, pixel_bytes: int) -> DataFrame:
+    """Rows joined to their pixels by content hash, so that no task expands a hot content alone.
+
+    A small pixel table is broadcast and the rows stream past it, each on its own task. A large
+    one is joined by sort-merge on ``(key, salt)``: a content shared by more than
+    ``HOT_KEY_ROWS`` rows has its pixel row copied once per salt and its rows spread over the
+    salts with a seeded random draw, so its output is produced by many tasks.
+    """
+    spark = rows.sparkSession
+    if pixel_bytes <= BROADCAST_PIXEL_BYTES:
+        return rows.join(F.broadcast(pixels), "key", "inner")
+    hot = (
+        rows.where(F.col("key").isNotNull()).groupBy("key").count()
+        .where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    )
+    if not hot:
+        return rows.hint("merge").join(pixels, "key", "inner")
+    salts = spark.createDataFrame([(r["key"], -(-r["count"] // HOT_KEY_ROWS)) for r in hot], "key string, salts int")
+    n = F.coalesce(F.col("salts"), F.lit(1))
+    salted_rows = rows.join(F.broadcast(salts), "key", "left").withColumn(
+        "salt", F.floor(F.rand(SALT_SEED) * n).cast("int")
+    ).drop("salts")
+    salted_pixels = pixels.join(F.broadcast(salts), "key", "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), n - 1))
+    ).drop("salts")
+    return salted_rows.hint("merge").join(salted_pixels, ["key", "salt"], "inner").drop("salt")
 
 
 def fan_out_digits(n_rows: int) -> int:
@@ -242,6 +284,7 @@ def decode_images(
     staged.write.parquet(f"{stage}/manifest")
     rows = spark.read.parquet(f"{stage}/manifest")
     pixel_schema = T.StructType([T.StructField("key", T.StringType())] + RAW_FIELDS)
+    pixel_bytes = 0
     if rows.where(F.col("key").isNotNull()).limit(1).count() == 0:
         pixels = spark.createDataFrame([], pixel_schema)
     else:
@@ -258,6 +301,7 @@ def decode_images(
             img["data"].alias("data"),
         ).write.parquet(f"{stage}/pixels")
         pixels = spark.read.parquet(f"{stage}/pixels")
-    decoded = rows.join(pixels, "key", "inner").select(*keep, "height", "width", "channels", "bgr", "data")
+        pixel_bytes = _path_bytes(spark, f"{stage}/pixels")
+    decoded = join_pixels(rows, pixels, pixel_bytes).select(*keep, "height", "width", "channels", "bgr", "data")
     failed = rows.join(pixels.select("key"), "key", "left_anti").select(*keep)
     return DecodedImages(decoded, failed, stage, keep)

@@ -45,3 +45,23 @@ def test_head_learns_at_scale(spark, data_root):
     k = spark.read.parquet(str(tables / "photo_features.parquet")).select("label").distinct().count()
     assert hist[(4, "val")].accuracy >= 0.6
     assert hist[(4, "val")].loss < math.log(k)
+
+
+def test_uncached_block_feed_prunes_and_matches(spark, data_root, monkeypatch):
+    from kiln.operators import training
+
+    monkeypatch.setattr(training, "FEED_CACHE_ROWS", 0)
+    monkeypatch.setattr(training, "FEED_BLOCK_ROWS", 16)
+    tables = data_root / "sf0.01"
+    rows, labs = head._train_rows(spark, str(tables), None)
+    from pyspark.sql import functions as F
+
+    feed = training.store_feed(rows.where(F.col("split") == "train"), 2)
+    cond = training._step_filter(feed.sizes, 40, 32, None)
+    plan = feed.df.where(cond)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "block" in plan.split("PartitionFilters")[1].split("]")[0]
+    (ids, x, y), (vids, vx, vy), k = _features(tables / "photo_features.parquet")
+    want, _ = train(ids, x, y, vids, vx, vy, k, shards=2)
+    got = sorted(tuple(r) for r in head.train_linear_head_distributed(spark, str(tables)).collect())
+    for g, w in zip(got, sorted(want)):
+        assert g[:2] == w[:2] and g[2] == pytest.approx(w[2], rel=1e-9) and g[3] == pytest.approx(w[3], rel=1e-9)
