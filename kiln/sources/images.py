@@ -86,14 +86,17 @@ def _path_bytes(spark, path: str) -> int:
 def join_pixels(rows: DataFrame, pixels: DataFrame, pixel_bytes: int) -> DataFrame:
     """Rows joined to their pixels by content hash, so that no task expands a hot content alone.
 
-    A small pixel table is broadcast and the rows stream past it, each on its own task. A large
+    A small pixel table is broadcast and the rows, dealt round-robin, stream past it. A large
     one is joined by sort-merge on ``(key, salt)``: a content shared by more than
     ``HOT_KEY_ROWS`` rows has its pixel row copied once per salt and its rows spread over the
     salts with a seeded random draw, so its output is produced by many tasks.
     """
     spark = rows.sparkSession
     if pixel_bytes <= BROADCAST_PIXEL_BYTES:
-        return rows.join(F.broadcast(pixels), "key", "inner")
+        # The narrow rows are dealt round-robin first, so the image work after the join runs on
+        # many tasks even when the input had few partitions or one content dominates.
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+        return rows.repartition(parts).join(F.broadcast(pixels), "key", "inner")
     hot = (
         rows.where(F.col("key").isNotNull()).groupBy("key").count()
         .where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
