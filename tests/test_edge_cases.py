@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from kiln.operators import feeds, labels, splits, training
 from kiln.operators.scoring import Head

@@ -5,7 +5,6 @@ import math
 import pytest
 
 from kiln.operators import metrics
-from kiln.plans import history
 
 SCHEMA = ("trial_id bigint, epoch int, split string, shard int, step int, slot int, photo_id bigint, "
           "label_index int, prediction int, loss double, batch_size int")

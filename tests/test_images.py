@@ -1,7 +1,5 @@
 """Image kernels (laws that hold bit for bit), decoding of made-up files, and image jobs."""
 
-import math
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
