@@ -31,7 +31,7 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "photo_features")).select("photo_id", "label", "features")
 
 
-def valid_features(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:
+def valid_features(spark: SparkSession, tables_dir: str, quarantine: bool = False) -> DataFrame:
     """Feature rows with 64 finite values; the others go to a quarantine table with the reason."""
     df = _features(spark, tables_dir)
     ok = valid_vector("features", DIM)
@@ -57,7 +57,7 @@ def _with_checkpoint_labels(df: DataFrame, head: Head) -> DataFrame:
 def predict_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logits and first-maximum prediction of each valid row under checkpoint 9002."""
     head = _head(spark, tables_dir, TRAINED)
-    rows = valid_features(spark, tables_dir)
+    rows = valid_features(spark, tables_dir, quarantine=True)
     return scoring.score_rows(rows, head, label_index_col=None, keep=("photo_id",), logits=True)
 
 
