@@ -48,3 +48,20 @@ def test_best_trial_skips_nan_and_breaks_ties_low(spark):
     trials = spark.createDataFrame([(t, "s", 0.01 * (t + 1), "ok") for t in range(3)],
                                    "trial_id bigint, study string, lr double, status string")
     assert metrics.best_trial(final, trials).first().trial_id == 0
+
+
+def test_nan_loss_propagates_but_accuracy_counts(spark):
+    rows = [
+        (1, 0, "val", 0, 0, 0, 10, 1, 1, float("nan"), 2),
+        (1, 0, "val", 0, 0, 1, 11, 1, 0, 1.0, 2),
+    ]
+    df = _scores(spark, rows)
+    hist = metrics.epoch_metric_history(df).first()
+    assert math.isnan(hist.loss) and hist.accuracy == pytest.approx(0.5) and hist.n == 2
+    assert math.isnan(metrics.average_shard_metrics(df).first().loss)
+
+
+def test_copies_of_a_logged_batch_count_once(spark):
+    row = (1, 0, "train", 0, 0, 0, 10, 1, 1, 2.0, 1)
+    df = metrics.distinct_scores(_scores(spark, [row, row]))
+    assert metrics.epoch_metric_history(df).first().n == 1
