@@ -38,13 +38,17 @@ JPEG_END = bytes([0xFF, 0xD9])
 
 
 def is_complete_image_file(b: bytes | None) -> bool:
-    """True for bytes that start like a PNG or JPEG and end where such a file ends.
+    """True for bytes that start like a PNG or JPEG, end where such a file ends, and decode exactly.
 
     The image codec decodes some files that are cut short; this structural check rejects them.
     """
     if not b:
         return False
     if b[:8] == PNG_SIGNATURE:
+        # The codec keeps only the low byte of 16-bit grey samples (colour types 0 and 4), which
+        # would give wrong pixels; such files are refused rather than decoded wrongly.
+        if len(b) >= 26 and b[12:16] == b"IHDR" and b[24] == 16 and b[25] in (0, 4):
+            return False
         return b[-12:] == PNG_END
     if b[:3] == JPEG_SIGNATURE:
         return b[-2:] == JPEG_END
