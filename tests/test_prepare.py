@@ -75,3 +75,11 @@ def test_empty_shard_with_steps_fails(spark):
     df = spark.createDataFrame([(1, "val", 0)], "photo_id bigint, split string, shard int")
     with pytest.raises(ValueError, match="empty"):
         feeds.repeat_epochs(df, shards=2)
+
+
+def test_split_partitions_differ_by_at_most_one_row(spark, data_root):
+    df = prepare.repartition_splits(spark, str(data_root / "sf0.1"))
+    sizes = df.rdd.mapPartitions(lambda it: [sum(1 for _ in it)]).collect()
+    assert len(sizes) == 4
+    assert abs(sizes[0] - sizes[1]) <= 1 and abs(sizes[2] - sizes[3]) <= 1
+    assert sum(sizes) == prepare.scan_labeled_table(spark, str(data_root / "sf0.1")).count()
