@@ -29,6 +29,7 @@ def rank_within_groups(
     pos_col: str = "pos",
     num_partitions: int | None = None,
     global_order: bool = True,
+    cached: list | None = None,
 ) -> tuple[DataFrame, dict[tuple, int]]:
     """Add ``pos_col``, the 0-based rank of each row within its group by ``order_cols``.
 
@@ -36,6 +37,9 @@ def rank_within_groups(
     are equal take consecutive positions in an unspecified order, so only rows that are copies of
     one another should tie.
 
+    The ranked rows are cached for the count job and the result; pass a list as ``cached`` to get
+    that frame back and ``unpersist`` it once the result has been written.
+
     With ``global_order=False`` rows are not exchanged: each partition is sorted locally and ranks
     follow (partition, local order). Positions are still dense and distinct within a group, which
     is all a round-robin deal needs, and the rows are neither shuffled nor cached for it.
@@ -59,6 +63,8 @@ def rank_within_groups(
     )
     if global_order:
         ranged = ranged.cache()
+        if cached is not None:
+            cached.append(ranged)
     meta = (
         ranged.groupBy("_part", *group_cols)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))

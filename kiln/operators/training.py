@@ -85,6 +85,10 @@ class StoredFeed:
     path: str
     per_epoch: bool
 
+    def release(self) -> None:
+        """Drop the in-memory copy; the stored files stay."""
+        self.df.unpersist()
+
     def delete(self) -> None:
         self.df.unpersist()
         _delete_path(self.df.sparkSession, self.path)
@@ -114,10 +118,15 @@ def store_feed(
     groups = ([epoch_col] if epoch_col else []) + ["shard"]
     n_rows = sharded.count()
     parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / FEED_ROWS_PER_PARTITION)))
-    ranked, sizes = rank_within_groups(sharded, groups, order_key(id_col, seed), pos_col="pos", num_partitions=parts)
+    held: list = []
+    ranked, sizes = rank_within_groups(
+        sharded, groups, order_key(id_col, seed), pos_col="pos", num_partitions=parts, cached=held
+    )
     path = fresh_dir(spark, "feed", root)
     ranked = ranked.withColumn("block", (F.col("pos") / F.lit(FEED_BLOCK_ROWS)).cast("int"))
     ranked.select(*groups, "block", "pos", id_col, "label_index", "features").write.partitionBy(*groups, "block").parquet(path)
+    for frame in held:
+        frame.unpersist()
     df = spark.read.parquet(path).withColumn("shard", F.col("shard").cast("int"))
     if epoch_col:
         df = df.withColumn(epoch_col, F.col(epoch_col).cast("int"))

@@ -132,6 +132,7 @@ def average_gradients(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, labs = _train_rows(spark, tables_dir, head)
     feed = training.store_feed(rows.where(F.col("split") == "train"), WORKERS)
     grad = training.mean_gradient(feed, head, 0, BATCH_SIZE)
+    feed.release()
     return Head.from_packed(grad, labs).to_long_frame(spark, "grad")
 
 
@@ -140,6 +141,7 @@ def sgd_two_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, labs = _train_rows(spark, tables_dir, None)
     feed = training.store_feed(rows.where(F.col("split") == "train"), 1)
     head = training.sgd_steps(feed, labs, DIM, 2, training.SGDSettings(shards=1))
+    feed.release()
     return head.to_long_frame(spark, "weight")
 
 
@@ -149,6 +151,7 @@ def warm_start_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, labs = _train_rows(spark, tables_dir, start)
     feed = training.store_feed(rows.where(F.col("split") == "train"), 1)
     head = training.sgd_steps(feed, labs, DIM, 1, training.SGDSettings(shards=1), init=start)
+    feed.release()
     store_table(head.to_frame(spark), "head")
     return head.to_long_frame(spark, "weight")
 
@@ -158,7 +161,11 @@ def _fit(spark: SparkSession, tables_dir: str, shards: int, lrs=None) -> trainin
     rows = feeds.shard_rows(rows, shards)
     feed = training.store_feed(rows.where(F.col("split") == "train").drop("shard"), shards)
     val = rows.where(F.col("split") == "val").select("shard", "label_index", "features").cache()
-    return training.train_heads(feed, val, labs, DIM, training.SGDSettings(shards=shards), lrs=lrs)
+    try:
+        return training.train_heads(feed, val, labs, DIM, training.SGDSettings(shards=shards), lrs=lrs)
+    finally:
+        feed.release()
+        val.unpersist()
 
 
 def train_linear_head(spark: SparkSession, tables_dir: str) -> DataFrame:

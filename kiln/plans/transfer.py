@@ -61,7 +61,10 @@ def _train_on_cache(spark, handles, labs, shards: int, lrs=None, train_rows: Dat
     train = train_rows if train_rows is not None else handles["train"].open(spark)
     feed = training.store_feed(train, shards, epoch_col="epoch" if "epoch" in train.columns else None)
     val = feeds.shard_rows(handles["val"].open(spark), shards).select("shard", "label_index", "features")
-    return training.train_heads(feed, val, labs, DIM, settings, lrs=lrs)
+    try:
+        return training.train_heads(feed, val, labs, DIM, settings, lrs=lrs)
+    finally:
+        feed.release()
 
 
 def _history(spark: SparkSession, result: training.TrainResult) -> DataFrame:
