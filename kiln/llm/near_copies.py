@@ -218,6 +218,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return out.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near copies, that with the least id, with all its columns."""
+    kept = near_copies(docs, id_col, text_col).where("kept").select(id_col).distinct()
+    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near_copies(spark.read.parquet(f"{tables}/documents.parquet"))
