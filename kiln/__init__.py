@@ -6,7 +6,6 @@ The library is a set of ``DataFrame -> DataFrame`` and ``Column -> Column`` func
 * ``kiln.sources``    readers and writers (labelled tables, dataset caches, image decoding).
 * ``kiln.operators``  DataFrame operators (labels, splits, feeds, images, metrics, training).
 * ``kiln.plans``      whole jobs over a folder of tables, each a function of ``(spark, tables_dir)``.
-* ``kiln.streaming``  notes on using the keyed operators on streaming DataFrames.
 """
 
 __version__ = "0.1.0"

@@ -42,7 +42,8 @@ def rank_within_groups(
 
     With ``global_order=False`` rows are not exchanged: each partition is sorted locally and ranks
     follow (partition, local order). Positions are still dense and distinct within a group, which
-    is all a round-robin deal needs, and the rows are neither shuffled nor cached for it.
+    is all a round-robin deal needs. The rows are cached here too: adaptive execution may merge the
+    partitions of an earlier shuffle differently in two jobs, and counts only fit the rows they counted.
     """
     spark = df.sparkSession
     out_cols = list(df.columns)
@@ -61,10 +62,9 @@ def rank_within_groups(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
     )
-    if global_order:
-        ranged = ranged.cache()
-        if cached is not None:
-            cached.append(ranged)
+    ranged = ranged.cache()
+    if cached is not None:
+        cached.append(ranged)
     meta = (
         ranged.groupBy("_part", *group_cols)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))

@@ -52,6 +52,13 @@ class Head:
         rows = [(k, self.labels[k], [float(x) for x in self.weights[k]], float(self.bias[k])) for k in range(self.num_classes)]
         return spark.createDataFrame(rows, "class_index int, label string, weights array<double>, bias double")
 
+    def save(self, spark: SparkSession, checkpoint_id: int = 1, root: str | None = None) -> str:
+        """Write the head as a checkpoint that :func:`load_head` reads; returns the path."""
+        from kiln.sources.cache import store_table
+
+        rows = self.to_frame(spark).select(F.lit(checkpoint_id).cast("bigint").alias("checkpoint_id"), "*", F.current_timestamp().alias("saved_at"))
+        return store_table(rows, "head", root)
+
     def to_long_frame(self, spark: SparkSession, value_col: str = "weight") -> DataFrame:
         """One row per ``(class_index, dim)``; ``dim = D`` is the bias."""
         p = self.packed()

@@ -301,10 +301,8 @@ class TrainResult:
         return self.heads[trial].to_frame(spark)
 
     def store_weights(self, spark: SparkSession, trial: int = 0, root: str | None = None) -> str:
-        """Save the final head (``class_index, label, weights, bias``) as a table; returns its path."""
-        from kiln.sources.cache import store_table
-
-        return store_table(self.weights_frame(spark, trial), "head", root)
+        """Save the final head as a checkpoint numbered like its trial; returns the path for ``load_head``."""
+        return self.heads[trial].save(spark, trial, root)
 
 
 def _shard_means(stats: dict, T: int, denom=None):

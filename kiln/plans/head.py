@@ -6,6 +6,8 @@ Valid feature rows hold exactly 64 finite values; other rows are quarantined and
 from __future__ import annotations
 
 import math
+import warnings
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from kiln.functions.scoring import valid_vector
 from kiln.operators import feeds, labels, metrics, scoring, splits, training
 from kiln.operators.scoring import Head
 from kiln.plans import table_path
+from kiln.session import fresh_dir
 from kiln.sources.cache import store_table
 from kiln.sources.quarantine import write_quarantine
 
@@ -152,7 +155,7 @@ def warm_start_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = training.store_feed(rows.where(F.col("split") == "train"), 1)
     head = training.sgd_steps(feed, labs, DIM, 1, training.SGDSettings(shards=1), init=start)
     feed.release()
-    store_table(head.to_frame(spark), "head")
+    head.save(spark, TRAINED)
     return head.to_long_frame(spark, "weight")
 
 
@@ -168,14 +171,18 @@ def _fit(spark: SparkSession, tables_dir: str, shards: int, lrs=None) -> trainin
         val.unpersist()
 
 
+def fit_head(spark: SparkSession, tables_dir: str, shards: int = 1, lr: float | None = None) -> tuple[training.TrainResult, str]:
+    """Train a head on cached features at ``lr`` (0.001 by default); its history and the path of its checkpoint 0."""
+    result = _fit(spark, tables_dir, shards, lrs=None if lr is None else [lr])
+    return result, result.store_weights(spark)
+
+
 def train_linear_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History of the head trained on one worker: batch 32, 5 epochs, rate 0.001, momentum 0.9.
 
-    The final weights are stored as a table (``class_index, label, weights, bias``).
+    The final weights are stored as a checkpoint; ``fit_head`` returns where.
     """
-    result = _fit(spark, tables_dir, 1)
-    result.store_weights(spark)
-    return result.history_frame(spark)
+    return fit_head(spark, tables_dir)[0].history_frame(spark)
 
 
 def train_linear_head_distributed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,9 +190,7 @@ def train_linear_head_distributed(spark: SparkSession, tables_dir: str) -> DataF
 
     Both workers start from the same zero state; the final weights are stored as a table.
     """
-    result = _fit(spark, tables_dir, WORKERS)
-    result.store_weights(spark)
-    return result.history_frame(spark)
+    return fit_head(spark, tables_dir, WORKERS)[0].history_frame(spark)
 
 
 def trial_rates(spark: SparkSession, trials: int, low: float = -10.0, high: float = -4.0) -> DataFrame:
@@ -196,9 +201,18 @@ def trial_rates(spark: SparkSession, trials: int, low: float = -10.0, high: floa
     )
 
 
-def tune_result(spark: SparkSession, rates: list, result: training.TrainResult, epochs: int = EPOCHS) -> DataFrame:
-    """Trials with their final validation loss, status and the best flag."""
-    final = {r[0]: r[3] for r in result.history if r[1] == epochs - 1 and r[2] == "val"}
+def run_trials(train: Callable[[], training.TrainResult]) -> training.TrainResult | None:
+    """What ``train`` returns, or None, with a warning that says why, if the run fails."""
+    try:
+        return train()
+    except Exception as error:
+        warnings.warn(f"the trials failed: {error}", stacklevel=2)
+        return None
+
+
+def tune_result(spark: SparkSession, rates: list, result: training.TrainResult | None, epochs: int = EPOCHS) -> DataFrame:
+    """Trials with their final validation loss, status and the best flag; all failed without a result."""
+    final = {r[0]: r[3] for r in result.history if r[1] == epochs - 1 and r[2] == "val"} if result else {}
     rows = []
     for t, lr in rates:
         loss = final.get(t, float("nan"))
@@ -218,7 +232,32 @@ def store_best_rate(trials: DataFrame) -> str:
 def tune_learning_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two learning-rate trials trained side by side on one shared feed; the best has the lowest val loss."""
     rates = [(r.trial_id, r.lr) for r in trial_rates(spark, TRIALS).orderBy("trial_id").collect()]
-    result = _fit(spark, tables_dir, 1, lrs=[lr for _, lr in rates])
-    trials = tune_result(spark, rates, result)
+    trials = tune_result(spark, rates, run_trials(lambda: _fit(spark, tables_dir, 1, lrs=[lr for _, lr in rates])))
     store_best_rate(trials)
     return trials
+
+
+def train_at_best_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The head trained on two workers at the rate that the learning-rate search picks, and that rate.
+
+    The head is saved as a checkpoint, as ``fit_head`` does. Fails if no trial succeeds.
+    """
+    best = tune_learning_rate(spark, tables_dir).where("best").first()
+    if best is None:
+        raise ValueError("no learning-rate trial succeeded")
+    result, _ = fit_head(spark, tables_dir, WORKERS, best.lr)
+    return result.weights_frame(spark).withColumn("lr", F.lit(best.lr))
+
+
+def worker_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collated mini-batches of both splits for two workers, stored so that each reads only its own folder."""
+    rows = labels.encode_labels(valid_features(spark, tables_dir, quarantine=True), labels.label_vocabulary(_features(spark, tables_dir)))
+    placed = feeds.batch_rows(feeds.shard_rows(splits.random_split(rows, "photo_id"), WORKERS), BATCH_SIZE)
+    packed = feeds.pack_batches(placed, ["photo_id", "label_index", "features"])
+    packed = packed.select(
+        "split", "shard", "step", F.size("batch").alias("n"), F.col("batch.photo_id").alias("photo_ids"),
+        F.col("batch.label_index").alias("label_indexes"), F.flatten("batch.features").alias("features"),
+    )
+    path = fresh_dir(spark, "worker-batches")
+    feeds.write_shards(packed, path)
+    return spark.read.schema(packed.schema).parquet(path).select(*packed.columns)

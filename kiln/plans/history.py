@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.operators import metrics
 from kiln.plans import table_path
@@ -62,3 +63,23 @@ def learning_rate_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts (true class, predicted class) per trial, epoch and split."""
     return metrics.confusion_counts(_scored(spark, tables_dir, ()))
+
+
+def misclassified_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photos that finished trials get wrong in their last validation, most useful for checking labels.
+
+    Logged rows that repeat count once. ``n_trials`` scored the photo, ``n_wrong`` of them wrongly at least once, and
+    ``loss`` is the mean over all its rows.
+    """
+    done = _trials(spark, tables_dir).where("status = 'ok'").select("trial_id")
+    scores = spark.read.parquet(table_path(tables_dir, "step_scores")).where("split = 'val'").join(done, "trial_id", "left_semi")
+    last = scores.groupBy("trial_id").agg(F.max("epoch").alias("epoch"))
+    scores = scores.join(last, ["trial_id", "epoch"], "left_semi").distinct()
+    wrong = F.col("prediction") != F.col("label_index")
+    photos = scores.groupBy("photo_id", "trial_id").agg(F.max(wrong).alias("wrong"), F.sum("loss").alias("loss"), F.count("*").alias("n"))
+    photos = photos.groupBy("photo_id").agg(
+        F.count("*").alias("n_trials"), F.count_if("wrong").alias("n_wrong"), (F.sum("loss") / F.sum("n")).alias("loss")
+    ).where("n_wrong > 0")
+    files = spark.read.parquet(table_path(tables_dir, "labeled_photos")).select("photo_id", "path", "label")
+    files = files.join(photos, "photo_id", "left_semi").dropDuplicates(["photo_id"])
+    return photos.join(files, "photo_id", "left").select("photo_id", "path", "label", "n_trials", "n_wrong", "loss")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,20 @@ def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded(spark, tables_dir).images.select("photo_id", "label", "height", "width", "channels", "data")
 
 
+def decode_images_jpeg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RGB pixels and channel means of every complete photo file from a camera, mostly JPEG."""
+    files = spark.read.parquet(table_path(tables_dir, "camera_photos"))
+    result = decoding.decode_images(files, keep=("photo_id", "label", "path"))
+    write_quarantine(result.failed.select("photo_id", "path"), "camera-photos")
+    rows = result.images
+
+    @F.arrow_udf("array<double>")
+    def channel_means(data: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 3).mean(0) for x in data], pa.list_(pa.float64()))
+
+    return rows.select("photo_id", "label", "height", "width", "data", channel_means("data").alias("channel_means"))
+
+
 def validate_photo_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose content is not a decodable image, also written to a quarantine table."""
     failed = decoding.decode_images(photos(spark, tables_dir), keep=("photo_id", "path", "length")).failed

@@ -13,11 +13,11 @@ from kiln.operators import labels, tensors
 from kiln.operators.tensors import TensorField
 from kiln.plans import images as photo_jobs
 from kiln.plans import table_path
+from kiln.sources.cache import store_table
 from kiln.sources.quarantine import write_quarantine
 
 FEATURES = TensorField("features", "float32", (64,), False)
 LABEL_INDEX = TensorField("label_index", "int32", (), False)
-HEADER_BYTES = 8
 # Rows per Arrow batch when full-size image tensors go to a Python model.
 TENSOR_BATCH_ROWS = 64
 
@@ -45,19 +45,19 @@ def feature_label_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tensors.feature_label_pairs(_encoded_features(spark, tables_dir))
 
 
-def byte_header(pdf: pd.DataFrame) -> pd.DataFrame:
-    """A batch transform: each file's byte count and its first bytes as a small uint8 vector."""
+def byte_histogram(pdf: pd.DataFrame) -> pd.DataFrame:
+    """A batch transform: each file's byte count and how often each byte value occurs in all of it."""
     out = pdf.copy()
     out["n_bytes"] = pdf["content"].map(len).astype("int64")
-    out["header"] = pdf["content"].map(lambda b: np.frombuffer(bytes(b[:HEADER_BYTES]), dtype=np.uint8))
+    out["histogram"] = pdf["content"].map(lambda b: np.bincount(np.frombuffer(b, np.uint8), minlength=256).astype(np.int64))
     return out
 
 
 def transform_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The byte-header transform with declared fields; files shorter than the header are quarantined."""
+    """The byte-histogram transform over whole files, with declared fields; an empty file has only zeros."""
     photos = photo_jobs.photos(spark, tables_dir).select("photo_id", "label", "content")
-    edits = [TensorField("n_bytes", "int64", (), False), TensorField("header", "uint8", (HEADER_BYTES,), False)]
-    good, bad = tensors.transform_batches(photos, byte_header, edits, ["photo_id", "label", "n_bytes", "header"], id_col="photo_id")
+    edits = [TensorField("n_bytes", "int64", (), False), TensorField("histogram", "int64", (256,), False)]
+    good, bad = tensors.transform_batches(photos, byte_histogram, edits, ["photo_id", "label", "n_bytes", "histogram"], id_col="photo_id")
     write_quarantine(bad, "transform")
     return good
 
@@ -67,9 +67,15 @@ def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Tensors are built by resizing the short side to 256 and center-cropping 224, as for validation.
     """
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(min(current, TENSOR_BATCH_ROWS)))
     decoded = photo_jobs.decoded_photos(spark, tables_dir)
     tensors_df = im.transform_images(decoded, photo_jobs.VAL_CHW_STEPS, ("chw", im.CHW_MEAN, im.CHW_STD), keep=("photo_id",))
     out = fx.extract_features(tensors_df, fx.channel_mean_model, "features", (3, 224, 224), "embedding")
-    return out.select("photo_id", F.col("embedding").alias("features"))
+    # The small outputs are stored, so that the session's batch size is lowered for this job only.
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(TENSOR_BATCH_ROWS))
+    try:
+        path = store_table(out.select("photo_id", F.col("embedding").alias("features")), "extracted-features")
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)

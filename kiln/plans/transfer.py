@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import feeds, images as im, labels, splits, training
 from kiln.plans import images as photo_jobs
-from kiln.plans.head import store_best_rate, tune_result, trial_rates
+from kiln.plans.head import run_trials, store_best_rate, tune_result, trial_rates
 from kiln.sources import cache
 
 BATCH_SIZE = 32
@@ -117,7 +117,7 @@ def tune_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = [(r.trial_id, r.lr) for r in trial_rates(spark, TRIALS).orderBy("trial_id").collect()]
     rows, labs = pooled_feature_rows(spark, tables_dir)
     handles = cached_features(rows)
-    result = _train_on_cache(spark, handles, labs, 1, lrs=[lr for _, lr in rates])
+    result = run_trials(lambda: _train_on_cache(spark, handles, labs, 1, lrs=[lr for _, lr in rates]))
     trials = tune_result(spark, rates, result, EPOCHS)
     store_best_rate(trials)
     return trials

@@ -19,6 +19,7 @@ end marker), since the codec tolerates some files that are cut short.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,30 +30,61 @@ from pyspark.sql import types as T
 
 from kiln.session import fresh_dir
 
-# File signatures and end markers: PNG starts with its 8-byte signature and ends with the IEND
-# chunk (length 0, type IEND, CRC); JPEG starts with SOI and a marker byte and ends with EOI.
+# File signatures: PNG starts with 8 fixed bytes, JPEG with its start-of-image marker and another marker.
 PNG_SIGNATURE = bytes([0x89, 0x50, 0x4E, 0x47, 0x0D, 0x0A, 0x1A, 0x0A])
-PNG_END = bytes([0x00, 0x00, 0x00, 0x00, 0x49, 0x45, 0x4E, 0x44, 0xAE, 0x42, 0x60, 0x82])
 JPEG_SIGNATURE = bytes([0xFF, 0xD8, 0xFF])
-JPEG_END = bytes([0xFF, 0xD9])
+
+
+def _has_end_chunk(b: bytes) -> bool:
+    """Whether a PNG's chunks lead to its IEND chunk, whatever follows it."""
+    at = 8
+    while at + 12 <= len(b):
+        size = int.from_bytes(b[at : at + 4], "big")
+        if b[at + 4 : at + 8] == b"IEND":
+            return True
+        at += 12 + size
+    return False
+
+
+def _has_end_marker(b: bytes) -> bool:
+    """Whether a JPEG's segments and scans lead to its end-of-image marker, whatever follows it."""
+    at = 2
+    while (at := b.find(b"\xff", at)) >= 0 and at + 1 < len(b):
+        marker = b[at + 1]
+        if marker == 0xD9:
+            return True
+        if marker == 0xFF:  # a fill byte before a marker
+            at += 1
+        elif marker in (0x00, 0x01) or 0xD0 <= marker <= 0xD8:  # scan data, or a marker without a segment
+            at += 2
+        else:
+            at += 2 + int.from_bytes(b[at + 2 : at + 4], "big")
+    return False
 
 
 def is_complete_image_file(b: bytes | None) -> bool:
-    """True for bytes that start like a PNG or JPEG, end where such a file ends, and decode exactly.
+    """True for bytes that start like a PNG or JPEG and hold all of it; more bytes may follow.
 
     The image codec decodes some files that are cut short; this structural check rejects them.
     """
     if not b:
         return False
     if b[:8] == PNG_SIGNATURE:
-        # The codec keeps only the low byte of 16-bit grey samples (colour types 0 and 4), which
-        # would give wrong pixels; such files are refused rather than decoded wrongly.
-        if len(b) >= 26 and b[12:16] == b"IHDR" and b[24] == 16 and b[25] in (0, 4):
-            return False
-        return b[-12:] == PNG_END
-    if b[:3] == JPEG_SIGNATURE:
-        return b[-2:] == JPEG_END
-    return False
+        return _has_end_chunk(b)
+    return b[:3] == JPEG_SIGNATURE and _has_end_marker(b)
+
+
+def codec_content(b: bytes) -> bytes:
+    """The file as the image codec should read it.
+
+    The codec keeps the low byte of 16-bit grey samples. Such a PNG has the same bytes as one with 8-bit grey
+    and alpha, so its header is changed to say that, and the high byte is read as grey.
+    """
+    if b[:8] != PNG_SIGNATURE or b[12:16] != b"IHDR" or (b[24], b[25]) != (16, 0):
+        return b
+    header = b[12:24] + bytes([8, 4]) + b[26:29]
+    return b[:12] + header + zlib.crc32(header).to_bytes(4, "big") + b[33:]
+
 
 PIXEL_FIELDS = [
     T.StructField("height", T.IntegerType()),
@@ -161,7 +193,7 @@ def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Sche
                     made.add(folder)
                 tmp = f"{base}/tmp-{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(tmp) as out:
-                    out.write(b)
+                    out.write(codec_content(b))
                 filesystem.move(tmp, f"{folder}/{k}")
                 written.add(k)
             cols = [rb.column(c) for c in keep] + [pa.array(keys, pa.string())]

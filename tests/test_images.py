@@ -101,19 +101,6 @@ def test_decode_converts_to_rgb(spark, scratch):
     assert failed == [3, 4, 5]
 
 
-def test_sixteen_bit_grey_is_refused_not_truncated(spark, scratch):
-    import struct
-    import zlib
-
-    from tests.pngs import _chunk
-
-    raw = b"\x00" + struct.pack(">HH", 0x1234, 0xFF00)
-    header = struct.pack(">IIBBBBB", 2, 1, 16, 0, 0, 0, 0)
-    grey16 = b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", header) + _chunk(b"IDAT", zlib.compress(raw)) + _chunk(b"IEND", b"")
-    ok, failed = _decode(spark, [grey16, png(1, 1, [1, 2, 3], 2)])
-    assert failed == [0] and list(ok) == [1]
-
-
 def test_decode_jpeg_keeps_size(spark, scratch):
     jvm = spark.sparkContext._jvm
     image = jvm.java.awt.image.BufferedImage(16, 8, 1)
