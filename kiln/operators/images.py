@@ -15,6 +15,8 @@ support when shrinking (antialiasing).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -166,6 +168,23 @@ SYMMETRIC = (1.0 / 127.5, -1.0)
 SYMMETRIC_POOL = [SYMMETRIC] * 3
 
 
+@dataclass(frozen=True)
+class FrozenModel:
+    """A caller's own model, used as it is: ``make()`` is called once per task and loads it.
+
+    It returns a function from ``(n, height, width, 3)`` RGB bytes to ``(n, size)`` numbers.
+    """
+
+    make: Callable[[], Callable[[np.ndarray], np.ndarray]]
+    size: int
+
+    def checked(self, features: np.ndarray, n: int) -> np.ndarray:
+        features = np.asarray(features, np.float64)
+        if features.shape != (n, self.size):
+            raise ValueError(f"the model gave {features.shape} for {n} images, not ({n}, {self.size})")
+        return features
+
+
 # ---- steps -------------------------------------------------------------------------------------
 # A step is a tuple; parameters named as strings are read from the row's columns.
 #   ("crop", top, left, height, width)      crop a box
@@ -178,6 +197,7 @@ SYMMETRIC_POOL = [SYMMETRIC] * 3
 #   ("chw", mean, std)                      features: CHW float32 normalized
 #   ("hwc", scale, shift)                   features: HWC float32 p * scale + shift
 #   ("pool", affine)                        features: 3 float64 channel means of p * a + b
+#   ("model", FrozenModel)                  features: the model's output for images of one size
 
 
 def _arg(v, row):
@@ -212,7 +232,7 @@ def _output_fields(output) -> list[T.StructField]:
     if kind in ("chw", "hwc"):
         return [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
                 T.StructField("features", T.ArrayType(T.FloatType(), False))]
-    if kind == "pool":
+    if kind in ("pool", "model"):
         return [T.StructField("features", T.ArrayType(T.DoubleType(), False))]
     raise ValueError(f"unknown image output {kind}")
 
@@ -229,13 +249,16 @@ def transform_images(df: DataFrame, steps, output=("pixels",), keep: tuple[str,
     raw = "bgr" in df.columns and "channels" in df.columns
     cols = list(dict.fromkeys(keep + params + ["height", "width", "data"] + (["channels", "bgr"] if raw else [])))
     kind = output[0]
-    chunk = TENSOR_ROWS_PER_BATCH if kind in ("chw", "hwc") else 1024
+    chunk = TENSOR_ROWS_PER_BATCH if kind in ("chw", "hwc", "model") else 1024
 
-    def emit(out):
+    def emit(out, model=None):
+        if model:
+            out["features"] = list(output[1].checked(model(np.stack(out["features"])), len(out["features"])))
         arrays = [pa.array(out[f.name], type=arrow_schema.field(f.name).type) for f in fields]
         return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     def run(batches):
+        model = output[1].make() if kind == "model" else None
         for rb in batches:
             data = rb.to_pydict()
             out = {f.name: [] for f in fields}
@@ -257,13 +280,15 @@ def transform_images(df: DataFrame, steps, output=("pixels",), keep: tuple[str,
                 elif kind == "hwc":
                     out["height"].append(img.shape[0]), out["width"].append(img.shape[1])
                     out["features"].append(channel_last(img, output[1], output[2]).reshape(-1))
+                elif kind == "model":
+                    out["features"].append(img)
                 else:
                     out["features"].append(pooled(img, output[1]))
                 if len(out[fields[0].name]) >= chunk:
-                    yield emit(out)
+                    yield emit(out, model)
                     out = {f.name: [] for f in fields}
             if out[fields[0].name]:
-                yield emit(out)
+                yield emit(out, model)
 
     return df.select(*cols).mapInArrow(run, schema)
 

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import DEFAULT_SEED
@@ -82,7 +82,7 @@ class StoredFeed:
 
     df: DataFrame
     sizes: dict
-    path: str
+    path: str | None
     per_epoch: bool
 
     def release(self) -> None:
@@ -91,7 +91,8 @@ class StoredFeed:
 
     def delete(self) -> None:
         self.df.unpersist()
-        _delete_path(self.df.sparkSession, self.path)
+        if self.path:
+            _delete_path(self.df.sparkSession, self.path)
 
 
 def _delete_path(spark: SparkSession, path: str) -> None:
@@ -140,6 +141,20 @@ def store_feed(
     return StoredFeed(df, by_shard, path, epoch_col is not None)
 
 
+def first_draws(rows: DataFrame, shards: int, draws: int, id_col: str = "photo_id", seed: int = DEFAULT_SEED) -> StoredFeed:
+    """A feed for steps that draw at most ``draws`` rows of each shard: only the first rows in feed order are kept.
+
+    Every task keeps its own first rows before any are exchanged; nothing is stored.
+    """
+    sharded = rows.withColumn("shard", shard_column(id_col, shards, seed))
+    sizes = {r.shard: r["count"] for r in sharded.groupBy("shard").count().collect()}
+    order = Window.partitionBy("shard").orderBy(*order_key(id_col, seed))
+    first = sharded.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= draws)
+    pos = (F.col("rank") - 1).cast("bigint")
+    first = first.select("shard", (pos / FEED_BLOCK_ROWS).cast("int").alias("block"), pos.alias("pos"), "label_index", "features")
+    return StoredFeed(first.cache(), sizes, None, False)
+
+
 def _blocks(lo: int, hi: int) -> list[int]:
     return list(range(lo // FEED_BLOCK_ROWS, hi // FEED_BLOCK_ROWS + 1))
 

@@ -133,7 +133,7 @@ def average_gradients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean head gradient at checkpoint 9001 over step 0 of two workers (64 draws)."""
     head = _head(spark, tables_dir, WARM_START)
     rows, labs = _train_rows(spark, tables_dir, head)
-    feed = training.store_feed(rows.where(F.col("split") == "train"), WORKERS)
+    feed = training.first_draws(rows.where(F.col("split") == "train"), WORKERS, BATCH_SIZE)
     grad = training.mean_gradient(feed, head, 0, BATCH_SIZE)
     feed.release()
     return Head.from_packed(grad, labs).to_long_frame(spark, "grad")
@@ -142,7 +142,7 @@ def average_gradients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sgd_two_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights after the first two momentum SGD steps from zero on one worker."""
     rows, labs = _train_rows(spark, tables_dir, None)
-    feed = training.store_feed(rows.where(F.col("split") == "train"), 1)
+    feed = training.first_draws(rows.where(F.col("split") == "train"), 1, 2 * BATCH_SIZE)
     head = training.sgd_steps(feed, labs, DIM, 2, training.SGDSettings(shards=1))
     feed.release()
     return head.to_long_frame(spark, "weight")
@@ -152,7 +152,7 @@ def warm_start_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights after one momentum SGD step resumed from checkpoint 9002."""
     start = _head(spark, tables_dir, TRAINED)
     rows, labs = _train_rows(spark, tables_dir, start)
-    feed = training.store_feed(rows.where(F.col("split") == "train"), 1)
+    feed = training.first_draws(rows.where(F.col("split") == "train"), 1, BATCH_SIZE)
     head = training.sgd_steps(feed, labs, DIM, 1, training.SGDSettings(shards=1), init=start)
     feed.release()
     head.save(spark, TRAINED)

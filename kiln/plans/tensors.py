@@ -14,6 +14,7 @@ from kiln.operators.tensors import TensorField
 from kiln.plans import images as photo_jobs
 from kiln.plans import table_path
 from kiln.sources.cache import store_table
+from kiln.sources.images import Decoder
 from kiln.sources.quarantine import write_quarantine
 
 FEATURES = TensorField("features", "float32", (64,), False)
@@ -62,14 +63,14 @@ def transform_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
-def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stand-in frozen model (channel means) over normalized 224 x 224 channel-first tensors.
+def extract_features(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, make_model=fx.channel_mean_model) -> DataFrame:
+    """A frozen model (channel means unless the caller brings one) over normalized 224 x 224 channel-first tensors.
 
     Tensors are built by resizing the short side to 256 and center-cropping 224, as for validation.
     """
-    decoded = photo_jobs.decoded_photos(spark, tables_dir)
+    decoded = photo_jobs.decoded_photos(spark, tables_dir, decoder)
     tensors_df = im.transform_images(decoded, photo_jobs.VAL_CHW_STEPS, ("chw", im.CHW_MEAN, im.CHW_STD), keep=("photo_id",))
-    out = fx.extract_features(tensors_df, fx.channel_mean_model, "features", (3, 224, 224), "embedding")
+    out = fx.extract_features(tensors_df, make_model, "features", (3, 224, 224), "embedding")
     # The small outputs are stored, so that the session's batch size is lowered for this job only.
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)

@@ -1,7 +1,8 @@
 """End-to-end jobs: labelled photo files to cached features, a trained head and its history.
 
-The stand-in frozen model is the per-channel mean of the preprocessed image (a global average
-pool), so each photo becomes three features. Features are computed in the same fused pass that
+Unless the caller brings a frozen model, each photo becomes three features: the per-channel means of
+the preprocessed image (a global average pool). A caller may also bring an image decoder and a learning
+rate. Features are computed in the same fused pass that
 decodes, crops, resizes and normalizes, and the full 224 x 224 tensor is never materialized.
 Features are cached under the cache root before training, so every epoch, trial and worker reads
 the cache instead of decoding again.
@@ -16,6 +17,7 @@ from kiln.operators import feeds, images as im, labels, splits, training
 from kiln.plans import images as photo_jobs
 from kiln.plans.head import run_trials, store_best_rate, tune_result, trial_rates
 from kiln.sources import cache
+from kiln.sources.images import Decoder
 
 BATCH_SIZE = 32
 EPOCHS = 5
@@ -24,8 +26,8 @@ TRIALS = 2
 DIM = 3
 
 
-def _vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list]:
-    vocab = labels.label_vocabulary(photo_jobs.photos(spark, tables_dir)).cache()
+def _vocabulary(photos: DataFrame) -> tuple[DataFrame, list]:
+    vocab = labels.label_vocabulary(photos).cache()
     labs = [r.label for r in vocab.orderBy("label_index").collect()]
     return vocab, labs
 
@@ -35,18 +37,33 @@ def _finish(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     return splits.random_split(rows, "photo_id").select("photo_id", "split", "label_index", "features")
 
 
-def pooled_feature_rows(spark: SparkSession, tables_dir: str, steps=(), pool=im.SYMMETRIC_POOL) -> tuple[DataFrame, list]:
-    """``photo_id, split, label_index, features`` of every decodable photo after ``steps`` and pooling."""
-    vocab, labs = _vocabulary(spark, tables_dir)
-    decoded = photo_jobs.decoded_photos(spark, tables_dir)
-    feats = im.transform_images(decoded, list(steps), ("pool", pool), keep=("photo_id", "label"))
-    return _finish(feats, vocab), labs
+def model_features(photos: DataFrame, model: im.FrozenModel | None, steps=()) -> DataFrame:
+    """``photo_id, label, features`` of decoded photos: channel means after ``steps``, or the model's output.
+
+    A model gets images of one size, 224 x 224.
+    """
+    if model is None:
+        return im.transform_images(photos, list(steps), ("pool", im.SYMMETRIC_POOL), keep=("photo_id", "label"))
+    return im.transform_images(photos, photo_jobs.HWC_STEPS, ("model", model), keep=("photo_id", "label"))
+
+
+def labelled_features(photos: DataFrame, features: DataFrame) -> tuple[DataFrame, list]:
+    """``features`` with split and label index, numbered over all labels of ``photos``, and the labels by index."""
+    vocab, labs = _vocabulary(photos)
+    return _finish(features, vocab), labs
+
+
+def pooled_feature_rows(
+    spark: SparkSession, tables_dir: str, steps=(), decoder: Decoder | None = None, model: im.FrozenModel | None = None
+) -> tuple[DataFrame, list]:
+    """``photo_id, split, label_index, features`` of every decodable photo, and the labels by index."""
+    decoded = photo_jobs.decoded_photos(spark, tables_dir, decoder)
+    return labelled_features(photo_jobs.photos(spark, tables_dir), model_features(decoded, model, steps))
 
 
 def cached_features(rows: DataFrame) -> dict:
-    """Store both splits once (two files each) and return their handles."""
-    balanced = splits.repartition_splits(rows, 2)
-    return cache.materialize_splits(balanced, name="features")
+    """Store both splits in one pass over ``rows``, in the partitions they have, and return their handles."""
+    return cache.materialize_splits(rows, name="features")
 
 
 def cache_pooled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,68 +73,80 @@ def cache_pooled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cache.open_splits(spark, handles).select("photo_id", "split", "label_index", "features")
 
 
-def _train_on_cache(spark, handles, labs, shards: int, lrs=None, train_rows: DataFrame | None = None) -> training.TrainResult:
+def train_on_cache(spark, handles, labs, shards: int, lrs=None, train_rows: DataFrame | None = None, dim: int = DIM) -> training.TrainResult:
     settings = training.SGDSettings(shards=shards)
     train = train_rows if train_rows is not None else handles["train"].open(spark)
     feed = training.store_feed(train, shards, epoch_col="epoch" if "epoch" in train.columns else None)
-    val = feeds.shard_rows(handles["val"].open(spark), shards).select("shard", "label_index", "features")
+    val = handles["val"].open(spark) if "val" in handles else train.limit(0)
+    val = feeds.shard_rows(val, shards).select("shard", "label_index", "features")
     try:
-        return training.train_heads(feed, val, labs, DIM, settings, lrs=lrs)
+        return training.train_heads(feed, val, labs, dim, settings, lrs=lrs)
     finally:
         feed.release()
 
 
-def _history(spark: SparkSession, result: training.TrainResult) -> DataFrame:
-    """Store the final head as a table and return the epoch history."""
-    result.store_weights(spark)
-    return result.history_frame(spark)
+def fit_on_photos(
+    spark: SparkSession, tables_dir: str, shards: int = 1, steps=(),
+    decoder: Decoder | None = None, model: im.FrozenModel | None = None, lr: float | None = None,
+) -> tuple[training.TrainResult, str]:
+    """Decode, extract features, cache them and train a head; its history and the path of its checkpoint 0."""
+    rows, labs = pooled_feature_rows(spark, tables_dir, steps, decoder, model)
+    result = train_on_cache(
+        spark, cached_features(rows), labs, shards, lrs=None if lr is None else [lr], dim=model.size if model else DIM
+    )
+    return result, result.store_weights(spark)
 
 
-def transfer_learning_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transfer_learning_end_to_end(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None, lr: float | None = None
+) -> DataFrame:
     """Decode, pool, cache, then train the head on one worker; returns the epoch history."""
-    rows, labs = pooled_feature_rows(spark, tables_dir)
-    handles = cached_features(rows)
-    return _history(spark, _train_on_cache(spark, handles, labs, 1))
+    return fit_on_photos(spark, tables_dir, decoder=decoder, model=model, lr=lr)[0].history_frame(spark)
 
 
-def distributed_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As the end-to-end job, trained on two workers with averaged gradients (rate 0.002)."""
-    rows, labs = pooled_feature_rows(spark, tables_dir)
-    handles = cached_features(rows)
-    return _history(spark, _train_on_cache(spark, handles, labs, WORKERS))
+def distributed_transfer_learning(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None, lr: float | None = None
+) -> DataFrame:
+    """As the end-to-end job, trained on two workers with averaged gradients (the rate counts twice)."""
+    return fit_on_photos(spark, tables_dir, WORKERS, decoder=decoder, model=model, lr=lr)[0].history_frame(spark)
 
 
-def keras_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keras_transfer_learning(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None, lr: float | None = None
+) -> DataFrame:
     """Every photo resized to 224 x 224, scaled to -1..1 and pooled; head trained on one worker."""
-    rows, labs = pooled_feature_rows(spark, tables_dir, photo_jobs.HWC_STEPS, im.SYMMETRIC_POOL)
-    handles = cached_features(rows)
-    return _history(spark, _train_on_cache(spark, handles, labs, 1))
+    return fit_on_photos(spark, tables_dir, 1, photo_jobs.HWC_STEPS, decoder, model, lr)[0].history_frame(spark)
 
 
-def augmented_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
+def augmented_transfer_learning(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """Training photos cropped and flipped afresh each epoch, validation photos center-cropped.
 
     Both branches are normalized channel-first tensors pooled per channel. The training feed
     holds one row per photo and epoch, so draws of epoch ``e`` see that epoch's augmentation.
     """
-    vocab, labs = _vocabulary(spark, tables_dir)
-    decoded = splits.random_split(photo_jobs.decoded_photos(spark, tables_dir), "photo_id")
+    vocab, labs = _vocabulary(photo_jobs.photos(spark, tables_dir))
+    decoded = splits.random_split(photo_jobs.decoded_photos(spark, tables_dir, decoder), "photo_id")
     pool = ("pool", im.CHW_POOL)
     train = photo_jobs.augmented_rows(im.with_epochs(decoded.where(F.col("split") == "train"), EPOCHS))
     train_feats = im.transform_images(train, photo_jobs.TRAIN_CHW_STEPS, pool, keep=("photo_id", "label", "epoch"))
     val_feats = im.transform_images(decoded.where(F.col("split") == "val"), photo_jobs.VAL_CHW_STEPS, pool, keep=("photo_id", "label"))
     train_rows = labels.encode_labels(train_feats, vocab).select("photo_id", "epoch", "label_index", "features")
+    train_rows = spark.read.parquet(cache.store_table(train_rows, "augmented-features"))
     val_rows = _finish(val_feats, vocab)
     handles = cached_features(val_rows)
-    return _history(spark, _train_on_cache(spark, handles, labs, 1, train_rows=train_rows))
+    result = train_on_cache(spark, handles, labs, 1, train_rows=train_rows)
+    result.store_weights(spark)
+    return result.history_frame(spark)
 
 
-def tune_transfer_learning(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tune_transfer_learning(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None
+) -> DataFrame:
     """Two learning-rate trials of the end-to-end job, side by side on one shared cache."""
     rates = [(r.trial_id, r.lr) for r in trial_rates(spark, TRIALS).orderBy("trial_id").collect()]
-    rows, labs = pooled_feature_rows(spark, tables_dir)
+    rows, labs = pooled_feature_rows(spark, tables_dir, decoder=decoder, model=model)
     handles = cached_features(rows)
-    result = run_trials(lambda: _train_on_cache(spark, handles, labs, 1, lrs=[lr for _, lr in rates]))
+    result = run_trials(lambda: train_on_cache(spark, handles, labs, 1, lrs=[lr for _, lr in rates], dim=model.size if model else DIM))
     trials = tune_result(spark, rates, result, EPOCHS)
     store_best_rate(trials)
     return trials

@@ -20,6 +20,7 @@ end marker), since the codec tolerates some files that are cut short.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,9 @@ from pyspark.sql import types as T
 
 from kiln.session import fresh_dir
 
+#: What a caller's own decoder does: encoded bytes to pixels, or None if they are no image.
+Decoder = Callable[[bytes], "np.ndarray | None"]
+
 # File signatures: PNG starts with 8 fixed bytes, JPEG with its start-of-image marker and another marker.
 PNG_SIGNATURE = bytes([0x89, 0x50, 0x4E, 0x47, 0x0D, 0x0A, 0x1A, 0x0A])
 JPEG_SIGNATURE = bytes([0xFF, 0xD8, 0xFF])
@@ -113,10 +117,22 @@ MAX_HOT_KEYS = 100_000
 SALT_SEED = 12345
 
 
+def _on_file_system(spark, path: str):
+    """Spark's file system for ``path``, and the path in full, with its scheme."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, files.makeQualified(p)
+
+
 def _path_bytes(spark, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+    files, p = _on_file_system(spark, path)
+    return int(files.getContentSummary(p).getLength())
+
+
+def worker_uri(spark, path: str) -> str:
+    """``path`` as tasks must name it to write where Spark reads: with its scheme, as PyArrow spells it."""
+    uri = _on_file_system(spark, path)[1].toString()
+    return uri.replace("s3a://", "s3://", 1)
 
 
 def join_pixels(rows: DataFrame, pixels: DataFrame, pixel_bytes: int) -> DataFrame:
@@ -171,10 +187,10 @@ def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Sche
 
         from pyarrow import fs
 
-        if "://" in stage or stage.startswith("file:"):
-            filesystem, base = fs.FileSystem.from_uri(stage)
+        if stage.startswith("file:"):  # the path after it is taken as it is, not as an encoded URI
+            filesystem, base = fs.LocalFileSystem(), "/" + stage.removeprefix("file:").lstrip("/")
         else:
-            filesystem, base = fs.LocalFileSystem(), stage
+            filesystem, base = fs.FileSystem.from_uri(stage)
         made, written = set(), set()
         for rb in batches:
             contents = rb.column(content_col).to_pylist()
@@ -280,13 +296,15 @@ class DecodedImages:
 
     ``raw`` keeps the codec's pixel layout (``height, width, channels, bgr, data``: 1, 3 or 4
     channels, blue first where ``bgr``); image operators convert it to RGB inside their own pass.
-    ``images`` is the same rows as 8-bit RGB (``height, width, channels = 3, data``).
+    ``images`` is the same rows as 8-bit RGB (``height, width, channels = 3, data``). ``quarantine`` is the path
+    of the table of failed rows, where a job has written one.
     """
 
     raw: DataFrame
     failed: DataFrame
     stage: str | None
     keep: list
+    quarantine: str | None = None
 
     @property
     def images(self) -> DataFrame:
@@ -297,14 +315,15 @@ def decode_images(
     df: DataFrame,
     keep: tuple[str, ...] = ("photo_id", "label"),
     content_col: str = "content",
-    decoder=None,
+    decoder: Decoder | None = None,
     root: str | None = None,
 ) -> DecodedImages:
     """Decode ``content_col`` into RGB pixels.
 
     ``failed`` holds the ``keep`` columns of every row that does not decode. Two jobs run now: one
     stages the contents, one decodes each staged file once into a pixel table (JVM only); the
-    returned frames join those tables lazily.
+    returned frames join those tables lazily. The staged files are deleted once their pixels are stored. With a
+    ``decoder`` nothing is staged and no job runs; each use of the returned frames decodes the rows.
     """
     keep = list(keep)
     spark = df.sparkSession
@@ -319,7 +338,7 @@ def decode_images(
     manifest_schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("key", T.StringType())])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in manifest_schema.fields])
     digits = fan_out_digits(df.count())
-    staged = df.select(*keep, content_col).mapInArrow(_stager(stage, content_col, keep, arrow_schema, digits), manifest_schema)
+    staged = df.select(*keep, content_col).mapInArrow(_stager(worker_uri(spark, stage), content_col, keep, arrow_schema, digits), manifest_schema)
     staged.write.parquet(f"{stage}/manifest")
     rows = spark.read.parquet(f"{stage}/manifest")
     pixel_schema = T.StructType([T.StructField("key", T.StringType())] + RAW_FIELDS)
@@ -341,6 +360,10 @@ def decode_images(
         ).write.parquet(f"{stage}/pixels")
         pixels = spark.read.parquet(f"{stage}/pixels")
         pixel_bytes = _path_bytes(spark, f"{stage}/pixels")
+        files, staged_files = _on_file_system(spark, f"{stage}/files")
+        files.delete(staged_files, True)
     decoded = join_pixels(rows, pixels, pixel_bytes).select(*keep, "height", "width", "channels", "bgr", "data")
-    failed = rows.join(pixels.select("key"), "key", "left_anti").select(*keep)
+    # Rows without a complete file share the null key; they have failed already and stay out of the join.
+    undecoded = rows.where("key is not null").join(pixels.select("key"), "key", "left_anti")
+    failed = rows.where("key is null").select(*keep).unionByName(undecoded.select(*keep))
     return DecodedImages(decoded, failed, stage, keep)
