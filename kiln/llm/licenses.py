@@ -8,6 +8,7 @@ rule of higher priority wins over everything inside its interval.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -158,7 +159,7 @@ class LicenseScanner:
         for phrase, pattern, label in self.phrases:
             if phrase in form:
                 found += [(m.start(), m.end(), label) for m in pattern.finditer(form)]
-        places = [form.count(b" ", 0, start) for start, _, _ in found]
+        first, last = min(found, default=None), max(found, default=None)
 
         finds = []
         for keyword, rules in self.by_keyword.items():
@@ -166,18 +167,35 @@ class LicenseScanner:
                 finds += [(-x.priority, m.start() - m.end(), m.start(), m.end(), x) for pattern, x in rules for m in pattern.finditer(form)]
         finds.sort(key=lambda x: x[:4])
         kept: list[tuple] = []
+        outer: list[tuple[int, int]] = []  # the kept places that no other contains, in order of start and so of end
         for _, _, start, end, rule in finds:
-            if not any(a <= start and end <= b for a, b, _ in kept):
-                kept.append((start, end, rule))
+            at = bisect_right(outer, start, key=lambda x: x[0])
+            if at and end <= outer[at - 1][1]:
+                continue
+            kept.append((start, end, rule))
+            inside = at
+            while inside < len(outer) and outer[inside][1] <= end:
+                inside += 1
+            outer[at - (at > 0 and outer[at - 1][0] == start) : inside] = [(start, end)]
 
         base = {label for _, _, label in found}
         return {
-            "n_words": n_words, "n_base": len(found), "first_word": min(places, default=None), "last_word": max(places, default=None),
+            "n_words": n_words, "n_base": len(found), "first_word": first and form.count(b" ", 0, first[0]), "last_word": last and form.count(b" ", 0, last[0]),
             "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | {x.label for _, _, x in kept})),
             "score": max([0.7 if base else 0.0, *(x.weight for _, _, x in kept)]),
-            "finds": [{"label": x.label, "start": form.count(b" ", 0, a), "words": form.count(b" ", a, b) + 1} for a, b, x in sorted(kept, key=lambda x: x[:2])],
+            "finds": self.in_words(form, sorted(kept, key=lambda x: x[:2])),
         }
 
+    @staticmethod
+    def in_words(form: bytes, kept: list[tuple]) -> list[dict]:
+        """Label, first word and number of words of each find, which are in order."""
+        out, at, words = [], 0, 0
+        for start, end, rule in kept:
+            words += form.count(b" ", at, start)
+            at = start
+            out.append({"label": rule.label, "start": words, "words": form.count(b" ", start, end) + 1})
+        return out
+
 
 FINDS = (
     "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double, "

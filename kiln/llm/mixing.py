@@ -148,11 +148,11 @@ def schedule_mix(
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` with every row as often as the mix takes it: not at all, once or more; columns stay as they are.
 
-    Rows that share an id share the largest number of copies among them.
+    Rows that share an id, or have none, share the largest number of copies among them.
     """
     mix = schedule_mix(docs, id_col, text_col, source_col)
     copies = mix.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0").alias("m")
-    taken = docs.alias("d").join(copies, F.col(f"d.`{id_col}`") == F.col("m.id"))
+    taken = docs.alias("d").join(copies, F.col(f"d.`{id_col}`").eqNullSafe(F.col("m.id")))
     taken = taken.select(F.struct("d.*").alias("row"), F.explode(F.sequence(F.lit(1), F.col("m.copies"))))
     return taken.select("row.*")
 

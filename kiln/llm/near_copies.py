@@ -164,6 +164,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``kept``, true for the row with that id. Words are runs of anything but ASCII white space, with A to Z
     lower-cased. A text of fewer than five words is one shingle; a null, empty or blank text has none and is
     linked with nothing. Ids should be unique: rows that repeat one are compared by one of their texts.
+    A row without an id links nothing, but belongs to the group of a row with the same shingles.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -189,7 +190,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shingled = spark.read.parquet(store_table(texts.mapInArrow(features, schema), "shingles"))
 
     # Texts with equal sets are one text from here on, named by their least id.
-    one = shingled.where("size > 0").groupBy("same").agg(F.min("id").alias("id"), *[F.first(x).alias(x) for x in ("size", "bands", "sketch")])
+    one = shingled.where("size > 0 and id is not null").groupBy("same").agg(F.min("id").alias("id"), *[F.first(x).alias(x) for x in ("size", "bands", "sketch")])
     one = spark.read.parquet(store_table(one, "distinct-sets"))
     keys = one.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
@@ -219,9 +220,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of ``docs`` for each group of near copies, that with the least id, with all its columns."""
-    kept = near_copies(docs, id_col, text_col).where("kept").select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    """One row of ``docs`` for each group of near copies, that with the least id, with all its columns.
+
+    Rows without an id are all kept.
+    """
+    named, unnamed = docs.where(F.col(id_col).isNotNull()), docs.where(F.col(id_col).isNull())
+    kept = near_copies(named, id_col, text_col).where("kept").select(id_col).distinct()
+    return named.join(kept, id_col, "left_semi").dropDuplicates([id_col]).unionByName(unnamed)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
