@@ -61,7 +61,7 @@ def test_packed_pieces_give_the_documents_back(spark):
     assert packing.pack(docs.limit(0), tokenizer()).count() == 0
 
 
-def linked_groups(texts: dict) -> dict:
+def linked_groups(texts: dict, similarity: int = 85) -> dict:
     sets, parent = {}, {i: i for i in texts}
 
     def root(i):
@@ -73,7 +73,7 @@ def linked_groups(texts: dict) -> dict:
         found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = {tuple(found[k : k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
         for j in sets:
-            if j != i and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) > 0:
+            if j != i and 100 * len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j]) > 0:
                 a, b = root(i), root(j)
                 parent[max(a, b)] = min(a, b)
     return {i: (len(sets[i]), root(i)) for i in texts}
@@ -97,6 +97,17 @@ def test_near_copies_match_all_pairs(spark, monkeypatch, tile):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_similarity_decides_what_is_linked(spark, scratch):
+    base, texts = words(104, 6), {}
+    for i, edits in enumerate([(), (50,), (20, 80), (0, 20, 80)]):  # 100 shingles, of which an edit changes up to five
+        texts[i] = " ".join(f"x{i}" if at in edits else x for at, x in enumerate(base))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for similarity, kept in ((80, 1), (85, 3)):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copies(docs, similarity=similarity).collect()}
+        assert found == linked_groups(texts, similarity)
+        assert near_copies.keep_one_of_each(docs, similarity=similarity).count() == len({x for _, x in found.values()}) == kept
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (200, 201), (None, 3)]
     rows = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
