@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kiln.llm import chat, licenses, mixing, near_copies, packing, secrets, top_scores, url_rules
+from kiln.llm import chat, licenses, mixing, near_copies, packing, passages, secrets, top_scores, url_rules
 from kiln.llm.components import connected_components
 from kiln.llm.differencing import partition
 
@@ -108,6 +108,19 @@ def test_similarity_decides_what_is_linked(spark, scratch):
         assert near_copies.keep_one_of_each(docs, similarity=similarity).count() == len({x for _, x in found.values()}) == kept
 
 
+def test_passages_stay_only_where_they_stand_first(spark, scratch):
+    a, b, c, d = (" ".join(words(60, 50 + i)) for i in range(4))
+    near = " ".join([*a.split()[:-1], "end"])
+    texts = {1: f"{a}\n\nshort line\n{b}", 2: f"{c}\n{near}\nshort line", 3: f"{d}\r\n{b.upper()}\n{d}", 4: None, 5: "", 6: b}
+    docs = spark.createDataFrame([*texts.items(), (None, f"{c}\nnew words that nobody else has"), (None, "x")], "doc_id long, text string")
+    found = {(r.doc_id, r.text): [tuple(x) for x in r.repeats] for r in passages.drop_repeated_passages(docs).collect()}
+    assert found == {
+        (1, texts[1]): [], (2, f"{c}\nshort line"): [(1, 1)], (3, f"{d}\r"): [(1, 1), (2, 3)], (4, None): [], (5, ""): [], (6, ""): [(0, 1)],
+        (None, "new words that nobody else has"): [(0, 2)], (None, "x"): [],
+    }
+    assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (200, 201), (None, 3)]
     rows = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
