@@ -36,8 +36,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}", "AKIA"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: From a key's BEGIN line through its END line. Without one, through the headers and lines of base64 that follow; line
+#: breaks may be written as escapes. Possessive repeats keep long keys off the matcher's stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[rn])++(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"(?:(?:[\s>\"']|\\[rn])*+[A-Za-z0-9+/=]{20,}+|\x20*+(?:[\r\n]|\\[rn])++[A-Za-z0-9+/=]++(?=\x20*(?:[\r\n\"'\\]|\z)))*+)"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, "PRIVATE KEY-----"),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}", "gh"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}", "xox"),
     Rule("map_key", r"AIza[A-Za-z0-9_-]{35}", "AIza"),

@@ -141,6 +141,25 @@ def test_secrets_are_scanned_once_and_masked(spark, scratch):
     assert masked[0] == ("token:secret:12345678 😀 [secret]' x", "b") and masked[5][0] == "[secret] plain" and masked[3][0] is None
 
 
+def test_private_keys_are_masked_whole(spark, scratch):
+    # These keys are made up for the test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = "\n".join(["MIIEabcd+/12" * 5] * 20_000 + ["Qw=="])
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    cases = {
+        f"a {begin}\n{lines}\n{end} b": "a [secret] b",
+        f"a {begin}\n{headers}{lines}\n{end}\nb": "a [secret]\nb",
+        f"a {begin}\n{lines}\nSome words follow.": "a [secret]\nSome words follow.",
+        f"a {begin}\n{headers}{lines}": "a [secret]",
+        f"{begin}\n{lines}\nand more\n{begin}\n{lines}\n{end}.": "[secret]\nand more\n[secret].",
+        f'"{begin}\\nMIIEabcd1234\\nQw==\\n"': '"[secret]\\n"',
+        f"The line {begin} starts a key.": "The line [secret] starts a key.",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs, secrets.scan_unseen(docs)).collect()}
+    assert [masked[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_mix_meets_its_targets(spark, scratch):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(["w"] * int(rng.integers(0, 90))), ["a", "b", "c", None][min(3, i % 9 // 2)], 1) for i in range(900)] + [(900, None, "b", 1), (901, "w " * 20_000, "d", 1)]
