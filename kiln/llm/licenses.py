@@ -62,12 +62,12 @@ LICENSES = (
     ("unlicense", "unlicense", r"(?:the )?unlicense", r"unlicense org"),
     ("wtfpl", "public license", r"do what the fuck you want to public license", r"wtfpl net"),
     ("zlib", "zlib", r"(?:the )?zlib(?: libpng)? license", r"opensource org licenses? zlib(?: license)?"),
-    ("libpng", "libpng", r"(?:png reference library|libpng) license", r"libpng org pub png src libpng license"),
+    ("libpng", "libpng", r"libpng license", r"libpng org pub png src libpng license"),
     ("bsl-1.0", "boost", r"boost software license(?: (?:version|v) ?1 0)?", r"boost org license 1 0"),
     ("artistic-1.0", "artistic", r"artistic license 1 0", r"opensource org licenses? artistic(?: license)? 1 0"),
     ("artistic-2.0", "artistic", r"artistic license 2 0", r"opensource org licenses? artistic(?: license)? 2 0"),
     ("postgresql", "postgresql", r"postgresql license", r"postgresql org about licence"),
-    ("python-2.0", "python", r"(?:python software foundation|psf) license(?: (?:version|v) ?2)?", r"python org (?:\w+ )?license"),
+    ("python-2.0", "python", r"python software foundation license(?: (?:version|v) ?2)?", r"python org (?:\w+ )?license"),
     ("php-3.01", "php", r"php license(?: (?:version|v) ?3 01)?", r"php net license 3 01"),
     ("ruby", "ruby", r"ruby license", r"ruby lang org en about license"),
     ("openssl", "openssl", r"openssl license", r"openssl org source license"),
@@ -100,6 +100,45 @@ LICENSES = (
     ("zpl-2.1", "zope", r"zope public license(?: (?:version|v) ?2 1)?", r"opensource org licenses? zpl 2 1"),
     ("apsl-2.0", "apple", r"apple public source license(?: (?:version|v) ?2 0)?", r"opensource apple com apsl"),
 )
+#: Further names of licenses: id, keyword and name.
+NAMES = (
+    ("python-2.0", "psf license", r"psf license(?: (?:version|v) ?2)?"),
+    ("libpng", "png reference library", r"png reference library license"),
+    ("cc-by-1.0", "cc by", r"cc by v?1 0"),
+    ("cc-by-2.0", "cc by", r"cc by v?2 0"),
+    ("cc-by-2.5", "cc by", r"cc by v?2 5"),
+    ("cc-by-3.0", "cc by", r"cc by v?3 0"),
+    ("cc-by-4.0", "cc by", r"cc by v?4 0"),
+    ("cc-by-sa", "cc by sa", r"cc by sa"),
+    ("cc-by-sa-1.0", "cc by sa", r"cc by sa v?1 0"),
+    ("cc-by-sa-2.0", "cc by sa", r"cc by sa v?2 0"),
+    ("cc-by-sa-2.5", "cc by sa", r"cc by sa v?2 5"),
+    ("cc-by-sa-3.0", "cc by sa", r"cc by sa v?3 0"),
+    ("cc-by-sa-4.0", "cc by sa", r"cc by sa v?4 0"),
+    ("cc-by-nd", "cc by nd", r"cc by nd"),
+    ("cc-by-nd-1.0", "cc by nd", r"cc by nd v?1 0"),
+    ("cc-by-nd-2.0", "cc by nd", r"cc by nd v?2 0"),
+    ("cc-by-nd-2.5", "cc by nd", r"cc by nd v?2 5"),
+    ("cc-by-nd-3.0", "cc by nd", r"cc by nd v?3 0"),
+    ("cc-by-nd-4.0", "cc by nd", r"cc by nd v?4 0"),
+    ("cc-by-nc", "cc by nc", r"cc by nc"),
+    ("cc-by-nc-1.0", "cc by nc", r"cc by nc v?1 0"),
+    ("cc-by-nc-2.0", "cc by nc", r"cc by nc v?2 0"),
+    ("cc-by-nc-2.5", "cc by nc", r"cc by nc v?2 5"),
+    ("cc-by-nc-3.0", "cc by nc", r"cc by nc v?3 0"),
+    ("cc-by-nc-4.0", "cc by nc", r"cc by nc v?4 0"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa"),
+    ("cc-by-nc-sa-1.0", "cc by nc sa", r"cc by nc sa v?1 0"),
+    ("cc-by-nc-sa-2.0", "cc by nc sa", r"cc by nc sa v?2 0"),
+    ("cc-by-nc-sa-2.5", "cc by nc sa", r"cc by nc sa v?2 5"),
+    ("cc-by-nc-sa-3.0", "cc by nc sa", r"cc by nc sa v?3 0"),
+    ("cc-by-nc-sa-4.0", "cc by nc sa", r"cc by nc sa v?4 0"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd"),
+    ("cc-by-nc-nd-2.0", "cc by nc nd", r"cc by nc nd v?2 0"),
+    ("cc-by-nc-nd-2.5", "cc by nc nd", r"cc by nc nd v?2 5"),
+    ("cc-by-nc-nd-3.0", "cc by nc nd", r"cc by nc nd v?3 0"),
+    ("cc-by-nc-nd-4.0", "cc by nc nd", r"cc by nc nd v?4 0"),
+)
 #: Sentences of license texts that are copied without the license's name.
 TEXTS = (
     ("mit", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -125,13 +164,14 @@ class Signature(NamedTuple):
 
 
 def signatures() -> list[Signature]:
-    """All rules: for each license its tag in a source file, its address and its name; and known sentences."""
+    """All rules: for each license its tag in a source file, its address and its names; and known sentences."""
     out = []
     for label, keyword, name, address in LICENSES:
         tag = re.escape(re.sub(r"[^a-z0-9]+", " ", label)).replace(r"\ ", " ")
         out.append(Signature(label, "spdx license", rf"spdx license identifier {tag}(?: only| or later)?", 4, 1.0))
         out.append(Signature(label, address.partition(" ")[0], address, 3, 0.95))
         out.append(Signature(label, keyword, name, 2, 0.9))
+    out += [Signature(label, keyword, name, 2, 0.9) for label, keyword, name in NAMES]
     return out + [Signature(label, keyword, text, 1, 0.8) for label, keyword, text in TEXTS]
 
 

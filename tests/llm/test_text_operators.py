@@ -214,6 +214,14 @@ def test_license_rules_suppress_what_they_cover():
     assert scan(None)["n_words"] == 0 and len(licenses.signatures()) > 200
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under CC BY-NC 4.0.", "cc-by,cc-by-nc-4.0"), ("CC-BY-SA-3.0", "cc-by,cc-by-sa-3.0"), ("CC BY-NC-ND", "cc-by,cc-by-nc-nd"),
+    ("CC BY 4.0", "cc-by,cc-by-4.0"), ("CC BY", "cc-by"), ("the PSF license", "python-2.0"), ("PNG Reference Library License", "libpng"),
+])
+def test_short_license_names_are_known(text, labels):
+    assert scan_text(licenses.LicenseScanner(), text)["labels"] == labels
+
+
 def scan_text(scan: licenses.LicenseScanner, text: str) -> dict:
     import pyarrow as pa
 
