@@ -5,7 +5,7 @@ worker by ``make_model`` and called on NumPy batches reshaped to the declared in
 224 x 224 tensors are large (602,112 bytes a row), so keep
 ``spark.sql.execution.arrow.maxRecordsPerBatch`` small for such columns; when the tensors come
 straight from images, prefer calling the model inside the image pass (``transform_images`` with
-a ``pool`` output) so tensors never cross the Arrow boundary at all.
+a ``model`` output) so tensors never cross the Arrow boundary at all.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from kiln.operators.images import CHW_MEAN, CHW_STD, FrozenModel
+
 
 def extract_features(
     df: DataFrame,
@@ -46,3 +48,16 @@ def channel_mean_model():
 
     return predict
 
+
+def quadrant_mean_model():
+    """Stand-in frozen backbone: for each channel of a channel-first tensor, the means of its four quadrants."""
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        n, channels, height, width = x.shape
+        return x.reshape(n, channels, 2, height // 2, 2, width // 2).mean((3, 5), dtype=np.float64).reshape(n, -1)
+
+    return predict
+
+
+#: The quadrant means of normalized photos, 12 features.
+QUADRANT_MEANS = FrozenModel(quadrant_mean_model, 12, (CHW_MEAN, CHW_STD))

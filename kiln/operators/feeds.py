@@ -2,19 +2,22 @@
 
 Positions inside a (split, shard) group follow ``u('order', id)``, then ``id``. Ranking uses a
 range exchange over the whole ordering key, so a huge group is spread over many tasks instead of
-being sorted by one; only per-partition row counts (one small row per partition and group) come
-back to the driver, the way ``zipWithIndex`` works.
+being sorted by one. Ranked rows are written once, and per-partition row counts turn places into positions,
+the way ``zipWithIndex`` works.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import DEFAULT_SEED, keyed_bucket, keyed_uniform
+from kiln.session import fresh_dir
+from kiln.sources.cache import store_table, write_text
+from kiln.sources.shards import HANDLE, ShardHandle
 
-# Upper bound on (partition, group) count rows brought to the driver by rank_within_groups.
-MAX_RANK_METADATA_ROWS = 1_000_000
+# Row counts by partition and group are broadcast up to this many; more are joined by a shuffle.
+BROADCAST_COUNTS = 1_000_000
 TIE_SEED = 12345
 
 
@@ -29,7 +32,6 @@ def rank_within_groups(
     pos_col: str = "pos",
     num_partitions: int | None = None,
     global_order: bool = True,
-    cached: list | None = None,
 ) -> tuple[DataFrame, dict[tuple, int]]:
     """Add ``pos_col``, the 0-based rank of each row within its group by ``order_cols``.
 
@@ -37,59 +39,43 @@ def rank_within_groups(
     are equal take consecutive positions in an unspecified order, so only rows that are copies of
     one another should tie.
 
-    The ranked rows are cached for the count job and the result; pass a list as ``cached`` to get
-    that frame back and ``unpersist`` it once the result has been written.
+    The rows are written once, in order, with the number of their partition and their place in it. Counts and
+    positions both come from that table, so a lost executor can't change them, and nothing stays in memory.
 
     With ``global_order=False`` rows are not exchanged: each partition is sorted locally and ranks
     follow (partition, local order). Positions are still dense and distinct within a group, which
-    is all a round-robin deal needs. The rows are cached here too: adaptive execution may merge the
-    partitions of an earlier shuffle differently in two jobs, and counts only fit the rows they counted.
+    is all a round-robin deal needs.
     """
     spark = df.sparkSession
     out_cols = list(df.columns)
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = _cols(group_cols) + _cols(order_cols)
     if global_order:
         # Copies of one row share every ordering key; a seeded draw (fixed per input partition and
         # row order) breaks their ties so the range exchange can split even a huge group of copies.
-        df = df.withColumn("_tie", F.rand(TIE_SEED))
-        ranged = df.repartitionByRange(n, *keys, F.col("_tie"))
         keys = keys + [F.col("_tie")]
-    else:
-        ranged = df
-    ranged = (
-        ranged.sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
-    )
-    ranged = ranged.cache()
-    if cached is not None:
-        cached.append(ranged)
-    meta = (
-        ranged.groupBy("_part", *group_cols)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-        .limit(MAX_RANK_METADATA_ROWS + 1)
-        .collect()
+        df = df.withColumn("_tie", F.rand(TIE_SEED))
+        df = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    placed = df.sortWithinPartitions(*keys).select(
+        *[F.col(f"`{c}`") for c in out_cols], F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"),
     )
-    if len(meta) > MAX_RANK_METADATA_ROWS:
-        raise ValueError("too many (partition, group) pairs to rank; use fewer groups or partitions")
-    meta.sort(key=lambda r: r["_part"])
-    sizes: dict[tuple, int] = {}
-    offsets = []
-    for r in meta:
-        g = tuple(r[c] for c in group_cols)
-        start = sizes.get(g, 0)
-        offsets.append((r["_part"], *g, start - r["_first"]))
-        sizes[g] = start + r["_n"]
-    if not offsets:
-        return ranged.select(*[F.col(f"`{c}`") for c in out_cols], F.lit(None).cast("bigint").alias(pos_col)), sizes
-    schema = ", ".join(
-        ["_part int"] + [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols] + ["_shift bigint"]
+    placed = spark.read.schema(placed.schema).parquet(store_table(placed, "ranked"))
+
+    counts = placed.groupBy("_part", *group_cols).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    groups = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_n"), F.count("*").alias("_parts")).collect()
+    sizes = {tuple(r[c] for c in group_cols): r["_n"] for r in groups}
+    before = F.sum("_n").over(Window.partitionBy(*group_cols).orderBy("_part")) - F.col("_n")
+    shift = counts.select(
+        F.col("_part").alias("_of_part"), *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(group_cols)],
+        (before - F.col("_first")).alias("_shift"),
     )
-    shift = spark.createDataFrame(offsets, schema)
-    out = ranged.join(F.broadcast(shift), on=["_part", *group_cols], how="inner")
-    out = out.select(*[F.col(f"`{c}`") for c in out_cols], (F.col("_row") + F.col("_shift")).cast("bigint").alias(pos_col))
-    return out, sizes
+    if sum(r["_parts"] for r in groups) <= BROADCAST_COUNTS:
+        shift = F.broadcast(shift)
+    same = F.col("_part") == F.col("_of_part")
+    for i, c in enumerate(group_cols):
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{i}"))
+    out = placed.join(shift, same)
+    return out.select(*[F.col(f"`{c}`") for c in out_cols], (F.col("_row") + F.col("_shift")).cast("bigint").alias(pos_col)), sizes
 
 
 def shard_column(id_col: str | Column, shards: int, seed: int = DEFAULT_SEED) -> Column:
@@ -131,6 +117,33 @@ def batch_rows(
     ).drop("_pos")
 
 
+def export_shards(
+    df: DataFrame, num_classes: int, batch_size: int = 32, shards: int = 2, id_col: str = "photo_id", splits: tuple[str, ...] = ("train", "val")
+) -> list[ShardHandle]:
+    """Store ``df`` (with ``split`` and ``shard``) as mini-batches that outside workers open; one handle for each shard.
+
+    Every shard has a folder of its own, also an empty one. Files hold the other columns, ``step`` and ``slot``, in order
+    of steps. The handle lies beside them.
+    """
+    spark = df.sparkSession
+    base = fresh_dir(spark, "worker-shards")
+    placed = batch_rows(df, batch_size, id_col)
+    placed.sortWithinPartitions("split", "shard", "step", "slot").write.partitionBy("split", "shard").parquet(base)
+    counts = {(r.split, r.shard): r["count"] for r in spark.read.schema(placed.schema).parquet(base).groupBy("split", "shard").count().collect()}
+    steps = feed_steps({s: sum(n for (split, _), n in counts.items() if split == s) for s in splits}, batch_size, shards)
+    columns = [c for c in placed.columns if c not in ("split", "shard")]
+    handles = []
+    for split in splits:
+        for shard in range(shards):
+            path = f"{base}/split={split}/shard={shard}"
+            n = counts.get((split, shard), 0)
+            if not n:
+                spark.createDataFrame([], placed.select(*columns).schema).coalesce(1).write.parquet(path)
+            handles.append(ShardHandle(split, shard, path, columns, n, steps[split], num_classes))
+            write_text(spark, f"{path}/{HANDLE}", handles[-1].to_json())
+    return handles
+
+
 def pack_batches(rows: DataFrame, value_cols: list[str], keys=("split", "shard", "step")) -> DataFrame:
     """One row per mini-batch: ``keys`` and ``batch``, the batch's rows ordered by ``slot``.
 

@@ -172,11 +172,16 @@ SYMMETRIC_POOL = [SYMMETRIC] * 3
 class FrozenModel:
     """A caller's own model, used as it is: ``make()`` is called once per task and loads it.
 
-    It returns a function from ``(n, height, width, 3)`` RGB bytes to ``(n, size)`` numbers.
+    It returns a function from ``(n, height, width, 3)`` RGB bytes to ``(n, size)`` numbers. With ``normalized``, a mean and
+    a deviation per channel, the function gets channel-first tensors instead: ``(n, 3, height, width)`` floats.
     """
 
     make: Callable[[], Callable[[np.ndarray], np.ndarray]]
     size: int
+    normalized: tuple | None = None
+
+    def input(self, img: np.ndarray) -> np.ndarray:
+        return img if self.normalized is None else channel_first(img, *self.normalized)
 
     def checked(self, features: np.ndarray, n: int) -> np.ndarray:
         features = np.asarray(features, np.float64)
@@ -237,17 +242,24 @@ def _output_fields(output) -> list[T.StructField]:
     raise ValueError(f"unknown image output {kind}")
 
 
-def transform_images(df: DataFrame, steps, output=("pixels",), keep: tuple[str, ...] = ("photo_id",)) -> DataFrame:
-    """Run ``steps`` on every image and emit ``keep`` columns plus the ``output`` fields, in one pass."""
+def transform_images(
+    df: DataFrame, steps, output=("pixels",), keep: tuple[str, ...] = ("photo_id",), each: str | None = None
+) -> DataFrame:
+    """Run ``steps`` on every image and emit ``keep`` columns plus the ``output`` fields, in one pass.
+
+    ``each`` names an array of structs, whose fields serve as columns too: a photo then gives one row for each of
+    them, and its pixels cross to Python once.
+    """
     from kiln.operators.scoring import _arrow_type
 
     keep = list(keep)
-    params = sorted({v for s in steps for v in s[1:] if isinstance(v, str) and v in df.columns})
-    fields = [df.schema[c] for c in keep] + _output_fields(output)
+    inner = {f.name: f for f in df.schema[each].dataType.elementType.fields} if each else {}
+    params = sorted({v for s in steps for v in s[1:] if isinstance(v, str) and v in df.columns and v not in inner})
+    fields = [inner[c] if c in inner else df.schema[c] for c in keep] + _output_fields(output)
     schema = T.StructType(fields)
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in fields])
     raw = "bgr" in df.columns and "channels" in df.columns
-    cols = list(dict.fromkeys(keep + params + ["height", "width", "data"] + (["channels", "bgr"] if raw else [])))
+    cols = list(dict.fromkeys([c for c in keep if c not in inner] + params + ([each] if each else []) + ["height", "width", "data"] + (["channels", "bgr"] if raw else [])))
     kind = output[0]
     chunk = TENSOR_ROWS_PER_BATCH if kind in ("chw", "hwc", "model") else 1024
 
@@ -265,28 +277,29 @@ def transform_images(df: DataFrame, steps, output=("pixels",), keep: tuple[str,
             for i in range(rb.num_rows):
                 row = {c: data[c][i] for c in cols}
                 if raw:
-                    img = raw_to_rgb(row["height"], row["width"], row["channels"], row["bgr"], row["data"])
+                    whole = raw_to_rgb(row["height"], row["width"], row["channels"], row["bgr"], row["data"])
                 else:
-                    img = np.frombuffer(row["data"], dtype=np.uint8).reshape(row["height"], row["width"], 3)
-                img = run_steps(img, steps, row)
-                for c in keep:
-                    out[c].append(row[c])
-                if kind == "pixels":
-                    out["height"].append(img.shape[0]), out["width"].append(img.shape[1])
-                    out["data"].append(np.ascontiguousarray(img).tobytes())
-                elif kind == "chw":
-                    out["height"].append(img.shape[0]), out["width"].append(img.shape[1])
-                    out["features"].append(channel_first(img, output[1], output[2]).reshape(-1))
-                elif kind == "hwc":
-                    out["height"].append(img.shape[0]), out["width"].append(img.shape[1])
-                    out["features"].append(channel_last(img, output[1], output[2]).reshape(-1))
-                elif kind == "model":
-                    out["features"].append(img)
-                else:
-                    out["features"].append(pooled(img, output[1]))
-                if len(out[fields[0].name]) >= chunk:
-                    yield emit(out, model)
-                    out = {f.name: [] for f in fields}
+                    whole = np.frombuffer(row["data"], dtype=np.uint8).reshape(row["height"], row["width"], 3)
+                for own in row[each] or () if each else ({},):
+                    values = {**row, **own}
+                    img = run_steps(whole, steps, values)
+                    for c in keep:
+                        out[c].append(values[c])
+                    if kind in ("pixels", "chw", "hwc"):
+                        out["height"].append(img.shape[0]), out["width"].append(img.shape[1])
+                    if kind == "pixels":
+                        out["data"].append(np.ascontiguousarray(img).tobytes())
+                    elif kind == "chw":
+                        out["features"].append(channel_first(img, output[1], output[2]).reshape(-1))
+                    elif kind == "hwc":
+                        out["features"].append(channel_last(img, output[1], output[2]).reshape(-1))
+                    elif kind == "model":
+                        out["features"].append(output[1].input(img))
+                    else:
+                        out["features"].append(pooled(img, output[1]))
+                    if len(out[fields[0].name]) >= chunk:
+                        yield emit(out, model)
+                        out = {f.name: [] for f in fields}
             if out[fields[0].name]:
                 yield emit(out, model)
 
@@ -352,6 +365,12 @@ def crop_box(
                                               first["height"].alias("height"), first["width"].alias("width"))).otherwise(fallback)
 
 
-def with_epochs(df: DataFrame, epochs: int, epoch_col: str = "epoch") -> DataFrame:
-    """One copy of each row per epoch ``0 .. epochs-1`` (augmentation is redrawn every epoch)."""
-    return df.withColumn(epoch_col, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+def augmentation_draws(epochs: int, id_col: str = "photo_id", seed: int = DEFAULT_SEED) -> Column:
+    """For each epoch from 0, a struct of ``epoch``, the keyed crop box (``crop_top`` and so on) and ``flipped``."""
+
+    def draw(epoch: Column) -> Column:
+        box = crop_box(id_col, epoch, seed=seed)
+        sides = [box[x].alias(f"crop_{x}") for x in ("top", "left", "height", "width")]
+        return F.struct(epoch.alias("epoch"), *sides, flip_flag(id_col, epoch, seed=seed).alias("flipped"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(epochs - 1)), draw)

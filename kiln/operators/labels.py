@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.sources.cache import store_table
+
 # A vocabulary up to this many labels is broadcast to the lookup join; a larger one is shuffled.
 BROADCAST_VOCABULARY_ROWS = 200_000
 
@@ -43,9 +45,9 @@ def label_vocabulary(df: DataFrame, label_col: str = "label", index_col: str = "
 def bounded_broadcast(small: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Mark ``small`` for broadcast if it holds at most ``max_rows`` rows, else leave it for a shuffle join.
 
-    The check runs one job over ``small``; the frame is cached so the join does not recompute it.
+    ``small`` is written once, so that neither the check nor the join computes it again.
     """
-    small = small.cache()
+    small = small.sparkSession.read.schema(small.schema).parquet(store_table(small, "lookup"))
     fits = small.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(small) if fits else small), fits
 
@@ -56,12 +58,18 @@ def encode_labels(
     label_col: str = "label",
     index_col: str = "label_index",
     max_broadcast_rows: int = BROADCAST_VOCABULARY_ROWS,
+    allow_unknown: bool = False,
 ) -> DataFrame:
-    """Add ``index_col``: the vocabulary index of exactly this label; a missing or null label fails the job."""
+    """Add ``index_col``: the vocabulary index of exactly this label.
+
+    A missing or null label fails the job, or gets a null index with ``allow_unknown``.
+    """
     vocab, _ = bounded_broadcast(vocabulary.select(label_col, index_col), max_broadcast_rows)
     joined = df.join(vocab, on=label_col, how="left")
     idx = F.col(index_col)
     lab = F.col(label_col)
+    if allow_unknown:
+        return joined.select(*df.columns, idx)
     guarded = (
         F.when(lab.isNull(), F.raise_error(F.lit(f"null value in label column '{label_col}'")))
         .when(idx.isNull(), F.raise_error(F.concat(F.lit(f"label column '{label_col}' value not in vocabulary: "), lab)))

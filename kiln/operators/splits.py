@@ -64,8 +64,8 @@ def repartition_splits(
 ) -> DataFrame:
     """Hold each split in exactly ``partitions_per_split`` partitions, dealing rows out round-robin.
 
-    Rows are numbered within their split where they already are (a local sort on the keys and one
-    small job that counts the cached rows per partition and split), and row ``pos`` goes to partition
+    Rows are numbered within their split where they already are (a local sort on the keys, written once
+    and counted per partition and split), and row ``pos`` goes to partition
     ``split_no * p + pos mod p``. So split sizes differ by at most one row between partitions, no
     partition is empty while its split has ``p`` rows, and the rows cross the network once, in
     the ``repartitionById`` exchange. Partition ids are assigned directly, not hashed.

@@ -3,16 +3,17 @@
 How a run is laid out:
 
 1. The training rows are ranked once per shard (``u('order', id)``, then ``id``) and stored under
-   the shared root with their position, partitioned by shard and position block, so the lineage
-   is cut and a lost executor rereads files.
-2. Step ``g`` of shard ``k`` reads draws ``t = g*B .. g*B + B - 1``, i.e. positions ``t mod n_k``:
-   a contiguous (possibly wrapping) range, so the step's job prunes other blocks by directory and
-   other positions by Parquet statistics (or by the in-memory cache's batch statistics).
+   the shared root with their position, so the lineage is cut and a lost executor rereads files.
+2. From there they are packed into blocks: NumPy-ready bytes of neighbouring positions, one partition
+   each, kept by the executors (in memory, or on disk where that is short).
+3. Step ``g`` of shard ``k`` reads draws ``t = g*B .. g*B + B - 1``, i.e. positions ``t mod n_k``:
+   a contiguous (possibly wrapping) range. A step is one Spark job over only the blocks that hold it.
    The iterator wraps and is never reset, so leftover rows start the next epoch.
-3. Each task returns partial sums (gradient, loss, correct draws) for its rows, the way MLlib's
+4. Each task returns partial sums (gradient, loss, correct draws) for its rows, the way MLlib's
    ``treeAggregate`` does; the driver adds a handful of ``K x (D+1)`` arrays, averages the shards'
    batch gradients and applies ``v = momentum * v + g``, ``w = w - rate * v``.
-4. After each epoch one exact pass scores the validation rows.
+5. After each epoch one exact pass scores the validation rows, and the whole state can be saved, from
+   which a later run continues.
 
 Several heads (the trials of a learning-rate search) train side by side: every step job scores
 the same batch under each head's weights, so trials share one scan instead of one scan each.
@@ -21,41 +22,26 @@ The driver only ever holds weights and per-step scalars.
 
 from __future__ import annotations
 
-import math
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import DEFAULT_SEED
 from kiln.operators.feeds import order_key, rank_within_groups, shard_column
 from kiln.operators.scoring import Head, feature_matrix, softmax_stats
-from kiln.session import fresh_dir
+from kiln.operators.states import TrainingState
 
-# Rows per partition of a stored feed; a step job launches one task per partition.
-FEED_ROWS_PER_PARTITION = 1_000_000
-# Stored feeds up to this many rows are also cached in executor memory.
-FEED_CACHE_ROWS = 5_000_000
-# Positions per stored block directory; a step reads the one or two blocks its positions fall in.
-FEED_BLOCK_ROWS = 1_000_000
+# Bytes of features in a block. A step's tasks read whole blocks, so this bounds what a step moves.
+BLOCK_BYTES = 512 * 1024
 
 
-@contextmanager
-def step_jobs(spark: SparkSession):
-    """Run many small shuffle-free step jobs without adaptive planning, which only adds latency there.
-
-    The session's setting is restored afterwards.
-    """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+class TrainingError(ValueError):
+    """The data can't train a head as asked: too few rows for one step, or a worker without rows."""
 
 
 @dataclass
@@ -78,27 +64,77 @@ class SGDSettings:
 
 @dataclass
 class StoredFeed:
-    """Rows ranked per shard (``shard``, ``pos``) and stored once; ``sizes[shard] = n``."""
+    """Rows in feed order, packed into blocks of neighbouring positions; ``sizes[shard] = n``.
+
+    Partition ``first_block[group] + pos // block_rows`` of ``blocks`` holds a position; a group is a shard, or an
+    epoch and a shard if every epoch has rows of its own.
+    """
 
-    df: DataFrame
+    blocks: RDD
+    block_rows: int
+    first_block: dict
     sizes: dict
-    path: str | None
     per_epoch: bool
 
     def release(self) -> None:
-        """Drop the in-memory copy; the stored files stay."""
-        self.df.unpersist()
-
-    def delete(self) -> None:
-        self.df.unpersist()
-        if self.path:
-            _delete_path(self.df.sparkSession, self.path)
-
-
-def _delete_path(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        """Drop the executors' copies; what they were made from stays."""
+        self.blocks.unpersist()
+
+    def holding(self, start: int, batch: int, epoch: int | None) -> list[int]:
+        """The partitions that hold one step's draws."""
+        found = set()
+        for k, n in self.sizes.items():
+            first = self.first_block[(epoch, k) if self.per_epoch else (k,)]
+            lo, hi = (0, n - 1) if batch >= n else (start % n, (start + batch - 1) % n)
+            for a, b in [(lo, hi)] if lo <= hi else [(lo, n - 1), (0, hi)]:
+                found.update(range(first + a // self.block_rows, first + b // self.block_rows + 1))
+        return sorted(found)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows as one binary block for each batch and shard: labels, features and, if given, the first position."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        shard = batch.column("shard").to_numpy(zero_copy_only=False)
+        label = batch.column("label_index").to_numpy(zero_copy_only=False).astype(np.int64)
+        values = batch.column("features")
+        if values.null_count:
+            raise ValueError("null feature vector reached training; filter with valid_vector first")
+        dim = len(values.flatten()) // len(values)
+        x = feature_matrix(values, dim)
+        for k in np.unique(shard):
+            own = np.flatnonzero(shard == k)
+            first = batch.column("pos")[int(own[0])].as_py() if "pos" in batch.schema.names else 0
+            block = [[int(k)], [first], [label[own].tobytes()], [x[own].tobytes()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(block, (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
+                                             ["shard", "first", "labels", "features"])
+
+
+BLOCK_SCHEMA = "shard int, first bigint, labels binary, features binary"
+
+
+def _feed(ranked: DataFrame, sizes: dict, epoch_col: str | None = None) -> StoredFeed:
+    """Pack ``ranked`` rows (shard, pos, label_index, features) of ``sizes[group]`` rows a group into blocks."""
+    groups = ([epoch_col] if epoch_col else []) + ["shard"]
+    one = ranked.select(F.size("features")).first()
+    block_rows = max(32, BLOCK_BYTES // (8 * max(one[0], 1))) if one else 32
+    first_block, blocks = {}, 0
+    for group in sorted(sizes):
+        first_block[group] = blocks
+        blocks += -(-sizes[group] // block_rows)
+    group_key = F.concat_ws(":", *[F.col(c).cast("string") for c in groups])
+    if first_block:
+        starts = F.create_map(*[F.lit(x) for g, n in first_block.items() for x in (":".join(map(str, g)), n)])[group_key]
+    else:
+        starts = F.lit(0)
+    at = (starts + F.floor(F.col("pos") / block_rows)).cast("int")
+    dealt = ranked.select("shard", "pos", "label_index", "features", at.alias("block")).repartitionById(max(blocks, 1), "block")
+    packed = dealt.sortWithinPartitions("pos").drop("block").mapInArrow(_packed, BLOCK_SCHEMA).rdd
+    by_shard: dict = {}
+    for group, n in sizes.items():
+        by_shard[group[-1]] = max(by_shard.get(group[-1], 0), n)
+    return StoredFeed(packed.persist(StorageLevel.MEMORY_AND_DISK), block_rows, first_block, by_shard, epoch_col is not None)
 
 
 def store_feed(
@@ -107,38 +143,16 @@ def store_feed(
     id_col: str = "photo_id",
     seed: int = DEFAULT_SEED,
     epoch_col: str | None = None,
-    root: str | None = None,
 ) -> StoredFeed:
-    """Rank ``rows`` within each shard (and epoch, for per-epoch features) and store them.
+    """Rank ``rows`` within each shard (and epoch, for per-epoch features), store them and pack them.
 
     ``rows`` needs ``id_col``, ``label_index`` and ``features``. With ``epoch_col`` every epoch
     holds its own copy of each row (augmented features) and takes the same positions.
     """
-    spark = rows.sparkSession
-    sharded = rows.withColumn("shard", shard_column(id_col, shards, seed))
     groups = ([epoch_col] if epoch_col else []) + ["shard"]
-    n_rows = sharded.count()
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / FEED_ROWS_PER_PARTITION)))
-    held: list = []
-    ranked, sizes = rank_within_groups(
-        sharded, groups, order_key(id_col, seed), pos_col="pos", num_partitions=parts, cached=held
-    )
-    path = fresh_dir(spark, "feed", root)
-    ranked = ranked.withColumn("block", (F.col("pos") / F.lit(FEED_BLOCK_ROWS)).cast("int"))
-    ranked.select(*groups, "block", "pos", id_col, "label_index", "features").write.partitionBy(*groups, "block").parquet(path)
-    for frame in held:
-        frame.unpersist()
-    df = spark.read.parquet(path).withColumn("shard", F.col("shard").cast("int"))
-    if epoch_col:
-        df = df.withColumn(epoch_col, F.col(epoch_col).cast("int"))
-    if n_rows <= FEED_CACHE_ROWS:
-        df = df.cache()
-        df.count()
-    by_shard: dict = {}
-    for g, n in sizes.items():
-        k = g[-1]
-        by_shard[k] = n if not epoch_col else max(by_shard.get(k, 0), n)
-    return StoredFeed(df, by_shard, path, epoch_col is not None)
+    sharded = rows.withColumn("shard", shard_column(id_col, shards, seed)).select(*groups, id_col, "label_index", "features")
+    ranked, sizes = rank_within_groups(sharded, groups, order_key(id_col, seed))
+    return _feed(ranked, sizes, epoch_col)
 
 
 def first_draws(rows: DataFrame, shards: int, draws: int, id_col: str = "photo_id", seed: int = DEFAULT_SEED) -> StoredFeed:
@@ -150,114 +164,62 @@ def first_draws(rows: DataFrame, shards: int, draws: int, id_col: str = "photo_i
     sizes = {r.shard: r["count"] for r in sharded.groupBy("shard").count().collect()}
     order = Window.partitionBy("shard").orderBy(*order_key(id_col, seed))
     first = sharded.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= draws)
-    pos = (F.col("rank") - 1).cast("bigint")
-    first = first.select("shard", (pos / FEED_BLOCK_ROWS).cast("int").alias("block"), pos.alias("pos"), "label_index", "features")
-    return StoredFeed(first.cache(), sizes, None, False)
+    first = first.select("shard", (F.col("rank") - 1).cast("bigint").alias("pos"), "label_index", "features")
+    feed = _feed(first, {(k,): min(n, draws) for k, n in sizes.items()})
+    feed.sizes = sizes
+    return feed
 
 
-def _blocks(lo: int, hi: int) -> list[int]:
-    return list(range(lo // FEED_BLOCK_ROWS, hi // FEED_BLOCK_ROWS + 1))
+def _features(block: Row) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and features of a block, with a last column of ones for the bias."""
+    y = np.frombuffer(block.labels, np.int64)
+    x = np.frombuffer(block.features, np.float64).reshape(len(y), -1)
+    return y, x
 
 
-def _step_filter(sizes: dict, start: int, batch: int, epoch: int | None):
-    """Rows of one step: per shard, the (possibly wrapping) position range and the blocks holding it."""
-    cond = None
-    for k, n in sizes.items():
-        if n <= 0:
-            continue
-        if batch >= n:
-            rng = F.lit(True)
-        else:
-            lo, hi = start % n, (start + batch - 1) % n
-            if lo <= hi:
-                rng = F.col("block").isin(_blocks(lo, hi)) & F.col("pos").between(lo, hi)
-            else:
-                rng = F.col("block").isin(_blocks(lo, n - 1) + _blocks(0, hi)) & ((F.col("pos") >= lo) | (F.col("pos") <= hi))
-        c = (F.col("shard") == k) & rng
-        cond = c if cond is None else cond | c
-    if epoch is not None:
-        cond = cond & (F.col("epoch") == epoch)
-    return cond
-
-
-STEP_SCHEMA = "shard int, draws bigint, loss_sum array<double>, correct array<double>, grad array<double>"
-PASS_SCHEMA = "shard int, n bigint, loss_sum array<double>, correct array<double>"
-
-
-def _partial_step(packed: np.ndarray, sizes: dict, start: int, batch: int, dim: int):
-    """Task function: per-shard sums of weighted gradients, losses and correct draws for one step."""
-    T, K, D1 = packed.shape
-
-    def run(batches):
-        acc = {}
-        for rb in batches:
-            if rb.num_rows == 0:
+def _with_ones(x: np.ndarray, dim: int) -> np.ndarray:
+    if x.shape[1] != dim:
+        raise ValueError(f"feature vectors must all hold {dim} values")
+    return np.hstack([x, np.ones((len(x), 1))])
+
+
+def _partial_step(packed: np.ndarray, sizes: dict, start: int, batch: int) -> Callable[[Iterator[Row]], Iterator[tuple]]:
+    """Task function: per block, its shard and sums of draws, losses, correct draws and gradients for one step."""
+
+    def run(blocks: Iterator[Row]) -> Iterator[tuple]:
+        for block in blocks:
+            y, x = _features(block)
+            n, pos = sizes[block.shard], np.arange(block.first, block.first + len(y))
+            times = (start + batch - 1 - pos) // n - (start - 1 - pos) // n
+            drawn = np.flatnonzero(times)
+            if not len(drawn):
                 continue
-            x = feature_matrix(rb.column("features"), dim)
-            x1 = np.hstack([x, np.ones((x.shape[0], 1))])
-            y = rb.column("label_index").to_numpy(zero_copy_only=False).astype(np.int64)
-            shard = rb.column("shard").to_numpy(zero_copy_only=False)
-            pos = rb.column("pos").to_numpy(zero_copy_only=False).astype(np.int64)
-            n = np.array([sizes[int(s)] for s in shard], dtype=np.int64)
-            mult = (start + batch - 1 - pos) // n - (start - 1 - pos) // n
-            for s in np.unique(shard):
-                sel = shard == s
-                xs, ys, ms = x1[sel], y[sel], mult[sel].astype(np.float64)
-                a = acc.setdefault(int(s), [0, np.zeros(T), np.zeros(T), np.zeros((T, K, D1))])
-                a[0] += int(ms.sum())
-                for t in range(T):
-                    z = xs @ packed[t].T
-                    pred, p, loss = softmax_stats(z, ys)
-                    a[1][t] += float(np.dot(ms, loss))
-                    a[2][t] += float(np.dot(ms, (pred == ys).astype(np.float64)))
-                    p[np.arange(len(ys)), ys] -= 1.0
-                    a[3][t] += (p * ms[:, None]).T @ xs
-        if acc:
-            ks = sorted(acc)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "shard": pa.array(ks, pa.int32()),
-                    "draws": pa.array([acc[k][0] for k in ks], pa.int64()),
-                    "loss_sum": [acc[k][1].tolist() for k in ks],
-                    "correct": [acc[k][2].tolist() for k in ks],
-                    "grad": [acc[k][3].reshape(-1).tolist() for k in ks],
-                }
-            )
+            y, times = y[drawn], times[drawn]
+            x = _with_ones(x[drawn], packed.shape[2] - 1)
+            loss, right, grad = [], [], np.empty_like(packed)
+            for t, weights in enumerate(packed):
+                pred, p, losses = softmax_stats(x @ weights.T, y)
+                loss.append(np.dot(times, losses))
+                right.append(np.dot(times, pred == y))
+                p[np.arange(len(y)), y] -= 1.0
+                grad[t] = (p * times[:, None]).T @ x
+            yield block.shard, int(times.sum()), np.array(loss), np.array(right, float), grad
 
     return run
 
 
-def _partial_pass(packed: np.ndarray, dim: int):
-    """Task function: per-shard row count, loss sums and correct rows of an exact pass."""
-    T = packed.shape[0]
+def _partial_pass(packed: np.ndarray) -> Callable[[Iterator[Row]], Iterator[tuple]]:
+    """Task function: per shard, its row count, loss sums and correct rows of an exact pass."""
 
-    def run(batches):
-        acc = {}
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            x = feature_matrix(rb.column("features"), dim)
-            x1 = np.hstack([x, np.ones((x.shape[0], 1))])
-            y = rb.column("label_index").to_numpy(zero_copy_only=False).astype(np.int64)
-            shard = rb.column("shard").to_numpy(zero_copy_only=False)
-            for s in np.unique(shard):
-                sel = shard == s
-                a = acc.setdefault(int(s), [0, np.zeros(T), np.zeros(T)])
-                a[0] += int(sel.sum())
-                for t in range(T):
-                    pred, _, loss = softmax_stats(x1[sel] @ packed[t].T, y[sel])
-                    a[1][t] += float(loss.sum())
-                    a[2][t] += float((pred == y[sel]).sum())
-        if acc:
-            ks = sorted(acc)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "shard": pa.array(ks, pa.int32()),
-                    "n": pa.array([acc[k][0] for k in ks], pa.int64()),
-                    "loss_sum": [acc[k][1].tolist() for k in ks],
-                    "correct": [acc[k][2].tolist() for k in ks],
-                }
-            )
+    def run(blocks: Iterator[Row]) -> Iterator[tuple]:
+        sums: dict = {}
+        for block in blocks:
+            y, x = _features(block)
+            x = _with_ones(x, packed.shape[2] - 1)
+            stats = [softmax_stats(x @ weights.T, y) for weights in packed]
+            own = len(y), np.array([loss.sum() for _, _, loss in stats]), np.array([float((pred == y).sum()) for pred, _, _ in stats])
+            sums[block.shard] = tuple(a + b for a, b in zip(sums[block.shard], own)) if block.shard in sums else own
+        return iter([(k, *v) for k, v in sorted(sums.items())])
 
     return run
 
@@ -267,42 +229,29 @@ def step_gradient(feed: StoredFeed, packed: np.ndarray, global_step: int, batch_
 
     Returns ``(grad (T, K, D+1), {shard: (draws, loss_sum (T,), correct (T,))})``.
     """
-    T, K, D1 = packed.shape
     start = global_step * batch_size
-    cond = _step_filter(feed.sizes, start, batch_size, epoch if feed.per_epoch else None)
-    cols = ["shard", "pos", "label_index", "features"]
-    parts = feed.df.where(cond).select(*cols).mapInArrow(
-        _partial_step(packed, feed.sizes, start, batch_size, D1 - 1), STEP_SCHEMA
-    ).collect()
+    run = _partial_step(packed, feed.sizes, start, batch_size)
     per_shard: dict = {}
-    for r in parts:
-        d, l, c, g = per_shard.setdefault(r.shard, [0, np.zeros(T), np.zeros(T), np.zeros((T, K, D1))])
-        per_shard[r.shard][0] = d + r.draws
-        per_shard[r.shard][1] = l + np.array(r.loss_sum)
-        per_shard[r.shard][2] = c + np.array(r.correct)
-        per_shard[r.shard][3] = g + np.array(r.grad).reshape(T, K, D1)
-    shards = [k for k in feed.sizes if feed.sizes[k] > 0]
-    for k in shards:
+    for shard, *sums in feed.blocks.context.runJob(feed.blocks, run, feed.holding(start, batch_size, epoch)):
+        per_shard[shard] = [a + b for a, b in zip(per_shard[shard], sums)] if shard in per_shard else sums
+    for k in feed.sizes:
         if k not in per_shard or per_shard[k][0] != batch_size:
             raise RuntimeError(f"shard {k} produced {per_shard.get(k, [0])[0]} draws for step {global_step}, expected {batch_size}")
-    grad = sum(per_shard[k][3] / batch_size for k in shards) / len(shards)
-    return grad, {k: tuple(per_shard[k][:3]) for k in shards}
+    grad = sum(per_shard[k][3] / batch_size for k in feed.sizes) / len(feed.sizes)
+    return grad, {k: tuple(per_shard[k][:3]) for k in feed.sizes}
 
 
-def exact_pass(rows: DataFrame, packed: np.ndarray) -> dict:
-    """``{shard: (n, loss_sum (T,), correct (T,))}`` over every row once."""
-    T, K, D1 = packed.shape
-    parts = rows.select("shard", "label_index", "features").mapInArrow(_partial_pass(packed, D1 - 1), PASS_SCHEMA).collect()
+def exact_pass(rows: RDD, packed: np.ndarray) -> dict:
+    """``{shard: (n, loss_sum (T,), correct (T,))}`` over every row of packed ``rows`` once."""
     out: dict = {}
-    for r in parts:
-        n, l, c = out.get(r.shard, (0, np.zeros(T), np.zeros(T)))
-        out[r.shard] = (n + r.n, l + np.array(r.loss_sum), c + np.array(r.correct))
+    for shard, *sums in rows.mapPartitions(_partial_pass(packed)).collect():
+        out[shard] = [a + b for a, b in zip(out[shard], sums)] if shard in out else sums
     return out
 
 
 @dataclass
 class TrainResult:
-    """Per-trial history rows ``(trial, epoch, split, loss, accuracy)`` and final heads."""
+    """Per-trial history rows ``(trial, epoch, split, loss, accuracy)`` of the epochs run, and final heads."""
 
     history: list
     heads: list
@@ -344,53 +293,68 @@ def train_heads(
     lrs: list[float] | None = None,
     init: list[Head] | None = None,
     steps_per_epoch: int | None = None,
+    states: str | None = None,
 ) -> TrainResult:
     """Train one head per learning rate in ``lrs`` side by side on the same feed.
 
     ``val_rows`` (with ``shard``, ``label_index``, ``features``) is scored once after every epoch.
     Raises when an epoch has no steps (``floor(N / (B * W)) = 0``) or a shard is empty.
+
+    ``states`` names a folder for the whole training state after every epoch. If it holds complete states
+    already, the run continues after the last one, and ends as a run without a stop would have.
     """
     lrs = list(lrs or [settings.lr])
     T, K, D1 = len(lrs), len(labels), dim + 1
     n_train = sum(train_feed.sizes.values())
     S = steps_per_epoch if steps_per_epoch is not None else n_train // (settings.batch_size * settings.shards)
     if S <= 0:
-        raise ValueError(f"{n_train} training rows give no full step of {settings.batch_size} x {settings.shards}")
+        raise TrainingError(f"{n_train} training rows give no full step of {settings.batch_size} x {settings.shards}")
     for k in range(settings.shards):
         if train_feed.sizes.get(k, 0) == 0:
-            raise ValueError(f"training shard {k} is empty")
-    packed = np.zeros((T, K, D1))
-    if init:
-        for t, h in enumerate(init):
-            packed[t] = h.packed()
-    velocity = np.zeros_like(packed)
-    history = []
-    with step_jobs(train_feed.df.sparkSession):
-        packed = _run_epochs(train_feed, val_rows, settings, lrs, S, packed, velocity, history)
-    heads = [Head.from_packed(packed[t], labels) for t in range(T)]
+            raise TrainingError(f"training shard {k} is empty")
+    spark = SparkSession.active()
+    state = TrainingState.last(spark, states) if states else None
+    if state is None:
+        packed = np.stack([h.packed() for h in init]) if init else np.zeros((T, K, D1))
+        state = TrainingState(-1, 0, packed, np.zeros_like(packed), list(labels))
+    state.check(labels, (T, K, D1), S)
+    val = val_rows.select("shard", "label_index", "features").mapInArrow(_packed, BLOCK_SCHEMA).rdd if val_rows is not None else None
+    if val is not None:
+        val.persist(StorageLevel.MEMORY_AND_DISK)
+    history: list = []
+    try:
+        for epoch in range(state.epoch + 1, settings.epochs):
+            state = _run_epoch(train_feed, val, settings, lrs, S, state, history)
+            if states:
+                state.save(spark, states)
+    finally:
+        if val is not None:
+            val.unpersist()
+    heads = [Head.from_packed(state.packed[t], labels) for t in range(T)]
     return TrainResult(history, heads, list(labels))
 
 
-def _run_epochs(train_feed, val_rows, settings, lrs, S, packed, velocity, history):
-    T = len(lrs)
-    for epoch in range(settings.epochs):
-        rates = np.array([settings.rate(lr, epoch) for lr in lrs])
-        tr_stats: dict = {}
-        for s in range(S):
-            grad, stats = step_gradient(train_feed, packed, epoch * S + s, settings.batch_size, epoch)
-            for k, (d, l, c) in stats.items():
-                d0, l0, c0 = tr_stats.get(k, (0, np.zeros(T), np.zeros(T)))
-                tr_stats[k] = (d0 + d, l0 + l, c0 + c)
-            velocity = settings.momentum * velocity + grad
-            packed = packed - rates[:, None, None] * velocity
-        tl, ta = _shard_means(tr_stats, T)
-        if val_rows is not None:
-            vl, va = _shard_means(exact_pass(val_rows, packed), T)
-        for t in range(T):
-            history.append((t, epoch, "train", float(tl[t]), float(ta[t])))
-            if val_rows is not None:
-                history.append((t, epoch, "val", float(vl[t]), float(va[t])))
-    return packed
+def _run_epoch(train_feed: StoredFeed, val: RDD | None, settings: SGDSettings, lrs: list, S: int, state: TrainingState, history: list) -> TrainingState:
+    """The state after one more epoch; adds the epoch's metrics to ``history``."""
+    T, epoch = len(lrs), state.epoch + 1
+    packed, velocity = state.packed, state.velocity
+    rates = np.array([settings.rate(lr, epoch) for lr in lrs])
+    tr_stats: dict = {}
+    for s in range(S):
+        grad, stats = step_gradient(train_feed, packed, epoch * S + s, settings.batch_size, epoch)
+        for k, (d, l, c) in stats.items():
+            d0, l0, c0 = tr_stats.get(k, (0, np.zeros(T), np.zeros(T)))
+            tr_stats[k] = (d0 + d, l0 + l, c0 + c)
+        velocity = settings.momentum * velocity + grad
+        packed = packed - rates[:, None, None] * velocity
+    tl, ta = _shard_means(tr_stats, T)
+    if val is not None:
+        vl, va = _shard_means(exact_pass(val, packed), T)
+    for t in range(T):
+        history.append((t, epoch, "train", float(tl[t]), float(ta[t])))
+        if val is not None:
+            history.append((t, epoch, "val", float(vl[t]), float(va[t])))
+    return TrainingState(epoch, (epoch + 1) * S, packed, velocity, state.labels)
 
 
 def sgd_steps(
@@ -405,12 +369,11 @@ def sgd_steps(
     packed = (init.packed() if init else np.zeros((len(labels), dim + 1)))[None].copy()
     velocity = np.zeros_like(packed)
     S = max(1, sum(train_feed.sizes.values()) // (settings.batch_size * settings.shards))
-    with step_jobs(train_feed.df.sparkSession):
-        for g in range(steps):
-            epoch = g // S
-            grad, _ = step_gradient(train_feed, packed, g, settings.batch_size, epoch)
-            velocity = settings.momentum * velocity + grad
-            packed = packed - settings.rate(settings.lr, epoch) * velocity
+    for g in range(steps):
+        epoch = g // S
+        grad, _ = step_gradient(train_feed, packed, g, settings.batch_size, epoch)
+        velocity = settings.momentum * velocity + grad
+        packed = packed - settings.rate(settings.lr, epoch) * velocity
     return Head.from_packed(packed[0], labels)
 
 

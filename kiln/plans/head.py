@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from kiln.functions.keys import keyed_uniform
 from kiln.functions.scoring import valid_vector
 from kiln.operators import feeds, labels, metrics, scoring, splits, training
 from kiln.operators.scoring import Head
+from kiln.operators.states import read_states
 from kiln.plans import table_path
 from kiln.session import fresh_dir
 from kiln.sources.cache import store_table
@@ -34,18 +36,21 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "photo_features")).select("photo_id", "label", "features")
 
 
-def valid_features(spark: SparkSession, tables_dir: str, quarantine: bool = False) -> DataFrame:
-    """Feature rows with 64 finite values; the others go to a quarantine table with the reason."""
-    df = _features(spark, tables_dir)
-    ok = valid_vector("features", DIM)
-    if quarantine:
-        reason = (
-            F.when(F.col("features").isNull(), F.lit("features is null"))
-            .when(F.size("features") != DIM, F.lit(f"features does not hold {DIM} values"))
-            .otherwise(F.lit("features holds a non-finite value"))
-        )
-        write_quarantine(df.where(~ok).select("photo_id", F.lit("features").alias("field"), reason.alias("reason")), "features")
-    return df.where(ok)
+def valid_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows with 64 finite values."""
+    return _features(spark, tables_dir).where(valid_vector("features", DIM))
+
+
+def checked_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Feature rows with 64 finite values, and the path of a table of the others with the reason."""
+    reason = (
+        F.when(F.col("features").isNull(), F.lit("features is null"))
+        .when(F.size("features") != DIM, F.lit(f"features does not hold {DIM} values"))
+        .otherwise(F.lit("features holds a non-finite value"))
+    )
+    refused = _features(spark, tables_dir).where(~valid_vector("features", DIM))
+    path = write_quarantine(refused.select("photo_id", F.lit("features").alias("field"), reason.alias("reason")), "features")
+    return valid_features(spark, tables_dir), path
 
 
 def _head(spark: SparkSession, tables_dir: str, checkpoint: int) -> Head:
@@ -60,7 +65,7 @@ def _with_checkpoint_labels(df: DataFrame, head: Head) -> DataFrame:
 def predict_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logits and first-maximum prediction of each valid row under checkpoint 9002."""
     head = _head(spark, tables_dir, TRAINED)
-    rows = valid_features(spark, tables_dir, quarantine=True)
+    rows, _ = checked_features(spark, tables_dir)
     return scoring.score_rows(rows, head, label_index_col=None, keep=("photo_id",), logits=True)
 
 
@@ -148,35 +153,53 @@ def sgd_two_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return head.to_long_frame(spark, "weight")
 
 
-def warm_start_step(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weights after one momentum SGD step resumed from checkpoint 9002."""
-    start = _head(spark, tables_dir, TRAINED)
+def continue_head(spark: SparkSession, tables_dir: str, checkpoint: int = TRAINED, steps: int = 1) -> tuple[Head, str]:
+    """The head after more momentum SGD steps from a saved checkpoint, and the path where it is saved under the same number."""
+    start = _head(spark, tables_dir, checkpoint)
     rows, labs = _train_rows(spark, tables_dir, start)
-    feed = training.first_draws(rows.where(F.col("split") == "train"), 1, BATCH_SIZE)
-    head = training.sgd_steps(feed, labs, DIM, 1, training.SGDSettings(shards=1), init=start)
+    feed = training.first_draws(rows.where(F.col("split") == "train"), 1, steps * BATCH_SIZE)
+    head = training.sgd_steps(feed, labs, DIM, steps, training.SGDSettings(shards=1), init=start)
     feed.release()
-    head.save(spark, TRAINED)
-    return head.to_long_frame(spark, "weight")
+    return head, head.save(spark, checkpoint)
+
 
+def warm_start_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights after one momentum SGD step resumed from checkpoint 9002."""
+    return continue_head(spark, tables_dir)[0].to_long_frame(spark, "weight")
 
-def _fit(spark: SparkSession, tables_dir: str, shards: int, lrs=None) -> training.TrainResult:
+
+def _fit(spark: SparkSession, tables_dir: str, shards: int, lrs=None, epochs: int = EPOCHS, states: str | None = None) -> training.TrainResult:
     rows, labs = _train_rows(spark, tables_dir, None)
-    rows = feeds.shard_rows(rows, shards)
-    feed = training.store_feed(rows.where(F.col("split") == "train").drop("shard"), shards)
-    val = rows.where(F.col("split") == "val").select("shard", "label_index", "features").cache()
+    feed = training.store_feed(rows.where(F.col("split") == "train"), shards)
+    val = feeds.shard_rows(rows.where(F.col("split") == "val"), shards)
     try:
-        return training.train_heads(feed, val, labs, DIM, training.SGDSettings(shards=shards), lrs=lrs)
+        return training.train_heads(feed, val, labs, DIM, training.SGDSettings(shards=shards, epochs=epochs), lrs=lrs, states=states)
     finally:
         feed.release()
-        val.unpersist()
 
 
-def fit_head(spark: SparkSession, tables_dir: str, shards: int = 1, lr: float | None = None) -> tuple[training.TrainResult, str]:
-    """Train a head on cached features at ``lr`` (0.001 by default); its history and the path of its checkpoint 0."""
-    result = _fit(spark, tables_dir, shards, lrs=None if lr is None else [lr])
+def fit_head(
+    spark: SparkSession, tables_dir: str, shards: int = 1, lr: float | None = None, epochs: int = EPOCHS, states: str | None = None
+) -> tuple[training.TrainResult, str]:
+    """Train a head on cached features at ``lr`` (0.001 by default); its history and the path of its checkpoint 0.
+
+    With a folder for ``states``, every epoch's whole state is saved there, and a run that finds some continues from the last.
+    """
+    result = _fit(spark, tables_dir, shards, None if lr is None else [lr], epochs, states)
     return result, result.store_weights(spark)
 
 
+def resume_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The states of a two-worker training that stops after two epochs and is finished by a second run.
+
+    The second run gets nothing but the features and the folder of saved states.
+    """
+    states = fresh_dir(spark, "training")
+    fit_head(spark, tables_dir, WORKERS, epochs=2, states=states)
+    fit_head(spark, tables_dir, WORKERS, states=states)
+    return read_states(spark, states).drop("trial")
+
+
 def train_linear_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History of the head trained on one worker: batch 32, 5 epochs, rate 0.001, momentum 0.9.
 
@@ -202,10 +225,13 @@ def trial_rates(spark: SparkSession, trials: int, low: float = -10.0, high: floa
 
 
 def run_trials(train: Callable[[], training.TrainResult]) -> training.TrainResult | None:
-    """What ``train`` returns, or None, with a warning that says why, if the run fails."""
+    """What ``train`` returns, or None, with a warning that says why, if the data can't train these trials.
+
+    Other errors are no result of a trial and are passed on.
+    """
     try:
         return train()
-    except Exception as error:
+    except training.TrainingError as error:
         warnings.warn(f"the trials failed: {error}", stacklevel=2)
         return None
 
@@ -229,30 +255,52 @@ def store_best_rate(trials: DataFrame) -> str:
     return store_table(trials.where(F.col("best")).select("trial_id", "lr"), "best-rate")
 
 
+def search_rate(spark: SparkSession, tables_dir: str, trials: int = TRIALS) -> tuple[DataFrame, str]:
+    """Learning-rate trials trained side by side on one shared feed, and the path of the best one's rate."""
+    rates = [(r.trial_id, r.lr) for r in trial_rates(spark, trials).orderBy("trial_id").collect()]
+    found = tune_result(spark, rates, run_trials(lambda: _fit(spark, tables_dir, 1, lrs=[lr for _, lr in rates])))
+    return found, store_best_rate(found)
+
+
 def tune_learning_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two learning-rate trials trained side by side on one shared feed; the best has the lowest val loss."""
-    rates = [(r.trial_id, r.lr) for r in trial_rates(spark, TRIALS).orderBy("trial_id").collect()]
-    trials = tune_result(spark, rates, run_trials(lambda: _fit(spark, tables_dir, 1, lrs=[lr for _, lr in rates])))
-    store_best_rate(trials)
-    return trials
+    """Two learning-rate trials; the best has the lowest validation loss."""
+    return search_rate(spark, tables_dir)[0]
+
+
+def best_rate(spark: SparkSession, path: str) -> float:
+    """The rate that a search has stored at ``path``. Fails if none of its trials succeeded."""
+    best = spark.read.parquet(path).first()
+    if best is None:
+        raise training.TrainingError("no learning-rate trial succeeded")
+    return best.lr
+
+
+def fit_at_best_rate(spark: SparkSession, tables_dir: str, shards: int = WORKERS) -> tuple[training.TrainResult, str, float]:
+    """Search the learning rate, then train a head at the best one: the result, the path of its checkpoint 0, and the rate."""
+    lr = best_rate(spark, search_rate(spark, tables_dir)[1])
+    return *fit_head(spark, tables_dir, shards, lr), lr
 
 
 def train_at_best_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The head trained on two workers at the rate that the learning-rate search picks, and that rate.
+    """The head trained on two workers at the rate that the learning-rate search picks, and that rate."""
+    result, _, lr = fit_at_best_rate(spark, tables_dir)
+    return result.weights_frame(spark).withColumn("lr", F.lit(lr))
 
-    The head is saved as a checkpoint, as ``fit_head`` does. Fails if no trial succeeds.
-    """
-    best = tune_learning_rate(spark, tables_dir).where("best").first()
-    if best is None:
-        raise ValueError("no learning-rate trial succeeded")
-    result, _ = fit_head(spark, tables_dir, WORKERS, best.lr)
-    return result.weights_frame(spark).withColumn("lr", F.lit(best.lr))
 
+@dataclass
+class WorkerBatches:
+    """Collated mini-batches, the folder that holds them by split and shard, and where refused rows are listed."""
 
-def worker_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collated mini-batches of both splits for two workers, stored so that each reads only its own folder."""
-    rows = labels.encode_labels(valid_features(spark, tables_dir, quarantine=True), labels.label_vocabulary(_features(spark, tables_dir)))
-    placed = feeds.batch_rows(feeds.shard_rows(splits.random_split(rows, "photo_id"), WORKERS), BATCH_SIZE)
+    batches: DataFrame
+    path: str
+    quarantine: str
+
+
+def collate_batches(spark: SparkSession, tables_dir: str, shards: int = WORKERS, batch_size: int = BATCH_SIZE) -> WorkerBatches:
+    """Store the mini-batches of both splits so that each worker reads only its own folder."""
+    valid, quarantine = checked_features(spark, tables_dir)
+    rows = labels.encode_labels(valid, labels.label_vocabulary(_features(spark, tables_dir)))
+    placed = feeds.batch_rows(feeds.shard_rows(splits.random_split(rows, "photo_id"), shards), batch_size)
     packed = feeds.pack_batches(placed, ["photo_id", "label_index", "features"])
     packed = packed.select(
         "split", "shard", "step", F.size("batch").alias("n"), F.col("batch.photo_id").alias("photo_ids"),
@@ -260,4 +308,9 @@ def worker_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = fresh_dir(spark, "worker-batches")
     feeds.write_shards(packed, path)
-    return spark.read.schema(packed.schema).parquet(path).select(*packed.columns)
+    return WorkerBatches(spark.read.schema(packed.schema).parquet(path).select(*packed.columns), path, quarantine)
+
+
+def worker_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collated mini-batches of both splits for two workers."""
+    return collate_batches(spark, tables_dir).batches

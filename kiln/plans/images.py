@@ -86,36 +86,22 @@ def center_crop(spark: SparkSession, tables_dir: str, decoder: Decoder | None =
     return im.transform_images(decoded_photos(spark, tables_dir, decoder), [("center_crop", CROP_SIZE)])
 
 
-def _boxes(df: DataFrame) -> DataFrame:
-    box = im.crop_box("photo_id", "epoch")
-    return df.withColumn("_box", box).select(
-        "*",
-        F.col("_box.top").alias("crop_top"),
-        F.col("_box.left").alias("crop_left"),
-        F.col("_box.height").alias("crop_height"),
-        F.col("_box.width").alias("crop_width"),
-    ).drop("_box")
-
-
 def random_crop_boxes(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """The keyed crop box of every training photo for each of five epochs (reads only sizes)."""
-    train = im.with_epochs(decoded_photos(spark, tables_dir, decoder, "train").select("photo_id", "height", "width"), EPOCHS)
-    return _boxes(train).select("photo_id", F.col("epoch").cast("int"), "crop_top", "crop_left", "crop_height", "crop_width")
+    train = decoded_photos(spark, tables_dir, decoder, "train").select("photo_id", "height", "width")
+    train = train.select("photo_id", F.explode(im.augmentation_draws(EPOCHS)).alias("draw"))
+    return train.select("photo_id", "draw.*").drop("flipped")
 
 
 def random_resized_crop(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """Each training photo's keyed box for each epoch, resized to 224 x 224 (bilinear)."""
-    train = _boxes(im.with_epochs(decoded_photos(spark, tables_dir, decoder, "train"), EPOCHS))
-    steps = [("crop", "crop_top", "crop_left", "crop_height", "crop_width"), ("resize", SIZE, SIZE, "bilinear")]
-    out = im.transform_images(train.withColumn("epoch", F.col("epoch").cast("int")), steps, keep=("photo_id", "epoch"))
-    return out
+    return im.transform_images(augmented_photos(spark, tables_dir, EPOCHS, decoder), TRAIN_CHW_STEPS[:2], keep=("photo_id", "epoch"), each="draws")
 
 
 def random_horizontal_flip(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """Training photos mirrored left to right where ``u('flip', id, epoch) < 0.5``, five epochs."""
-    train = im.with_epochs(decoded_photos(spark, tables_dir, decoder, "train"), EPOCHS).withColumn("epoch", F.col("epoch").cast("int"))
-    train = train.withColumn("flipped", im.flip_flag("photo_id", "epoch"))
-    return im.transform_images(train, [("flip", "flipped")], keep=("photo_id", "epoch", "flipped"))
+    train = augmented_photos(spark, tables_dir, EPOCHS, decoder)
+    return im.transform_images(train, TRAIN_CHW_STEPS[2:], keep=("photo_id", "epoch", "flipped"), each="draws")
 
 
 def to_chw_tensor(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None) -> DataFrame:
@@ -152,16 +138,15 @@ VAL_CHW_STEPS = [("short_side", SHORT_SIDE, "bilinear"), ("center_crop", SIZE)]
 HWC_STEPS = [("resize", SIZE, SIZE, "bicubic")]
 
 
-def augmented_rows(df: DataFrame) -> DataFrame:
-    """Rows with ``epoch`` get their keyed crop box and flip flag."""
-    return _boxes(df).withColumn("flipped", im.flip_flag("photo_id", "epoch"))
+def augmented_photos(spark: SparkSession, tables_dir: str, epochs: int, decoder: Decoder | None = None) -> DataFrame:
+    """Training photos, each once, with the crop box and flip of every epoch in ``draws``."""
+    return decoded_photos(spark, tables_dir, decoder, "train").withColumn("draws", im.augmentation_draws(epochs))
 
 
 def preprocess_chw_train(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None) -> DataFrame:
     """Augmented, normalized channel-first 224 x 224 tensors of the training photos, epoch 0."""
-    train = _with_label_index(spark, tables_dir, decoded_photos(spark, tables_dir, decoder, "train"))
-    train = augmented_rows(train.withColumn("epoch", F.lit(0)))
-    out = im.transform_images(train, TRAIN_CHW_STEPS, ("chw", im.CHW_MEAN, im.CHW_STD), keep=("photo_id", "epoch", "label_index"))
+    train = _with_label_index(spark, tables_dir, augmented_photos(spark, tables_dir, 1, decoder))
+    out = im.transform_images(train, TRAIN_CHW_STEPS, ("chw", im.CHW_MEAN, im.CHW_STD), ("photo_id", "epoch", "label_index"), "draws")
     return attach(out.select("photo_id", "epoch", "features", "label_index"), CHW_FIELD)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kiln.operators import features as fx
 from kiln.operators import images as im
@@ -13,14 +12,11 @@ from kiln.operators import labels, tensors
 from kiln.operators.tensors import TensorField
 from kiln.plans import images as photo_jobs
 from kiln.plans import table_path
-from kiln.sources.cache import store_table
 from kiln.sources.images import Decoder
 from kiln.sources.quarantine import write_quarantine
 
 FEATURES = TensorField("features", "float32", (64,), False)
 LABEL_INDEX = TensorField("label_index", "int32", (), False)
-# Rows per Arrow batch when full-size image tensors go to a Python model.
-TENSOR_BATCH_ROWS = 64
 
 
 def _encoded_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,20 +59,11 @@ def transform_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
-def extract_features(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, make_model=fx.channel_mean_model) -> DataFrame:
-    """A frozen model (channel means unless the caller brings one) over normalized 224 x 224 channel-first tensors.
+def extract_features(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel = fx.QUADRANT_MEANS) -> DataFrame:
+    """A frozen model's output for each photo: quadrant means of normalized tensors, unless the caller brings another.
 
-    Tensors are built by resizing the short side to 256 and center-cropping 224, as for validation.
+    Photos are resized to 256 on the short side and center-cropped to 224, as for validation. The model runs where they
+    are, so no tensor leaves its task.
     """
     decoded = photo_jobs.decoded_photos(spark, tables_dir, decoder)
-    tensors_df = im.transform_images(decoded, photo_jobs.VAL_CHW_STEPS, ("chw", im.CHW_MEAN, im.CHW_STD), keep=("photo_id",))
-    out = fx.extract_features(tensors_df, make_model, "features", (3, 224, 224), "embedding")
-    # The small outputs are stored, so that the session's batch size is lowered for this job only.
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(TENSOR_BATCH_ROWS))
-    try:
-        path = store_table(out.select("photo_id", F.col("embedding").alias("features")), "extracted-features")
-    finally:
-        spark.conf.set(setting, before)
-    return spark.read.parquet(path)
+    return im.transform_images(decoded, photo_jobs.VAL_CHW_STEPS, ("model", model), keep=("photo_id",))

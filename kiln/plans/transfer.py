@@ -10,12 +10,15 @@ the cache instead of decoding again.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import feeds, images as im, labels, splits, training
 from kiln.plans import images as photo_jobs
-from kiln.plans.head import run_trials, store_best_rate, tune_result, trial_rates
+from kiln.operators.features import QUADRANT_MEANS
+from kiln.plans.head import best_rate, run_trials, store_best_rate, trial_rates, tune_result
 from kiln.sources import cache
 from kiln.sources.images import Decoder
 
@@ -27,7 +30,8 @@ DIM = 3
 
 
 def _vocabulary(photos: DataFrame) -> tuple[DataFrame, list]:
-    vocab = labels.label_vocabulary(photos).cache()
+    vocab = labels.label_vocabulary(photos)
+    vocab = photos.sparkSession.read.schema(vocab.schema).parquet(cache.store_table(vocab, "vocabulary"))
     labs = [r.label for r in vocab.orderBy("label_index").collect()]
     return vocab, labs
 
@@ -73,10 +77,10 @@ def cache_pooled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cache.open_splits(spark, handles).select("photo_id", "split", "label_index", "features")
 
 
-def train_on_cache(spark, handles, labs, shards: int, lrs=None, train_rows: DataFrame | None = None, dim: int = DIM) -> training.TrainResult:
+def train_on_cache(spark, handles, labs, shards: int, lrs=None, dim: int = DIM) -> training.TrainResult:
     settings = training.SGDSettings(shards=shards)
-    train = train_rows if train_rows is not None else handles["train"].open(spark)
-    feed = training.store_feed(train, shards, epoch_col="epoch" if "epoch" in train.columns else None)
+    train = handles["train"].open(spark)
+    feed = training.store_feed(train, shards)
     val = handles["val"].open(spark) if "val" in handles else train.limit(0)
     val = feeds.shard_rows(val, shards).select("shard", "label_index", "features")
     try:
@@ -118,35 +122,105 @@ def keras_transfer_learning(
     return fit_on_photos(spark, tables_dir, 1, photo_jobs.HWC_STEPS, decoder, model, lr)[0].history_frame(spark)
 
 
-def augmented_transfer_learning(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None) -> DataFrame:
-    """Training photos cropped and flipped afresh each epoch, validation photos center-cropped.
+@dataclass
+class AugmentedFeatures:
+    """Stored features: of training photos for every epoch, and of validation photos; and where refused files are listed."""
+
+    train: DataFrame
+    val: DataFrame
+    labels: list
+    dim: int
+    quarantine: str
+
+
+def augmented_features(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None, epochs: int = EPOCHS
+) -> AugmentedFeatures:
+    """Features of photos cropped and flipped afresh each epoch for training, and center-cropped for validation.
 
-    Both branches are normalized channel-first tensors pooled per channel. The training feed
-    holds one row per photo and epoch, so draws of epoch ``e`` see that epoch's augmentation.
+    Both are 224 x 224. A training photo's pixels cross to Python once for all epochs. Without a model, the features are the
+    channel means of normalized tensors.
     """
-    vocab, labs = _vocabulary(photo_jobs.photos(spark, tables_dir))
-    decoded = splits.random_split(photo_jobs.decoded_photos(spark, tables_dir, decoder), "photo_id")
-    pool = ("pool", im.CHW_POOL)
-    train = photo_jobs.augmented_rows(im.with_epochs(decoded.where(F.col("split") == "train"), EPOCHS))
-    train_feats = im.transform_images(train, photo_jobs.TRAIN_CHW_STEPS, pool, keep=("photo_id", "label", "epoch"))
-    val_feats = im.transform_images(decoded.where(F.col("split") == "val"), photo_jobs.VAL_CHW_STEPS, pool, keep=("photo_id", "label"))
-    train_rows = labels.encode_labels(train_feats, vocab).select("photo_id", "epoch", "label_index", "features")
-    train_rows = spark.read.parquet(cache.store_table(train_rows, "augmented-features"))
-    val_rows = _finish(val_feats, vocab)
-    handles = cached_features(val_rows)
-    result = train_on_cache(spark, handles, labs, 1, train_rows=train_rows)
-    result.store_weights(spark)
-    return result.history_frame(spark)
+    photos = photo_jobs.photos(spark, tables_dir)
+    vocab, labs = _vocabulary(photos)
+    decoded = photo_jobs.decode_rows(photos, decoder=decoder)
+    rows = splits.random_split(decoded.raw, "photo_id")
+    output = ("model", model) if model else ("pool", im.CHW_POOL)
+    train = rows.where(F.col("split") == "train").withColumn("draws", im.augmentation_draws(epochs))
+    train = im.transform_images(train, photo_jobs.TRAIN_CHW_STEPS, output, ("photo_id", "label", "epoch"), "draws")
+    val = im.transform_images(rows.where(F.col("split") == "val"), photo_jobs.VAL_CHW_STEPS, output, ("photo_id", "label"))
+    stored = [spark.read.parquet(cache.store_table(labels.encode_labels(x, vocab).drop("label"), "augmented-features")) for x in (train, val)]
+    return AugmentedFeatures(*stored, labs, model.size if model else DIM, decoded.quarantine)
+
+
+def train_on_augmented(found: AugmentedFeatures, shards: int = 1, lrs: list[float] | None = None) -> training.TrainResult:
+    """Heads trained so that the draws of an epoch see that epoch's crops and flips; one for each rate."""
+    feed = training.store_feed(found.train, shards, epoch_col="epoch")
+    try:
+        return training.train_heads(feed, feeds.shard_rows(found.val, shards), found.labels, found.dim, training.SGDSettings(shards=shards), lrs)
+    finally:
+        feed.release()
 
 
-def tune_transfer_learning(
-    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None
+def augmented_transfer_learning(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None, lr: float | None = None
 ) -> DataFrame:
-    """Two learning-rate trials of the end-to-end job, side by side on one shared cache."""
+    """History of a head trained on augmented photos; ``fit_on_augmented`` also says where the head is."""
+    return fit_on_augmented(spark, tables_dir, decoder=decoder, model=model, lr=lr)[0].history_frame(spark)
+
+
+def fit_on_augmented(
+    spark: SparkSession, tables_dir: str, shards: int = 1,
+    decoder: Decoder | None = None, model: im.FrozenModel | None = None, lr: float | None = None,
+) -> tuple[training.TrainResult, str]:
+    """Train a head on augmented photos; its history and the path of its checkpoint 0."""
+    result = train_on_augmented(augmented_features(spark, tables_dir, decoder, model), shards, None if lr is None else [lr])
+    return result, result.store_weights(spark)
+
+
+@dataclass
+class PhotoModel:
+    """A head fitted on a frozen model: its checkpoint 0, the trials and rate behind it, and where refused files are listed."""
+
+    result: training.TrainResult
+    head: str
+    trials: DataFrame
+    lr: float
+    quarantine: str
+
+
+def fit_best_on_augmented(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None, shards: int = WORKERS, trials: int = TRIALS
+) -> PhotoModel:
+    """Search the learning rate on augmented photos, then train at the best one; all runs share one set of features."""
+    rates = [(r.trial_id, r.lr) for r in trial_rates(spark, trials).orderBy("trial_id").collect()]
+    found = augmented_features(spark, tables_dir, decoder, model)
+    tried = tune_result(spark, rates, run_trials(lambda: train_on_augmented(found, 1, [lr for _, lr in rates])))
+    lr = best_rate(spark, store_best_rate(tried))
+    result = train_on_augmented(found, shards, [lr])
+    return PhotoModel(result, result.store_weights(spark), tried, lr, found.quarantine)
+
+
+def fit_photo_model(spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel = QUADRANT_MEANS) -> DataFrame:
+    """The head that two workers train on augmented photos at the best rate found, and that rate."""
+    fitted = fit_best_on_augmented(spark, tables_dir, decoder, model)
+    return fitted.result.weights_frame(spark).withColumn("lr", F.lit(fitted.lr))
+
+
+def search_rate(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None
+) -> tuple[DataFrame, str]:
+    """Learning-rate trials of the end-to-end job, side by side on one shared cache, and the path of the best one's rate."""
     rates = [(r.trial_id, r.lr) for r in trial_rates(spark, TRIALS).orderBy("trial_id").collect()]
     rows, labs = pooled_feature_rows(spark, tables_dir, decoder=decoder, model=model)
     handles = cached_features(rows)
     result = run_trials(lambda: train_on_cache(spark, handles, labs, 1, lrs=[lr for _, lr in rates], dim=model.size if model else DIM))
     trials = tune_result(spark, rates, result, EPOCHS)
-    store_best_rate(trials)
-    return trials
+    return trials, store_best_rate(trials)
+
+
+def tune_transfer_learning(
+    spark: SparkSession, tables_dir: str, decoder: Decoder | None = None, model: im.FrozenModel | None = None
+) -> DataFrame:
+    """Two learning-rate trials of the end-to-end job; the best has the lowest validation loss."""
+    return search_rate(spark, tables_dir, decoder, model)[0]

@@ -12,6 +12,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.session import fresh_dir
@@ -26,14 +27,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file where Spark writes its tables."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     jvm = spark.sparkContext._jvm
@@ -44,31 +46,39 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 @dataclass
 class DatasetHandle:
-    """A stored dataset: where it lives, its schema and its row count."""
+    """A stored dataset: where it lives, its schema and its row count.
+
+    ``added`` names a table of rows that joined the dataset later, under the split they belong to.
+    """
 
     name: str
     path: str
     schema: T.StructType
     n_rows: int
+    added: str | None = None
 
     def open(self, spark: SparkSession) -> DataFrame:
         """Read the stored rows back with the recorded schema; nothing upstream is recomputed."""
-        return spark.read.schema(self.schema).parquet(self.path)
+        rows = spark.read.schema(self.schema).parquet(self.path)
+        if self.added is None:
+            return rows
+        more = spark.read.parquet(self.added).where(F.col("split") == self.name.rpartition(":")[2])
+        return rows.unionByName(more.select(*self.schema.names))
 
     def to_json(self) -> str:
-        return json.dumps({"name": self.name, "path": self.path, "schema": self.schema.jsonValue(), "n_rows": self.n_rows})
+        return json.dumps({"name": self.name, "path": self.path, "schema": self.schema.jsonValue(), "n_rows": self.n_rows, "added": self.added})
 
     @classmethod
     def from_json(cls, text: str) -> "DatasetHandle":
         d = json.loads(text)
-        return cls(d["name"], d["path"], T.StructType.fromJson(d["schema"]), int(d["n_rows"]))
+        return cls(d["name"], d["path"], T.StructType.fromJson(d["schema"]), int(d["n_rows"]), d.get("added"))
 
     def save(self, spark: SparkSession, handle_path: str) -> None:
-        _write_text(spark, handle_path, self.to_json())
+        write_text(spark, handle_path, self.to_json())
 
     @classmethod
     def load(cls, spark: SparkSession, handle_path: str) -> "DatasetHandle":
-        return cls.from_json(_read_text(spark, handle_path))
+        return cls.from_json(read_text(spark, handle_path))
 
     def delete(self, spark: SparkSession) -> None:
         """Remove the stored rows (this handle's own directory), if this process wrote them.
@@ -116,8 +126,6 @@ def handles_frame(spark: SparkSession, handles: dict[str, DatasetHandle]) -> Dat
 
 def open_splits(spark: SparkSession, handles: dict[str, DatasetHandle], split_col: str = "split") -> DataFrame:
     """All splits read back through their handles, with the split column restored."""
-    from pyspark.sql import functions as F
-
     frames = [h.open(spark).withColumn(split_col, F.lit(k)) for k, h in sorted(handles.items())]
     out = frames[0]
     for f in frames[1:]:

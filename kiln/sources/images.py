@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.session import fresh_dir
+from kiln.sources.quarantine import write_apart
 
 #: What a caller's own decoder does: encoded bytes to pixels, or None if they are no image.
 Decoder = Callable[[bytes], "np.ndarray | None"]
@@ -323,14 +324,16 @@ def decode_images(
     ``failed`` holds the ``keep`` columns of every row that does not decode. Two jobs run now: one
     stages the contents, one decodes each staged file once into a pixel table (JVM only); the
     returned frames join those tables lazily. The staged files are deleted once their pixels are stored. With a
-    ``decoder`` nothing is staged and no job runs; each use of the returned frames decodes the rows.
+    ``decoder`` one job decodes every row once, and writes pixels and failed rows to folders of their own.
     """
     keep = list(keep)
+    columns = dict.fromkeys([*keep, content_col])
     spark = df.sparkSession
     if decoder is not None:
         fields = [df.schema[c] for c in keep] + RAW_FIELDS + [T.StructField("_ok", T.BooleanType())]
-        out = df.select(*keep, content_col).mapInArrow(_user_decoded(decoder, content_col, keep, T.StructType(fields)), T.StructType(fields))
-        return DecodedImages(out.where("_ok").drop("_ok"), out.where(~F.col("_ok")).select(*keep), None, keep)
+        out = df.select(*columns).mapInArrow(_user_decoded(decoder, content_col, keep, T.StructType(fields)), T.StructType(fields))
+        good, failed = write_apart(out, "_ok", "decoded", root)
+        return DecodedImages(good, failed.select(*keep), None, keep)
 
     from kiln.operators.scoring import _arrow_type
 
@@ -338,7 +341,7 @@ def decode_images(
     manifest_schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("key", T.StringType())])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in manifest_schema.fields])
     digits = fan_out_digits(df.count())
-    staged = df.select(*keep, content_col).mapInArrow(_stager(worker_uri(spark, stage), content_col, keep, arrow_schema, digits), manifest_schema)
+    staged = df.select(*columns).mapInArrow(_stager(worker_uri(spark, stage), content_col, keep, arrow_schema, digits), manifest_schema)
     staged.write.parquet(f"{stage}/manifest")
     rows = spark.read.parquet(f"{stage}/manifest")
     pixel_schema = T.StructType([T.StructField("key", T.StringType())] + RAW_FIELDS)

@@ -12,3 +12,14 @@ def write_quarantine(rows: DataFrame, kind: str, root: str | None = None) -> str
     path = fresh_dir(rows.sparkSession, f"quarantine-{kind}", root)
     rows.write.parquet(path)
     return path
+
+
+def write_apart(rows: DataFrame, good_col: str, kind: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Good and refused rows, told apart by the boolean ``good_col``, which is dropped.
+
+    One write computes every row once and sends the two kinds to folders of their own, where both are read back.
+    """
+    path = fresh_dir(rows.sparkSession, kind, root)
+    rows.write.partitionBy(good_col).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.where(good_col).drop(good_col), stored.where(f"not {good_col}").drop(good_col)

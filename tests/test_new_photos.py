@@ -70,7 +70,7 @@ def test_first_draws_are_those_of_the_whole_feed(spark, scratch):
     rows = spark.range(500).selectExpr("id as photo_id", "cast(id % 3 as int) as label_index", "array(id / 500, id % 7) as features")
     weights = np.random.default_rng(1).normal(size=(1, 3, 3))
     few, all_rows = training.first_draws(rows, 2, 64), training.store_feed(rows, 2)
-    assert few.df.count() == 128 and few.sizes == all_rows.sizes
+    assert few.blocks.map(lambda block: len(block.labels) // 8).sum() == 128 and few.sizes == all_rows.sizes
     for step in (0, 1):
         a, b = (training.step_gradient(feed, weights, step, 32)[0] for feed in (few, all_rows))
         assert np.allclose(a, b)

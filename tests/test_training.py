@@ -1,12 +1,15 @@
 """The Spark trainer against a plain NumPy loop, plus learning and error cases."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from kiln.operators import states, training
 from kiln.plans import head
+from kiln.session import fresh_dir
 from tests.reference_loop import train, u
 
 
@@ -47,21 +50,47 @@ def test_head_learns_at_scale(spark, data_root):
     assert hist[(4, "val")].loss < math.log(k)
 
 
-def test_uncached_block_feed_prunes_and_matches(spark, data_root, monkeypatch):
-    from kiln.operators import training
-
-    monkeypatch.setattr(training, "FEED_CACHE_ROWS", 0)
-    monkeypatch.setattr(training, "FEED_BLOCK_ROWS", 16)
-    tables = data_root / "sf0.01"
-    rows, labs = head._train_rows(spark, str(tables), None)
+def test_a_step_runs_only_the_blocks_it_needs(spark, data_root, monkeypatch):
     from pyspark.sql import functions as F
 
+    monkeypatch.setattr(training, "BLOCK_BYTES", 1)  # blocks of 32 rows
+    tables = data_root / "sf0.01"
+    rows, _ = head._train_rows(spark, str(tables), None)
     feed = training.store_feed(rows.where(F.col("split") == "train"), 2)
-    cond = training._step_filter(feed.sizes, 40, 32, None)
-    plan = feed.df.where(cond)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "block" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert feed.blocks.getNumPartitions() == sum(-(-n // 32) for n in feed.sizes.values())
+    assert feed.holding(0, 32, None) == [0, feed.first_block[(1,)]]
+    held = feed.blocks.context.runJob(feed.blocks, lambda blocks: [(b.shard, b.first, len(b.labels) // 8) for b in blocks], feed.holding(40, 32, None))
+    wrapped = {k: {(40 + i) % n // 32 * 32 for i in range(32)} for k, n in feed.sizes.items()}
+    assert {(k, first) for k, first, _ in held} == {(k, first) for k, firsts in wrapped.items() for first in firsts}
+    feed.release()
     (ids, x, y), (vids, vx, vy), k = _features(tables / "photo_features.parquet")
     want, _ = train(ids, x, y, vids, vx, vy, k, shards=2)
     got = sorted(tuple(r) for r in head.train_linear_head_distributed(spark, str(tables)).collect())
     for g, w in zip(got, sorted(want)):
         assert g[:2] == w[:2] and g[2] == pytest.approx(w[2], rel=1e-9) and g[3] == pytest.approx(w[3], rel=1e-9)
+
+
+def test_a_stopped_run_ends_like_one_without_a_stop(spark, scratch, data_root):
+    tables = str(data_root / "sf0.01")
+    resumed = head.resume_training(spark, tables).orderBy("epoch", "class_index").collect()
+    whole_folder = fresh_dir(spark, "whole")
+    result, _ = head.fit_head(spark, tables, 2, states=whole_folder)
+    whole = states.read_states(spark, whole_folder).drop("trial").orderBy("epoch", "class_index").collect()
+    assert resumed == whole and sorted({(r.epoch, r.steps_done) for r in whole}) == [(e, (e + 1) * whole[0].steps_done) for e in range(5)]
+    last = [r for r in whole if r.epoch == 4]
+    assert (np.array([[*r.weights, r.bias] for r in last]) == result.heads[0].packed()).all()
+
+
+def test_a_state_cut_short_is_passed_over(spark, scratch):
+    folder = fresh_dir(spark, "states")
+    assert states.TrainingState.last(spark, folder) is None
+    rng = np.random.default_rng(0)
+    saved = [states.TrainingState(e, 7 * (e + 1), rng.normal(size=(2, 3, 5)), rng.normal(size=(2, 3, 5)), ["a", "b", "c"]) for e in (0, 1)]
+    first, second = (Path(x.save(spark, folder)) for x in saved)
+    back = states.TrainingState.last(spark, folder)
+    assert (back.epoch, back.steps_done, back.labels) == (1, 14, ["a", "b", "c"])
+    assert (back.packed == saved[1].packed).all() and (back.velocity == saved[1].velocity).all()
+    (second / "_SUCCESS").unlink()
+    assert states.TrainingState.last(spark, folder).epoch == 0 and first.name in states.saved_states(spark, folder)[0]
+    with pytest.raises(ValueError, match="steps"):
+        back.check(["a", "b", "c"], (2, 3, 5), 8)
