@@ -67,6 +67,12 @@ class Words:
         place[list(LEVELS)] = np.arange(16)
         row = np.repeat(np.arange(len(words)), self.lengths)
         self.counts = np.bincount(row * 16 + place[self.letters & 15], minlength=16 * len(words)).reshape(-1, 16)
+        self.shortest = int(self.lengths.min()) if len(words) else 0
+
+    def ends(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first ``n`` letters of each word as one number, and the last ``n``."""
+        everyone, digits = np.arange(len(self.lengths)), 256 ** np.arange(n)
+        return self.padded(everyone, n) @ digits, self.padded(everyone, n, True) @ digits
 
     def padded(self, rows: np.ndarray, width: int, from_end: bool = False) -> np.ndarray:
         """The letters of some words from left to right, or from the end; zeros follow."""
@@ -100,8 +106,13 @@ def search_trie(index: Words, queries: Words) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``queries`` and of ``index`` that are one edit apart."""
     order = np.lexsort(index.counts.T[::-1])
     rows, wanted, found = index.counts[order], queries.counts, []
+    # One edit leaves half of the shorter word as it was, before or after it. This tells most anagrams apart at once.
+    half = min(6, min(index.shortest, queries.shortest) // 2)
+    (head, tail), (query_head, query_tail) = index.ends(half), queries.ends(half)
 
     def leaf(q: np.ndarray, words: np.ndarray) -> None:
+        possible = (query_head[q] == head[words]) | (query_tail[q] == tail[words])
+        q, words = q[possible], words[possible]
         near = one_edit_apart(queries, q, index, words)
         found.append((q[near], words[near]))
 
