@@ -94,10 +94,10 @@ def one_edit_apart(a: Words, rows_a: np.ndarray, b: Words, rows_b: np.ndarray) -
         some = order[at : min(end, at + PAIRS)]
         at += len(some)
         x, y, width = rows_a[some], rows_b[some], int(shorter[some].max()) + 1
-        ahead = (a.padded(x, width) != b.padded(y, width)).argmax(1)
-        behind = (a.padded(x, width, True) != b.padded(y, width, True)).argmax(1)
+        unlike = a.padded(x, width) != b.padded(y, width)
+        ahead, behind = unlike.argmax(1), (a.padded(x, width, True) != b.padded(y, width, True)).argmax(1)
         # Equal beginnings and ends must cover the shorter word, but for a replaced letter.
-        replaced = (differ[some] == 0) & (ahead + behind + 1 == shorter[some])
+        replaced = (differ[some] == 0) & (ahead + behind + 1 == shorter[some]) & unlike.any(1)
         out[some] = replaced | ((differ[some] == 1) & (ahead + behind >= shorter[some]))
     return out
 
