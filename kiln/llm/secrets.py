@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from kiln.sources.cache import store_table
+from kiln.session import fresh_dir
+from kiln.sources.cache import path_exists
 
 
 class Rule(NamedTuple):
@@ -53,6 +54,8 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 MASK = "[secret]"
+#: Session setting with the folder of a ledger that runs share.
+LEDGER_CONF = "kiln.secrets.ledger"
 
 
 def rules_version(rules: tuple[Rule, ...] = RULES) -> Column:
@@ -115,6 +118,19 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, text_col:
     return blobs.select("blob").join(found, "blob", "left").select(rules_version(rules).alias("rules"), "blob", "spans")
 
 
+def update_ledger(versions: DataFrame, folder: str | None = None, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The ledger in ``folder`` after every text of ``versions`` that it lacked was scanned and added.
+
+    The folder may be new. Without one, the session's ``kiln.secrets.ledger`` names it; if that isn't set either, the ledger
+    starts afresh, and serves this run alone.
+    """
+    spark = versions.sparkSession
+    folder = folder or spark.conf.get(LEDGER_CONF, None) or fresh_dir(spark, "secret-ledger")
+    new = scan_unseen(versions, spark.read.parquet(folder) if path_exists(spark, folder) else None, text_col, rules)
+    new.write.mode("append").parquet(folder)
+    return spark.read.schema(new.schema).parquet(folder)
+
+
 def findings(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``blob`` and ``spans`` of the texts in which these rules found something."""
     return ledger.where((F.col("rules") == rules_version(rules)) & F.col("spans").isNotNull()).select("blob", "spans")
@@ -141,7 +157,7 @@ def mask_secrets(docs: DataFrame, ledger: DataFrame, text_col: str = "text") ->
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets in every document: counts of the base kinds, a digest of their spans, and all spans."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    ledger = spark.read.parquet(store_table(scan_unseen(docs), "secret-ledger"))
+    ledger = update_ledger(docs)
     spans = F.coalesce("spans", F.array())
     base = F.filter(spans, lambda x: x["kind_no"] < len(BASE_RULES))
 

@@ -189,7 +189,7 @@ def test_longest_rule_judges_a_url(spark):
         fits = [(len(h + p), h + p, v) for h, p, v in url_rules.PAGE_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
         return host, path, *(max(fits)[1:] if fits else (None, "allow"))
 
-    assert Counter(map(tuple, url_rules.judge_urls(pages, rules).collect())) == Counter((r.page_id, *plain(r.url)) for r in pages.collect())
+    assert Counter(map(tuple, url_rules.judge_urls(pages, rules).drop("address_verdict").collect())) == Counter((r.page_id, *plain(r.url)) for r in pages.collect())
 
 
 def test_license_rules_suppress_what_they_cover():
@@ -237,3 +237,32 @@ def test_a_template_that_rewrites_history_is_found(spark):
     assert {r.conv_id: r.rewrites_history for r in chat.format_chats(turns, last_only).collect()} == {1: True, 2: False, 3: True}
     digests = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.chat_digests(chat.format_chats(turns)).collect()}
     assert digests == {1: (2, 3), 2: (1, 0), 3: (3, 0)}
+
+
+def test_a_later_run_scans_only_new_texts(spark, scratch):
+    # Made-up credentials, as the scan would meet them.
+    first = spark.createDataFrame([(1, "token = abcdefgh1234"), (2, "nothing here"), (3, None)], "doc_id long, text string")
+    folder = f"{scratch}/ledger"
+    assert secrets.update_ledger(first, folder).count() == 3
+    second = first.unionByName(spark.createDataFrame([(4, "password: qwertyuiop"), (5, "nothing here")], "doc_id long, text string"))
+    ledger = secrets.update_ledger(second, folder)
+    assert ledger.count() == 4 and ledger.select("blob").distinct().count() == 4
+    assert {r.doc_id for r in secrets.secrets_by_path(second, ledger).where("spans is not null").collect()} == {1, 4}
+    spark.conf.set(secrets.LEDGER_CONF, folder)
+    try:
+        assert secrets.update_ledger(second).count() == 4
+    finally:
+        spark.conf.unset(secrets.LEDGER_CONF)
+
+
+def test_other_spellings_of_a_listed_address_are_blocked(spark, scratch):
+    spellings = {
+        "http://example.com:80/en/": "block", "http://example.com./en/": "block", "http://u:p@example.com/en/x": "block", "http://example.com/%65n/": "block",
+        "http://www.example.com:8080/en/": "allow", "http://example.com/100%/en/": "allow", "http://shop.net:443/%66r/a+b": "block", "http://shop.net": "allow",
+    }
+    rules = spark.createDataFrame(url_rules.PAGE_RULES, "host string, path string, verdict string")
+    pages = spark.createDataFrame([(i, url) for i, url in enumerate(spellings)], "page_id long, url string")
+    judged = {r.page_id: r for r in url_rules.judge_urls(pages, rules).collect()}
+    assert [judged[i].address_verdict for i in range(len(spellings))] == list(spellings.values())
+    assert judged[0].host == "example.com:80" and judged[0].rule is None and judged[0].verdict == "block"
+    assert judged[3].path == "/%65n/" and judged[3].rule == "com/" and judged[3].verdict == "allow"
