@@ -15,7 +15,7 @@ from kiln.llm.mixing import take_mix
 from kiln.llm.near_copies import keep_one_of_each
 from kiln.llm.packing import pack
 from kiln.llm.quality import keep_varied
-from kiln.llm.secrets import mask_secrets, scan_unseen
+from kiln.llm.secrets import mask_secrets, update_ledger
 from kiln.sources.cache import store_table
 
 
@@ -31,8 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks credentials in the texts; no document is lost."""
-    ledger = spark.read.parquet(store_table(scan_unseen(docs), "secret-ledger"))
-    return mask_secrets(docs, ledger).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mask_secrets(docs, update_ledger(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file where Spark writes its tables."""
     fs, p = _fs(spark, path)
