@@ -101,15 +101,16 @@ class LineModel:
         return chains.marginals(self.weights, self.stay)[0]
 
 
-def fit(texts: DataFrame, sample: int = SAMPLE, steps: int = 40, text_col: str = "text", label_col: str = "label", id_col: str = "id") -> LineModel:
-    """Learn from labelled texts (1 good, 0 bad), at most ``sample`` of them; rows without label or id are passed over.
+def fit(texts: DataFrame, labels: DataFrame, sample: int = SAMPLE, steps: int = 40, text_col: str = "text", id_col: str = "doc_id") -> LineModel:
+    """Learn from ``texts`` whose ids ``labels`` (id; label, 1 good or 0 bad) hold, at most ``sample`` of them.
 
-    Features stay with the executors; each step of the search is a job that returns a gradient. Without labelled texts, the
-    model gives every line one half.
+    The sample is drawn from the labels by a hash of their ids, so only chosen texts leave their place. Features stay with the
+    executors; each step of the search is a job that returns a gradient. Other labels and null ids are passed over. Without
+    labelled texts, the model gives every line one half.
     """
-    rows = texts.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"), F.col(text_col).alias("text"))
-    chosen = rows.select(F.xxhash64("id").alias("place")).orderBy("place").limit(sample)
-    rows = rows.join(F.broadcast(chosen.distinct()), F.xxhash64("id") == F.col("place"), "left_semi")
+    known = labels.where(F.col("label").isin(0, 1) & F.col("id").isNotNull()).select("id", F.col("label").cast("double").alias("label"))
+    chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id", "label").limit(sample))
+    rows = texts.select(F.col(id_col).alias("of"), F.col(text_col).alias("text")).join(chosen, F.col("of") == F.col("id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = LineReader()
@@ -175,6 +176,6 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    model = fit(docs.join(labels, F.col("doc_id") == F.col("id")))
+    model = fit(docs, labels)
     scored = line_scores(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -130,7 +130,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
         return F.max(F.when(found, F.struct(F.length("rule"), "host_length", "rule", "verdict")))
 
     judged = joined.groupBy("id", "url").agg(
-        F.count_if("own").alias("copies"), F.first("host").alias("host"), F.first("path").alias("path"), F.first("differs").alias("differs"), best(True).alias("best"), best(False).alias("other")
+        F.count_if("own").alias("copies"), *[F.first(x).alias(x) for x in ("host", "path", "differs")], best(True).alias("best"), best(False).alias("other")
     )
     judged = judged.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     verdict = F.coalesce("best.verdict", "other.verdict", F.lit(default)).alias("verdict")

@@ -47,7 +47,8 @@ def test_unseen_texts_are_judged_by_their_lines(spark, scratch):
         return "\n".join(" ".join(words[k : k + 8]) for k in range(0, 40, 8))
 
     rows = [(i, text(i, i % 2), i % 2) for i in range(80)] + [(None, "x", 1), (200, None, 1), (201, "y", None)]
-    model = line_quality.fit(spark.createDataFrame(rows, "id bigint, text string, label int"), sample=60)
+    known = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    model = line_quality.fit(known, known.select(F.col("doc_id").alias("id"), "label"), sample=60)
     new = [(1, text(91, True)), (2, text(92, False)), (3, text(93, True) + "\n" + text(94, False)), (4, None), (5, ""), (6, "z" * 3_000_000)]
     docs = spark.createDataFrame(new + new[:1], "doc_id int, text string").withColumn("score", F.lit("old")).withColumn("good_lines", F.lit(0))
     scored = line_quality.line_scores(docs, model, lines=True).collect()
@@ -58,8 +59,8 @@ def test_unseen_texts_are_judged_by_their_lines(spark, scratch):
 
 
 def test_without_labels_or_texts(spark, scratch):
-    empty = spark.createDataFrame([], "id bigint, text string, label int")
-    model = line_quality.fit(empty)
+    empty = spark.createDataFrame([], "doc_id bigint, text string, id bigint, label int")
+    model = line_quality.fit(empty, empty)
     assert line_quality.line_scores(empty, model).count() == 0
     assert line_quality.line_scores(spark.createDataFrame([("a\nb",)], "text string"), model).first().score == pytest.approx(0.5)
 
