@@ -2,11 +2,12 @@
 
 Spark's built-in ``image`` source decodes files with the JVM's ImageIO, so the default route
 stages each distinct content as a file named by its SHA-256 in a fresh folder below the shared
-root, in one pass that reads every content once and shuffles no bytes. It records a manifest of
-``(kept columns, hash)``, reads the folder with ``spark.read.format('image')`` and joins the
-pixels back by hash. Identical bytes under different ids are decoded once, and a hot content
-shared by many rows is still one file; the join back keeps such a content from landing on one
-task (see :func:`join_pixels`).
+root. One pass reads every content once, shuffles no bytes and records a manifest of ``(kept
+columns, hash)``. The files are read with ``spark.read.format('image')``, and the pixels joined
+back by hash. Spark's driver lists staged files, so a large table is staged in rounds, each for a
+share of the hashes; a round's files are deleted before the next one. Identical bytes under
+different ids are decoded once, and a hot content shared by many rows is still one file; the join
+back keeps such a content from landing on one task (see :func:`join_pixels`).
 
 A user-supplied ``decoder`` (bytes -> ``(H, W, C)`` uint8 array, or ``None`` for
 bytes that are not an image) runs inside ``mapInArrow`` instead, with no staging and no join.
@@ -19,6 +20,8 @@ end marker), since the codec tolerates some files that are cut short.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -107,8 +110,8 @@ def to_rgb(pixels: np.ndarray, channels: int, bgr: bool) -> np.ndarray:
     return rgb[:, :, ::-1] if bgr else rgb
 
 
-# Staged files per folder before the folder fans out by hash prefix.
-FILES_PER_FOLDER = 50_000
+# Staged files that exist, and are listed, at once.
+FILES_PER_ROUND = 50_000
 # A pixel table up to this size on disk is broadcast to the rows that need it.
 BROADCAST_PIXEL_BYTES = 64 * 1024 * 1024
 # Rows per task for one content shared by many rows; hotter contents are salted across tasks.
@@ -167,58 +170,85 @@ def join_pixels(rows: DataFrame, pixels: DataFrame, pixel_bytes: int) -> DataFra
     return salted_rows.hint("merge").join(salted_pixels, ["key", "salt"], "inner").drop("salt")
 
 
-def fan_out_digits(n_rows: int) -> int:
-    """Hex digits of the hash used as folder name: 0 (one folder) for small tables, more as they grow."""
-    digits = 0
-    while n_rows > FILES_PER_FOLDER * 16**digits and digits < 4:
-        digits += 1
-    return digits
+def staging_rounds(n_rows: int) -> int:
+    """Rounds that stage ``n_rows`` contents; a tenth is left free, as hashes don't fill rounds quite evenly."""
+    return max(1, -(-n_rows * 10 // (FILES_PER_ROUND * 9)))
 
 
-def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Schema, digits: int):
-    """Task function: write each complete image once as ``files/<sha[:digits]>/<sha>``; emit the manifest.
+def _file_writer(stage: str, turn: int):
+    """For use in a task: a function that writes a content as ``files-<turn>/<key>``.
 
     A file is written under a unique temporary name and renamed into place, so tasks (or task
     retries) that meet the same content concurrently never expose a partial file.
     """
+    from pyarrow import fs
 
-    def run(batches):
-        import hashlib
-        import uuid
+    if stage.startswith("file:"):  # the path after it is taken as it is, not as an encoded URI
+        filesystem, base = fs.LocalFileSystem(), "/" + stage.removeprefix("file:").lstrip("/")
+    else:
+        filesystem, base = fs.FileSystem.from_uri(stage)
 
-        from pyarrow import fs
+    def write(key: str, content: bytes) -> None:
+        tmp = f"{base}/tmp-{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(tmp) as out:
+            out.write(codec_content(content))
+        filesystem.move(tmp, f"{base}/files-{turn}/{key}")
 
-        if stage.startswith("file:"):  # the path after it is taken as it is, not as an encoded URI
-            filesystem, base = fs.LocalFileSystem(), "/" + stage.removeprefix("file:").lstrip("/")
-        else:
-            filesystem, base = fs.FileSystem.from_uri(stage)
-        made, written = set(), set()
+    return write
+
+
+def _stager(stage: str, content_col: str, keep: list[str], arrow_schema: pa.Schema, rounds: int):
+    """Task function: the manifest's rows, with hash and round; a null hash says that the image is incomplete.
+
+    Contents of round 0 are staged at once. Others travel with the manifest, once a task, until their round.
+    """
+
+    def run(batches):
+        write, met = _file_writer(stage, 0), set()
         for rb in batches:
-            contents = rb.column(content_col).to_pylist()
-            keys = []
-            for b in contents:
-                if not is_complete_image_file(b):
-                    keys.append(None)
-                    continue
-                k = hashlib.sha256(b).hexdigest()
-                keys.append(k)
-                if k in written:
-                    continue
-                folder = f"{base}/files/{k[:digits]}" if digits else f"{base}/files"
-                if folder not in made:
-                    filesystem.create_dir(folder, recursive=True)
-                    made.add(folder)
-                tmp = f"{base}/tmp-{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(tmp) as out:
-                    out.write(codec_content(b))
-                filesystem.move(tmp, f"{folder}/{k}")
-                written.add(k)
-            cols = [rb.column(c) for c in keep] + [pa.array(keys, pa.string())]
+            keys, turns, later = [], [], []
+            for b in rb.column(content_col).to_pylist():
+                key = hashlib.sha256(b).hexdigest() if is_complete_image_file(b) else None
+                turn = int(key[:12], 16) % rounds if key else 0
+                is_new = key is not None and key not in met
+                if is_new:
+                    met.add(key)
+                    if turn == 0:
+                        write(key, b)
+                keys.append(key), turns.append(turn), later.append(b if is_new and turn else None)
+            cols = [rb.column(c) for c in keep] + [pa.array(keys, pa.string()), pa.array(later, pa.binary()), pa.array(turns, pa.int32())]
             yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
 
     return run
 
 
+def _stage_round(contents: DataFrame, stage: str, turn: int) -> None:
+    """Write the files of a later round from ``contents`` (key, content)."""
+
+    def run(batches):
+        write = _file_writer(stage, turn)
+        for rb in batches:
+            for key, content in zip(rb.column("key").to_pylist(), rb.column("content").to_pylist()):
+                write(key, content)
+            yield rb.slice(0, 0)
+
+    contents.mapInArrow(run, contents.schema).write.format("noop").mode("overwrite").save()
+
+
+def _decode_files(spark, folder: str, pixels: str) -> None:
+    """Append the pixels of every image file in ``folder`` to the table ``pixels``."""
+    img = F.col("image")
+    images = spark.read.format("image").option("dropInvalid", False).load(folder)
+    images.where((img["height"] > 0) & (img["width"] > 0) & img["nChannels"].isin(1, 3, 4)).select(
+        F.element_at(F.split(img["origin"], "/"), -1).alias("key"),
+        img["height"].alias("height"),
+        img["width"].alias("width"),
+        img["nChannels"].alias("channels"),
+        F.lit(True).alias("bgr"),
+        img["data"].alias("data"),
+    ).write.mode("append").parquet(pixels)
+
+
 RAW_FIELDS = [
     T.StructField("height", T.IntegerType()),
     T.StructField("width", T.IntegerType()),
@@ -321,9 +351,9 @@ def decode_images(
 ) -> DecodedImages:
     """Decode ``content_col`` into RGB pixels.
 
-    ``failed`` holds the ``keep`` columns of every row that does not decode. Two jobs run now: one
-    stages the contents, one decodes each staged file once into a pixel table (JVM only); the
-    returned frames join those tables lazily. The staged files are deleted once their pixels are stored. With a
+    ``failed`` holds the ``keep`` columns of every row that does not decode. Now the contents are staged,
+    and each staged file is decoded once into a pixel table (JVM only), at most ``FILES_PER_ROUND`` at a time;
+    the returned frames join the tables lazily. Staged files are deleted once their pixels are stored. With a
     ``decoder`` one job decodes every row once, and writes pixels and failed rows to folders of their own.
     """
     keep = list(keep)
@@ -337,34 +367,29 @@ def decode_images(
 
     from kiln.operators.scoring import _arrow_type
 
-    stage = fresh_dir(spark, "images", root)
-    manifest_schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("key", T.StringType())])
+    stage, rounds = fresh_dir(spark, "images", root), staging_rounds(df.count())
+    kept = [df.schema[c] for c in keep] + [T.StructField("key", T.StringType())]
+    manifest_schema = T.StructType([*kept, T.StructField("content_later", T.BinaryType()), T.StructField("staging_round", T.IntegerType())])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in manifest_schema.fields])
-    digits = fan_out_digits(df.count())
-    staged = df.select(*columns).mapInArrow(_stager(worker_uri(spark, stage), content_col, keep, arrow_schema, digits), manifest_schema)
-    staged.write.parquet(f"{stage}/manifest")
-    rows = spark.read.parquet(f"{stage}/manifest")
-    pixel_schema = T.StructType([T.StructField("key", T.StringType())] + RAW_FIELDS)
-    pixel_bytes = 0
-    if rows.where(F.col("key").isNotNull()).limit(1).count() == 0:
-        pixels = spark.createDataFrame([], pixel_schema)
-    else:
-        images = (
-            spark.read.format("image").option("dropInvalid", False).option("recursiveFileLookup", True).load(f"{stage}/files")
-        )
-        img = F.col("image")
-        images.where((img["height"] > 0) & (img["width"] > 0) & img["nChannels"].isin(1, 3, 4)).select(
-            F.element_at(F.split(img["origin"], "/"), -1).alias("key"),
-            img["height"].alias("height"),
-            img["width"].alias("width"),
-            img["nChannels"].alias("channels"),
-            F.lit(True).alias("bgr"),
-            img["data"].alias("data"),
-        ).write.parquet(f"{stage}/pixels")
-        pixels = spark.read.parquet(f"{stage}/pixels")
-        pixel_bytes = _path_bytes(spark, f"{stage}/pixels")
-        files, staged_files = _on_file_system(spark, f"{stage}/files")
-        files.delete(staged_files, True)
+    files, folders = _on_file_system(spark, stage)[0], [_on_file_system(spark, f"{stage}/files-{turn}")[1] for turn in range(rounds)]
+    files.mkdirs(folders[0])
+    staged = df.select(*columns).mapInArrow(_stager(worker_uri(spark, stage), content_col, keep, arrow_schema, rounds), manifest_schema)
+    staged.write.partitionBy("staging_round").parquet(f"{stage}/manifest")
+    manifest = spark.read.schema(manifest_schema).parquet(f"{stage}/manifest")
+    for turn, folder in enumerate(folders):
+        if turn:
+            files.mkdirs(folder)
+            contents = manifest.where((F.col("staging_round") == turn) & F.col("content_later").isNotNull())
+            _stage_round(contents.select("key", F.col("content_later").alias("content")), worker_uri(spark, stage), turn)
+        _decode_files(spark, folder.toString(), f"{stage}/pixels")
+        files.delete(folder, True)
+    rows = manifest.select(*keep, "key")
+    if rounds > 1:  # the contents have served their turn
+        rows.write.parquet(f"{stage}/rows")
+        rows = spark.read.parquet(f"{stage}/rows")
+        files.delete(_on_file_system(spark, f"{stage}/manifest")[1], True)
+    pixels = spark.read.schema(T.StructType([T.StructField("key", T.StringType()), *RAW_FIELDS])).parquet(f"{stage}/pixels")
+    pixel_bytes = _path_bytes(spark, f"{stage}/pixels")
     decoded = join_pixels(rows, pixels, pixel_bytes).select(*keep, "height", "width", "channels", "bgr", "data")
     # Rows without a complete file share the null key; they have failed already and stay out of the join.
     undecoded = rows.where("key is not null").join(pixels.select("key"), "key", "left_anti")

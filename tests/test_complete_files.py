@@ -3,6 +3,7 @@
 import struct
 import zlib
 
+from kiln.sources import images
 from kiln.sources.images import codec_content, decode_images, is_complete_image_file
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
@@ -41,3 +42,24 @@ def test_16_bit_grey_keeps_its_high_byte(spark, scratch):
     pixels = {r.photo_id: bytes(r.data) for r in found.images.collect()}
     assert pixels == {1: b"\x12\x12\x12\xab\xab\xab", 2: b"\x01\x02\x03"}
     assert [r.photo_id for r in found.failed.collect()] == [3]
+
+
+def test_large_tables_are_staged_in_rounds(spark, scratch, monkeypatch):
+    dots = [png(1, 1, 8, 2, b"\x00" + bytes([i, 2, 3])) for i in range(60)]
+    rows = [(i, dots[i % 60] if i % 7 else b"no image") for i in range(150)] + [(150, None)]
+    photos = spark.createDataFrame(rows, "photo_id long, content binary").repartition(3)
+    listed, decode = [], images._decode_files
+
+    def count_files(session, folder, pixels):
+        files, path = images._on_file_system(session, folder)
+        listed.append(len(files.listStatus(path)))
+        decode(session, folder, pixels)
+
+    monkeypatch.setattr(images, "_decode_files", count_files)
+    monkeypatch.setattr(images, "FILES_PER_ROUND", 30)
+    found = decode_images(photos, keep=("photo_id",))
+    assert len(listed) == 6 and sum(listed) == 60 and max(listed) <= 30
+    assert sorted((r.photo_id, r.data[0]) for r in found.images.collect()) == [(i, i % 60) for i in range(150) if i % 7]
+    assert sorted(r.photo_id for r in found.failed.collect()) == [*range(0, 150, 7), 150]
+    files, stage = images._on_file_system(spark, found.stage)
+    assert {x.getPath().getName() for x in files.listStatus(stage)} == {"rows", "pixels"}
