@@ -2,12 +2,13 @@
 
 An index block holds the postings (dimension, row, value) of up to ``BLOCK`` vectors in segments of falling
 impact, the size of the value. A search adds up whole segments, largest impacts first. After each it knows how
-much the rest could still add to any score; once few rows can be among the best, those are scored exactly.
+much the rest could still add to any score. A query stops once its possible rows hold fewer values than the segments
+left; those rows are scored exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,35 +71,52 @@ def build_index(vectors: DataFrame) -> DataFrame:
     return placed.groupBy("block").applyInArrow(build, schema)
 
 
-def best_of_block(queries: np.ndarray, own: np.ndarray, segments: list[np.ndarray], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the rows of a block that may be among its ``k`` best, and their exact scores.
+class Segment(NamedTuple):
+    """A block's values of one impact, a row for each vector and zero elsewhere, and what is known of lesser impacts."""
 
-    ``segments`` are the block's values by falling impact, zero elsewhere; ``own`` is the row that a query may not
-    find, or -1. By the Cauchy-Schwarz inequality, what is not yet added changes a score by at most the
-    product of the norms of the query and of the row's rest.
+    values: np.ndarray
+    #: 1 where a lesser value stands, each row's norm over these, and their number.
+    lesser: np.ndarray
+    norms: np.ndarray
+    left: int
+
+
+def segments_of(tables: list[np.ndarray]) -> list[Segment]:
+    """``tables`` of values by falling impact as segments."""
+    rest, out = sum(tables), []
+    for table in tables:
+        rest = rest - table
+        out.append(Segment(table.astype(float), (rest != 0).astype(float), np.sqrt((rest.astype(float) ** 2).sum(1)), np.count_nonzero(rest)))
+    return out
+
+
+def best_of_block(queries: np.ndarray, own: np.ndarray, whole: np.ndarray, segments: list[Segment], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query the rows of a block, ``whole``, that may be among its ``k`` best, and their exact scores.
+
+    ``own`` is the row that a query may not find, or -1. By the Cauchy-Schwarz inequality, what is not yet added
+    changes a score by at most the norm of the row's rest times that of the query in the same dimensions.
     """
-    whole = sum(segments)
-    rest = np.array(whole, float)
-    norms = np.sqrt((queries.astype(float) ** 2).sum(1))[:, None]
-    scores = np.zeros((len(queries), len(whole)))
-    mine = np.flatnonzero(own >= 0)
+    found: list[tuple[np.ndarray, np.ndarray]] = [None] * len(queries)
+    asked, scores, going = queries.astype(float), np.zeros((len(queries), len(whole))), np.arange(len(queries))
     for no, segment in enumerate(segments):
-        scores += queries.astype(float) @ segment.T.astype(float)
-        rest -= segment
+        scores += asked @ segment.values.T
         if no == 0 and len(segments) > 1:
             continue  # the largest impacts alone never suffice
-        slack = norms * np.sqrt((rest**2).sum(1))[None, :] + 0.5
+        slack = np.sqrt(asked**2 @ segment.lesser.T) * segment.norms + 0.5
+        mine = np.flatnonzero(own[going] >= 0), own[going][own[going] >= 0]
         low = scores - slack
-        low[mine, own[mine]] = -np.inf
-        least = np.partition(low, -k, axis=1)[:, -k, None] if len(whole) > k else np.full((len(queries), 1), -np.inf)
+        low[mine] = -np.inf
+        least = np.partition(low, -k, axis=1)[:, -k, None] if len(whole) > k else -np.inf
         possible = scores + slack >= least
-        possible[mine, own[mine]] = False
-        if possible.sum() <= 4 * k * len(queries):
+        possible[mine] = False
+        stops = (possible.sum(1) * whole.shape[1] < segment.left) | (segment.left == 0)
+        for i in np.flatnonzero(stops):
+            rows = np.flatnonzero(possible[i])
+            found[going[i]] = rows, whole[rows] @ queries[going[i]]
+        going, asked, scores = going[~stops], asked[~stops], scores[~stops]
+        if not len(going):
             break
-    at, rows = np.nonzero(possible)
-    exact = (queries[at] * whole[rows]).sum(1)
-    cuts = np.searchsorted(at, np.arange(1, len(queries)))
-    return list(zip(np.split(rows, cuts), np.split(exact, cuts)))
+    return found
 
 
 def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -126,12 +144,13 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 plane = np.zeros((len(ids), width), np.int64)
                 plane[rows.values.to_numpy(), dims.values.to_numpy()] = values.values.to_numpy()
                 planes.append(plane)
+            whole, parts = sum(planes), segments_of(planes)
             place = {x: i for i, x in enumerate(ids.tolist())}
             for at in range(0, len(batch), STEP):
                 some = batch.slice(at, STEP)
                 names_of = some["id"].to_pylist()
                 own = np.array([place.get(x, -1) for x in names_of])
-                for name, (rows, scores) in zip(names_of, best_of_block(_table(some["vector"], width), own, planes, k)):
+                for name, (rows, scores) in zip(names_of, best_of_block(_table(some["vector"], width), own, whole, parts, k)):
                     best = np.lexsort((ids[rows], -scores))[:k]
                     found.append((np.full(len(best), name), ids[rows[best]], scores[best]))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [[], [], []]
