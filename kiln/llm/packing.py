@@ -22,28 +22,38 @@ END_ID = 1
 GROUP_WINDOWS, PARTS = 256, 4
 #: Words remembered by a task, for each of its two tables.
 REMEMBERED = 500_000
+#: Texts whose ids show whether a tokenizer treats every word by itself, whatever its case.
+PROBES = (
+    "Hello WORLD, it's 2024!", "  two  spaces\tand\nlines ", "x86 a1b2 3.14 (ok) ?!... don't we'll O'Neil", "na\u00efve CAF\u00c9 \u00c6r\u00f8 stra\u00dfe",
+    "e-mail@site.org/path_1#x <b>bold</b>", "\u4f60\u597d \u043c\u0438\u0440",
+)
 
 
 class WordEncoder(dict):
     """Token ids of words, as little-endian unsigned 32-bit numbers, each word encoded once.
 
-    For byte-pair vocabularies in the ``tokenizers`` format that lower-case, drop white space and never
-    join letters, digits and other characters in a token. A text's ids are then those of its words in a
-    row. Words of ASCII signs and western European letters are split here and their parts looked up; any
-    other word, and any text with a special token's string in it, goes through the whole tokenizer.
+    Takes any definition in the ``tokenizers`` format. Where a byte-pair vocabulary lower-cases, drops white space and
+    never joins letters, digits and other characters in a token, a text's ids are those of its words in a row. Words of
+    ASCII signs and western European letters are then split here and their parts looked up; any other word, and any text
+    with a special token's string in it, goes through the whole tokenizer. So does every text of a tokenizer that gives
+    other ids for ``PROBES``.
     """
 
     PLAIN = re.compile("[!-~ß-öø-ÿ]+")
     PARTS = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {}
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = {i: as_bytes(chr(i))[0][0] for i in range(0xC0, 0x100)}
+        self.by_word = isinstance(self.tokenizer.model, models.BPE)
+        self.by_word = self.by_word and all(self.encode(x.encode()) == self.whole(x) for x in PROBES)
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -69,7 +79,7 @@ class WordEncoder(dict):
 
     def encode(self, text: bytes) -> bytes:
         lower = text.lower()  # of A to Z only
-        if any(x in lower for x in self.special):
+        if not self.by_word or any(x in lower for x in self.special):
             return self.whole(str(text, "utf-8"))
         return b"".join(map(self.__getitem__, lower.split()))
 
@@ -96,7 +106,7 @@ def pack(
 ) -> DataFrame:
     """Cut every document of ``docs`` into pieces and lay them into sequences of ``window`` tokens.
 
-    ``tokenizer`` is the path of a definition that ``WordEncoder`` can take; the caller's process reads it.
+    ``tokenizer`` is the path of a definition in the ``tokenizers`` format; the caller's process reads it.
     Every document ends with ``end_id``. Whole windows of a document are sequences by themselves. The
     rest is cut into pieces of at most a quarter window, and the pieces of neighbouring documents are
     divided over windows by multiway differencing; where a window would overflow, one more is used.

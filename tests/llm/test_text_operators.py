@@ -47,6 +47,18 @@ def tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_any_tokenizer_gives_its_own_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.path.dirname(tokenizer()), "byte_bpe_50k.json")
+    cased = Tokenizer.from_file(path)
+    cased.enable_truncation(5)
+    other = packing.WordEncoder(cased.to_str())
+    text = "Two  Words,\n don't x9 É " * 20
+    assert encoder().by_word and not other.by_word
+    assert list(np.frombuffer(other.encode(text.encode()), "<u4")) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_give_the_documents_back(spark):
     texts = [None, "", "<|endoftext|> Hello", "one two", "one two", " ".join(words(9000, 1)), *(" ".join(words(n, n)) for n in range(1, 400, 7))]
     docs = spark.createDataFrame([(i, x, "z") for i, x in enumerate(texts)], "doc_id long, text string, length string")
