@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from kiln.operators.feeds import rank_within_groups
 from kiln.sources.cache import store_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -25,7 +26,7 @@ BLOCK = 4096
 RUN = 8192
 #: Golden ratio as a fraction of 2^31; products with it stay below 2^62.
 STEP, TURN = 1327217885, 1 << 31
-#: Cells that the interval [0, 1) is cut into, to find a point's source by an equality join.
+#: Cells, at least, that the interval [0, 1) is cut into, to find a point's source by an equality join.
 CELLS = 1024
 
 
@@ -42,22 +43,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     again among the others.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ordered = W.orderBy(F.col("source").isNull(), "source")
+    ranked, _ = rank_within_groups(sources, [], [F.col("source").isNull(), "source"], "place")
     turn = F.array(*[F.lit(float(w)) for w in weights])
-    sources = sources.withColumn("source_no", F.row_number().over(ordered).cast("bigint"))
-    sources = sources.withColumn("weight", F.element_at(turn, ((F.col("source_no") - 1) % len(weights) + 1).cast("int")))
-    sources = sources.withColumn("cap", (F.col("source_size") * repeats).cast("double"))
-    # Sources reach their caps in the order of cap / weight. What the earlier ones leave, split by weight,
-    # is the level of the rest; the first source whose cap is above it sets the level of all after it.
-    by_cap = W.orderBy(F.col("cap") / F.col("weight"), "source_no")
-    before, after = by_cap.rowsBetween(W.unboundedPreceding, -1), by_cap.rowsBetween(W.currentRow, W.unboundedFollowing)
-    everything = W.partitionBy(F.lit(0))
-    left = F.sum("source_size").over(everything) * F.lit(float(share)) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
-    sources = sources.withColumn("level", left / F.sum("weight").over(after))
-    open_level = F.when(F.col("cap") > F.col("level") * F.col("weight"), F.struct("cap_order", "level"))
-    sources = sources.withColumn("cap_order", F.row_number().over(by_cap)).withColumn("level", F.min(open_level).over(everything)["level"])
-    target = F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap")))
-    return sources.select("source", "source_no", "source_size", target.alias("target"))
+    ranked = ranked.select(
+        "source", (F.col("place") + 1).alias("source_no"), "source_size",
+        F.element_at(turn, (F.col("place") % len(weights) + 1).cast("int")).alias("weight"), (F.col("source_size") * repeats).alias("cap"),
+    )
+    ranked = sizes.sparkSession.read.schema(ranked.schema).parquet(store_table(ranked, "mix-sources"))
+    level = fill_level(ranked, share)
+    target = F.col("cap").cast("double") if level is None else F.least(F.col("cap").cast("double"), F.col("weight") * F.lit(level))
+    return ranked.select("source", "source_no", "source_size", target.alias("target"))
+
+
+def fill_level(sources: DataFrame, share: float) -> float | None:
+    """Words for each unit of weight at which ``sources`` take ``share`` of all words, none more than its cap; None if all are at it.
+
+    What is taken grows with the level in straight pieces, ever less steeply. So Newton's method comes from below and ends exactly, when
+    no further source reaches its cap. Each step sums up the sources by weight, and nothing is put in order.
+    """
+    level, still_open = 0.0, None
+    while True:
+        is_open = F.col("cap") > F.col("weight") * F.lit(level)
+        sums = sources.groupBy("weight").agg(
+            F.count_if(is_open).alias("open"), F.sum(F.when(is_open, 0).otherwise(F.col("cap"))).alias("full"), F.sum("source_size").alias("words")
+        )
+        found = sorted(sums.collect())
+        count = sum(x.open for x in found)
+        if count == still_open:
+            return level
+        if not count:
+            return None
+        left = share * sum(x.words for x in found) - sum(x.full for x in found)
+        level, still_open = left / sum(x.open * x.weight for x in found), count
 
 
 def _with_rank(rows: DataFrame, group: str, run: Column, order: list, amount: Column, name: str) -> DataFrame:
@@ -81,16 +98,21 @@ def slot_schedule(targets: DataFrame, slots: int) -> DataFrame:
     A source too small to own one of the ``slots`` points gets one slot after them.
     """
     spark = targets.sparkSession
-    upto = W.orderBy("source_no").rowsBetween(W.unboundedPreceding, W.currentRow)
-    everything = F.sum("target").over(W.partitionBy(F.lit(0)))
-    owners = targets.where("target > 0").withColumn("high", F.sum("target").over(upto) / everything)
-    owners = owners.withColumn("low", F.coalesce(F.lag("high").over(W.orderBy("source_no")), F.lit(0.0)))
-    owners = owners.withColumn("high", F.when(F.lead("high").over(W.orderBy("source_no")).isNull(), F.lit(1.0)).otherwise(F.col("high")))
-    cells = F.sequence(F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))
-    owners = owners.select("source_no", "low", "high", F.explode(cells).alias("cell"))
+    owners = targets.where("target > 0").select("source_no", F.round("target").cast("bigint").alias("whole"), F.lit(0).alias("all"))
+    n, total = owners.agg(F.count("*"), F.sum("whole")).first()
+    # Whole words add up exactly, so one source's share of [0, 1) begins where that of the one before it ends.
+    owners = _with_rank(owners, "all", F.floor(F.col("source_no") / RUN), ["source_no"], F.col("whole"), "before").where("whole > 0")
+    low, high = F.col("before") / F.lit(total), (F.col("before") + F.col("whole")) / F.lit(total)
+    # As many cells as sources: a point then meets about two of them, however small they are.
+    cells = max(CELLS, n)
+    first, last = F.floor(F.col("low") * cells), F.least(F.floor(F.col("high") * cells), F.lit(cells - 1))
+    owners = owners.select("source_no", low.alias("low"), high.alias("high"))
+    owners = owners.select("*", F.explode(F.sequence(F.floor(first / CELLS), F.floor(last / CELLS))).alias("row"))
+    within = F.sequence(F.greatest(first, F.col("row") * CELLS), F.least(last, F.col("row") * CELLS + CELLS - 1))
+    owners = owners.select("source_no", "low", "high", F.explode(within).alias("cell"))
     point = (F.col("slot") % TURN * STEP % TURN) / F.lit(float(TURN))
     points = spark.range(slots).select(F.col("id").alias("slot")).withColumn("point", point)
-    points = points.withColumn("cell", F.floor(F.col("point") * CELLS))
+    points = points.withColumn("cell", F.floor(F.col("point") * cells))
     owned = points.join(owners, "cell").where("point >= low and point < high").select("slot", "source_no")
     small = targets.where("target > 0").join(owned.select("source_no").distinct(), "source_no", "left_anti")
     owned = owned.unionByName(small.select((F.col("source_no") + slots).alias("slot"), "source_no"))

@@ -86,6 +86,26 @@ def test_mix_targets_match_repeated_sharing(spark):
         assert found == pytest.approx(plain_targets(sizes))
 
 
+def test_every_slot_has_one_of_many_sources(spark):
+    """One source holds a third of all words, and most of the others own less than a slot."""
+    draw = random.Random(7)
+    sizes = {f"host{i}": draw.choice([0, 1, 3, 900]) for i in range(3000)} | {"host": 500_000}
+    targets = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long").repartition(5))
+    found = {r.source: r for r in targets.collect()}
+    assert {s: r.target for s, r in found.items()} == pytest.approx(plain_targets(sizes))
+    assert [found[s].source_no for s in sorted(sizes)] == list(range(1, len(sizes) + 1))
+    slots = 20_000
+    schedule = mixing.slot_schedule(targets, slots).toPandas()
+    points = schedule[schedule.slot < slots]
+    assert sorted(points.slot) == list(range(slots))
+    share = points.groupby("source_no").size() / slots
+    total = sum(r.target for r in found.values())
+    assert all(abs(share.get(r.source_no, 0) - r.target / total) < 3e-4 for r in found.values())
+    assert set(schedule.source_no) == {r.source_no for r in found.values() if r.target > 0}
+    for _, ranks in schedule.sort_values("slot").groupby("source_no")["rank"]:
+        assert list(ranks) == list(range(len(ranks)))
+
+
 def test_chat_digests_match_the_rows(spark):
     draw = random.Random(6)
     said = ["<|im_end|>", "<|im_start|>assistant", "\n", "\\", "<\\|", "ok", "é😀", "", None]
