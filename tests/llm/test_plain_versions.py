@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.llm import chat, licenses, mixing, secrets
 
@@ -119,9 +120,45 @@ def test_chat_digests_match_the_rows(spark):
         turns[conv].append((role, text or ""))
     mixed = spark.createDataFrame(draw.sample(rows, len(rows)), "conv_id long, turn int, role string, text string")
     found = {r.conv_id: r for r in chat.chat_digests(chat.format_chats(mixed)).collect()}
+    assert found == {r.conv_id: r for r in chat.chat_digests(chat.format_chats(mixed, looks_back=0)).collect()}
     assert found.keys() == turns.keys()
     for conv, x in turns.items():
         loss = "".join(text for role, text in x if role == "assistant")
         digests = [hashlib.sha256(s.encode()).hexdigest() for s in ("".join(f"{role}\n{text}\n" for role, text in x), loss)]
         row = found[conv]
         assert (row.n_turns, row.turns_sha256, row.loss_chars, row.loss_sha256) == (len(x), digests[0], len(loss), digests[1])
+
+
+def test_a_long_conversation_goes_on_in_further_rows(spark):
+    """Chats made up for the test; one holds nearly all turns."""
+    said = "<|im_end|> é" * 90
+    turns = spark.range(6000).selectExpr("if(id % 100 = 0, id, 7) as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role")
+    turns = turns.withColumn("text", F.concat(F.lit(said), F.col("turn")))
+    parts = chat.format_chats(turns, looks_back=0).persist()
+    assert parts.where("conv_id = 7").count() > 5 and parts.where("conv_id <> 7 and part > 0").count() == 0
+    for r in parts.where("conv_id = 7 and part in (0, 3)").collect():
+        read = chat.read_turns(r.formatted)
+        assert [chat.unescape(r.formatted[x.start : x.end]) for x in r.spans] == [text for _, text in read]
+        assert [role for role, _ in read] == r.roles
+    parts.unpersist()
+    found = {r.conv_id: r for r in chat.chat_digests(chat.format_chats(turns, looks_back=0)).collect()}
+    long = [(("user", "assistant")[i % 2], f"{said}{i}") for i in range(6000) if i % 100]
+    assert len(found) == 61 and found[7].n_turns == len(long) and found[7].formatted_chars == len(chat.render(long))
+    assert found[7].turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in long).encode()).hexdigest()
+    assert found[7].loss_sha256 == hashlib.sha256("".join(text for role, text in long if role == "assistant").encode()).hexdigest()
+
+
+def test_how_far_a_template_looks_back():
+    """Chats made up for the test. The template opens with a greeting and marks a change of speaker."""
+
+    def template(turns):
+        marks = ["=" if i and turns[i - 1][0] == role else "*" for i, (role, _) in enumerate(turns)]
+        return "hello " + "".join(f"{mark}{role}:{text};" for mark, (role, text) in zip(marks, turns))
+
+    turns = [("a", "1"), ("a", "22"), ("b", ""), ("b", "3"), ("a", "4")]
+    first, second = chat.next_spans([], turns[:3], template, 1), chat.next_spans(turns[:3], turns[3:], template, 1)
+    whole, spans = chat.turn_spans(turns, template)
+    assert first[0] + second[0] == whole == template(turns)
+    assert first[1] + [(a + len(first[0]), b + len(first[0])) for a, b in second[1]] == spans
+    with pytest.raises(ValueError, match="looks back further"):
+        chat.next_spans([], turns, template, 0)
