@@ -334,24 +334,26 @@ def crop_box(
     H = F.col(height).cast("double")
     W = F.col(width).cast("double")
 
-    def attempt(i):
-        def v(j):
-            return keyed_uniform("crop", id_col, epoch, i, F.lit(j), seed=seed)
-
-        area = H * W * (F.lit(scale[0]) + F.lit(scale[1] - scale[0]) * v(0))
-        r = F.exp(F.lit(math.log(ratio[0])) + F.lit(math.log(ratio[1] / ratio[0])) * v(1))
-        w = F.bround(F.sqrt(area * r), 0)
-        h = F.bround(F.sqrt(area / r), 0)
+    def draws(i):
+        return F.struct(*[keyed_uniform("crop", id_col, epoch, i, F.lit(j), seed=seed).alias(f"v{j}") for j in range(4)])
+
+    def sides(v):
+        area = H * W * (F.lit(scale[0]) + F.lit(scale[1] - scale[0]) * v["v0"])
+        r = F.exp(F.lit(math.log(ratio[0])) + F.lit(math.log(ratio[1] / ratio[0])) * v["v1"])
+        return F.struct(F.bround(F.sqrt(area * r), 0).alias("w"), F.bround(F.sqrt(area / r), 0).alias("h"), v["v2"].alias("v2"), v["v3"].alias("v3"))
+
+    def box(t):
         return F.struct(
-            ((w > 0) & (w <= W) & (h > 0) & (h <= H)).alias("fits"),
-            F.floor(v(2) * (H - h + 1)).cast("int").alias("top"),
-            F.floor(v(3) * (W - w + 1)).cast("int").alias("left"),
-            h.cast("int").alias("height"),
-            w.cast("int").alias("width"),
+            F.floor(t["v2"] * (H - t["h"] + 1)).cast("int").alias("top"),
+            F.floor(t["v3"] * (W - t["w"] + 1)).cast("int").alias("left"),
+            t["h"].cast("int").alias("height"),
+            t["w"].cast("int").alias("width"),
         )
 
-    fitting = F.filter(F.transform(F.sequence(F.lit(0), F.lit(tries - 1)), attempt), lambda t: t["fits"])
-    first = F.try_element_at(fitting, F.lit(1))
+    # Each stage is a transform of its own: what a lambda gets is computed once, however often it is used.
+    sized = F.transform(F.transform(F.sequence(F.lit(0), F.lit(tries - 1)), draws), sides)
+    fitting = F.filter(sized, lambda t: (t["w"] > 0) & (t["w"] <= W) & (t["h"] > 0) & (t["h"] <= H))
+    first = F.try_element_at(F.transform(F.slice(fitting, 1, 1), box), F.lit(1))
     aspect = W / H
     fw = F.when(aspect < F.lit(ratio[0]), W).when(aspect > F.lit(ratio[1]), F.bround(H * F.lit(ratio[1]), 0)).otherwise(W)
     fh = F.when(aspect < F.lit(ratio[0]), F.bround(W / F.lit(ratio[0]), 0)).when(aspect > F.lit(ratio[1]), H).otherwise(H)
@@ -361,16 +363,17 @@ def crop_box(
         fh.cast("int").alias("height"),
         fw.cast("int").alias("width"),
     )
-    return F.when(first.isNotNull(), F.struct(first["top"].alias("top"), first["left"].alias("left"),
-                                              first["height"].alias("height"), first["width"].alias("width"))).otherwise(fallback)
+    return F.coalesce(first, fallback)
 
 
 def augmentation_draws(epochs: int, id_col: str = "photo_id", seed: int = DEFAULT_SEED) -> Column:
     """For each epoch from 0, a struct of ``epoch``, the keyed crop box (``crop_top`` and so on) and ``flipped``."""
 
-    def draw(epoch: Column) -> Column:
-        box = crop_box(id_col, epoch, seed=seed)
-        sides = [box[x].alias(f"crop_{x}") for x in ("top", "left", "height", "width")]
-        return F.struct(epoch.alias("epoch"), *sides, flip_flag(id_col, epoch, seed=seed).alias("flipped"))
+    def boxed(epoch: Column) -> Column:
+        return F.struct(epoch.alias("epoch"), crop_box(id_col, epoch, seed=seed).alias("box"))
+
+    def draw(own: Column) -> Column:
+        sides = [own["box"][x].alias(f"crop_{x}") for x in ("top", "left", "height", "width")]
+        return F.struct(own["epoch"].alias("epoch"), *sides, flip_flag(id_col, own["epoch"], seed=seed).alias("flipped"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(epochs - 1)), draw)
+    return F.transform(F.transform(F.sequence(F.lit(0), F.lit(epochs - 1)), boxed), draw)

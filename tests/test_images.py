@@ -49,6 +49,23 @@ def test_weights_sum_to_one_and_mirror():
         assert (w == w[::-1, ::-1]).all()
 
 
+def test_weights_are_those_of_each_row_alone():
+    for n, size, kind in [(50, 224, "bicubic"), (7, 5, "bilinear"), (300, 31, "bicubic"), (1, 9, "bilinear")]:
+        kernel, _ = im.FILTERS[kind]
+        scale = n / size
+        for i, row in enumerate(im.resize_weights(n, size, kind)[: size // 2]):
+            f = kernel((np.arange(n) + 0.5 - (i + 0.5) * scale) / max(scale, 1.0))
+            want = np.round(f / f.sum() * im.WEIGHT_ONE).astype(int)
+            want[np.argmax(want)] += im.WEIGHT_ONE - want.sum()
+            assert (row == want).all()
+
+
+def test_a_crop_box_draws_each_number_once(spark):
+    # One expression hashes a key for each of a try's four numbers, and for nothing else.
+    assert str(im.crop_box()).count("md5") == 4
+    assert str(im.augmentation_draws(5)).count("md5") == 5  # and one for the flip
+
+
 def test_short_side_sizes():
     assert im.short_side_size(20, 75, 256) == (256, 960)
     assert im.short_side_size(75, 20, 256) == (960, 256)
