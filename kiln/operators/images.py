@@ -89,20 +89,18 @@ def _build_weights(in_size: int, out_size: int, kind: str) -> np.ndarray:
     else:
         kernel, support = FILTERS[kind]
         widen = max(scale, 1.0)
-        j = np.arange(in_size) + 0.5
-        for i in range(half):
-            f = kernel((j - (i + 0.5) * scale) / widen)
-            total = f.sum()
-            if total == 0:
-                f = np.zeros(in_size)
-                f[min(int((i + 0.5) * scale), in_size - 1)] = 1.0
-                total = 1.0
-            q = np.round(f / total * WEIGHT_ONE).astype(np.int64)
-            if 2 * i + 1 == out_size:
-                q = _symmetric_row(q)
-            else:
-                q[np.argmax(q)] += WEIGHT_ONE - q.sum()
-            w[i] = q
+        centre = (np.arange(half) + 0.5) * scale
+        f = kernel((np.arange(in_size) + 0.5 - centre[:, None]) / widen)
+        total = f.sum(1)
+        bare = np.flatnonzero(total == 0)
+        f[bare] = 0.0
+        f[bare, np.minimum(centre[bare].astype(np.int64), in_size - 1)] = total[bare] = 1.0
+        q = np.round(f / total[:, None] * WEIGHT_ONE).astype(np.int64)
+        own = np.arange(out_size // 2)
+        q[own, np.argmax(q[own], 1)] += WEIGHT_ONE - q[own].sum(1)
+        if out_size % 2:
+            q[-1] = _symmetric_row(q[-1])
+        w[:half] = q
     for i in range(half, out_size):
         w[i] = w[out_size - 1 - i, ::-1]
     return w
@@ -111,8 +109,10 @@ def _build_weights(in_size: int, out_size: int, kind: str) -> np.ndarray:
 def _apply(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Weighted sums along the first axis, rounded half up and clipped to 0..255."""
     s = weights.astype(np.float64) @ x.reshape(x.shape[0], -1).astype(np.float64)
-    s = np.floor((s + WEIGHT_ONE // 2) / WEIGHT_ONE)
-    return np.clip(s, 0, 255).astype(np.uint8).reshape((weights.shape[0],) + x.shape[1:])
+    s += WEIGHT_ONE // 2
+    s /= WEIGHT_ONE
+    np.floor(s, out=s)
+    return np.clip(s, 0, 255, out=s).astype(np.uint8).reshape((weights.shape[0],) + x.shape[1:])
 
 
 def resize(img: np.ndarray, out_h: int, out_w: int, kind: str = "bilinear") -> np.ndarray:
