@@ -4,26 +4,30 @@ How a run is laid out:
 
 1. The training rows are ranked once per shard (``u('order', id)``, then ``id``) and stored under
    the shared root with their position, so the lineage is cut and a lost executor rereads files.
-2. From there they are packed into blocks: NumPy-ready bytes of neighbouring positions, one partition
-   each, kept by the executors (in memory, or on disk where that is short).
+2. From there they are packed into blocks: NumPy-ready bytes of neighbouring positions.
 3. Step ``g`` of shard ``k`` reads draws ``t = g*B .. g*B + B - 1``, i.e. positions ``t mod n_k``:
-   a contiguous (possibly wrapping) range. A step is one Spark job over only the blocks that hold it.
-   The iterator wraps and is never reset, so leftover rows start the next epoch.
-4. Each task returns partial sums (gradient, loss, correct draws) for its rows, the way MLlib's
-   ``treeAggregate`` does; the driver adds a handful of ``K x (D+1)`` arrays, averages the shards'
-   batch gradients and applies ``v = momentum * v + g``, ``w = w - rate * v``.
-5. After each epoch one exact pass scores the validation rows, and the whole state can be saved, from
+   a contiguous (possibly wrapping) range. The iterator wraps and is never reset, so leftover rows
+   start the next epoch. A step averages the shards' batch gradients and applies
+   ``v = momentum * v + g``, ``w = w - rate * v``.
+4. A step needs the weights of the one before, so small steps gain nothing from more tasks. As many as
+   ``RUN_BLOCKS`` blocks hold are taken in a row by one task, which reads only those blocks and hands the
+   weights on to the next run. Neither jobs nor results grow with the number of steps.
+5. A step too large for that is one Spark job over the blocks that hold it, kept by the executors. Each
+   task returns partial sums (gradient, loss, correct draws) for its rows, the way MLlib's
+   ``treeAggregate`` does, and the driver adds a handful of ``K x (D+1)`` arrays.
+6. After each epoch one exact pass scores the validation rows, and the whole state can be saved, from
    which a later run continues.
 
 Several heads (the trials of a learning-rate search) train side by side: every step job scores
 the same batch under each head's weights, so trials share one scan instead of one scan each.
-The driver only ever holds weights and per-step scalars.
+The driver only ever holds weights and sums of scalars.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +39,12 @@ from kiln.functions.keys import DEFAULT_SEED
 from kiln.operators.feeds import order_key, rank_within_groups, shard_column
 from kiln.operators.scoring import Head, feature_matrix, softmax_stats
 from kiln.operators.states import TrainingState
+from kiln.sources.cache import store_table
 
 # Bytes of features in a block. A step's tasks read whole blocks, so this bounds what a step moves.
 BLOCK_BYTES = 512 * 1024
+# Blocks of rows that one task works through step by step. Larger steps are spread over tasks.
+RUN_BLOCKS = 16
 
 
 class TrainingError(ValueError):
@@ -66,19 +73,30 @@ class SGDSettings:
 class StoredFeed:
     """Rows in feed order, packed into blocks of neighbouring positions; ``sizes[shard] = n``.
 
-    Partition ``first_block[group] + pos // block_rows`` of ``blocks`` holds a position; a group is a shard, or an
+    Partition ``first_block[group] + pos // block_rows`` of ``packed`` holds a position; a group is a shard, or an
     epoch and a shard if every epoch has rows of its own.
     """
 
-    blocks: RDD
+    packed: DataFrame
     block_rows: int
     first_block: dict
     sizes: dict
     per_epoch: bool
 
+    @cached_property
+    def blocks(self) -> RDD:
+        """The blocks as executors keep them, for steps that many tasks share."""
+        return self.packed.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def folder(self) -> str:
+        """Where the blocks are stored, each in a folder of its own, for runs of steps."""
+        return store_table(self.packed.withColumn("block", F.spark_partition_id()), "blocks", partition_by=("block",))
+
     def release(self) -> None:
         """Drop the executors' copies; what they were made from stays."""
-        self.blocks.unpersist()
+        if "blocks" in self.__dict__:
+            self.blocks.unpersist()
 
     def holding(self, start: int, batch: int, epoch: int | None) -> list[int]:
         """The partitions that hold one step's draws."""
@@ -130,11 +148,11 @@ def _feed(ranked: DataFrame, sizes: dict, epoch_col: str | None = None) -> Store
         starts = F.lit(0)
     at = (starts + F.floor(F.col("pos") / block_rows)).cast("int")
     dealt = ranked.select("shard", "pos", "label_index", "features", at.alias("block")).repartitionById(max(blocks, 1), "block")
-    packed = dealt.sortWithinPartitions("pos").drop("block").mapInArrow(_packed, BLOCK_SCHEMA).rdd
+    packed = dealt.sortWithinPartitions("pos").drop("block").mapInArrow(_packed, BLOCK_SCHEMA)
     by_shard: dict = {}
     for group, n in sizes.items():
         by_shard[group[-1]] = max(by_shard.get(group[-1], 0), n)
-    return StoredFeed(packed.persist(StorageLevel.MEMORY_AND_DISK), block_rows, first_block, by_shard, epoch_col is not None)
+    return StoredFeed(packed, block_rows, first_block, by_shard, epoch_col is not None)
 
 
 def store_feed(
@@ -241,6 +259,58 @@ def step_gradient(feed: StoredFeed, packed: np.ndarray, global_step: int, batch_
     return grad, {k: tuple(per_shard[k][:3]) for k in feed.sizes}
 
 
+def _steps_in_a_row(
+    packed: np.ndarray, velocity: np.ndarray, rates: np.ndarray, momentum: float, sizes: dict, start: int, steps: int, batch: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task function: weights and velocity after ``steps`` steps from draw ``start`` on, and each shard's sums of losses and correct draws."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = sorted((row["shard"], row["first"], row["labels"], row["features"]) for rb in batches for row in rb.to_pylist())
+        draws = start + np.arange(steps * batch)
+        ys, xs = [], []
+        for k in sorted(sizes):
+            own = [block[1:] for block in blocks if block[0] == k]
+            first, lengths = np.array([b[0] for b in own]), np.array([len(b[1]) // 8 for b in own])
+            pos = draws % sizes[k]
+            block = np.searchsorted(first, pos, "right") - 1
+            if not own or (block < 0).any() or (pos - first[block] >= lengths[block]).any():
+                raise RuntimeError(f"the stored feed lacks rows of shard {k}")
+            at = (np.cumsum(lengths) - lengths)[block] + pos - first[block]
+            ys.append(np.frombuffer(b"".join(b[1] for b in own), np.int64)[at].reshape(steps, batch))
+            xs.append(np.frombuffer(b"".join(b[2] for b in own), np.float64).reshape(lengths.sum(), -1)[at].reshape(steps, batch, -1))
+        y, x = np.concatenate(ys, 1), np.concatenate(xs, 1)
+        w, v, rows = packed.copy(), velocity.copy(), np.arange(y.shape[1])
+        sums = np.zeros((2, len(w), len(sizes)))
+        for own_y, own_x in zip(y, x):
+            own_x, grad = _with_ones(own_x, w.shape[2] - 1), np.empty_like(w)
+            for t, weights in enumerate(w):
+                pred, p, losses = softmax_stats(own_x @ weights.T, own_y)
+                sums[0, t] += losses.reshape(-1, batch).sum(1)
+                sums[1, t] += (pred == own_y).reshape(-1, batch).sum(1)
+                p[rows, own_y] -= 1.0
+                grad[t] = p.T @ own_x
+            v = momentum * v + grad / len(rows)
+            w = w - rates[:, None, None] * v
+        yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in (w, v, sums)], ["weights", "velocity", "sums"])
+
+    return run
+
+
+def take_steps(
+    feed: StoredFeed, packed: np.ndarray, velocity: np.ndarray, rates: np.ndarray, momentum: float,
+    global_step: int, steps: int, batch_size: int, epoch: int | None = None,
+) -> tuple[np.ndarray, np.ndarray, dict]:
+    """Weights and velocity after ``steps`` steps in a row, and ``{shard: (draws, loss_sum (T,), correct (T,))}``; one task takes them."""
+    start = global_step * batch_size
+    held = [f"{feed.folder}/block={b}" for b in feed.holding(start, steps * batch_size, epoch)]
+    run = _steps_in_a_row(packed, velocity, rates, momentum, feed.sizes, start, steps, batch_size)
+    blocks = SparkSession.active().read.schema(BLOCK_SCHEMA).parquet(*held).coalesce(1)
+    after = blocks.mapInArrow(run, "weights binary, velocity binary, sums binary").collect()[0]
+    loss, right = np.frombuffer(after.sums).reshape(2, len(packed), len(feed.sizes))
+    stats = {k: (steps * batch_size, loss[:, i], right[:, i]) for i, k in enumerate(sorted(feed.sizes))}
+    return np.frombuffer(after.weights).reshape(packed.shape), np.frombuffer(after.velocity).reshape(packed.shape), stats
+
+
 def exact_pass(rows: RDD, packed: np.ndarray) -> dict:
     """``{shard: (n, loss_sum (T,), correct (T,))}`` over every row of packed ``rows`` once."""
     out: dict = {}
@@ -340,13 +410,19 @@ def _run_epoch(train_feed: StoredFeed, val: RDD | None, settings: SGDSettings, l
     packed, velocity = state.packed, state.velocity
     rates = np.array([settings.rate(lr, epoch) for lr in lrs])
     tr_stats: dict = {}
-    for s in range(S):
-        grad, stats = step_gradient(train_feed, packed, epoch * S + s, settings.batch_size, epoch)
+    in_a_row = max(1, RUN_BLOCKS * train_feed.block_rows // (settings.batch_size * settings.shards))
+    for s in range(0, S, in_a_row):
+        if in_a_row > 1:
+            packed, velocity, stats = take_steps(
+                train_feed, packed, velocity, rates, settings.momentum, epoch * S + s, min(in_a_row, S - s), settings.batch_size, epoch
+            )
+        else:
+            grad, stats = step_gradient(train_feed, packed, epoch * S + s, settings.batch_size, epoch)
+            velocity = settings.momentum * velocity + grad
+            packed = packed - rates[:, None, None] * velocity
         for k, (d, l, c) in stats.items():
             d0, l0, c0 = tr_stats.get(k, (0, np.zeros(T), np.zeros(T)))
             tr_stats[k] = (d0 + d, l0 + l, c0 + c)
-        velocity = settings.momentum * velocity + grad
-        packed = packed - rates[:, None, None] * velocity
     tl, ta = _shard_means(tr_stats, T)
     if val is not None:
         vl, va = _shard_means(exact_pass(val, packed), T)

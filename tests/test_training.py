@@ -70,6 +70,30 @@ def test_a_step_runs_only_the_blocks_it_needs(spark, data_root, monkeypatch):
         assert g[:2] == w[:2] and g[2] == pytest.approx(w[2], rel=1e-9) and g[3] == pytest.approx(w[3], rel=1e-9)
 
 
+def test_small_steps_are_taken_in_a_row(spark, scratch, monkeypatch):
+    rng, runs = np.random.default_rng(3), []
+    rows = spark.createDataFrame([(i, i % 3, rng.normal(i % 3, 1, 4).tolist()) for i in range(400)], "photo_id long, label_index int, features array<double>")
+
+    def trained():
+        feed = training.store_feed(rows, 2)
+        found = training.train_heads(feed, None, ["a", "b", "c"], 4, training.SGDSettings(batch_size=8, epochs=3, shards=2), lrs=[0.01, 0.1])
+        feed.release()
+        return [*np.ravel([x[3:] for x in found.history]), *np.ravel([x.packed() for x in found.heads])]
+
+    take = training.take_steps
+    monkeypatch.setattr(training, "take_steps", lambda *a: runs.append(a[6]) or take(*a))
+    in_a_row = trained()
+    assert runs == [25, 25, 25]  # one job for each epoch, not for each step
+    monkeypatch.setattr(training, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(training, "RUN_BLOCKS", 2)  # runs of four steps, which begin and end inside blocks
+    in_short_runs = trained()
+    assert runs[3:] == [4, 4, 4, 4, 4, 4, 1] * 3
+    monkeypatch.setattr(training, "RUN_BLOCKS", 0)
+    in_jobs = trained()
+    np.testing.assert_allclose(in_a_row, in_jobs, rtol=1e-9)
+    np.testing.assert_allclose(in_short_runs, in_jobs, rtol=1e-9)
+
+
 def test_a_stopped_run_ends_like_one_without_a_stop(spark, scratch, data_root):
     tables = str(data_root / "sf0.01")
     resumed = head.resume_training(spark, tables).orderBy("epoch", "class_index").collect()
