@@ -238,7 +238,8 @@ def _stage_round(contents: DataFrame, stage: str, turn: int) -> None:
 def _decode_files(spark, folder: str, pixels: str) -> None:
     """Append the pixels of every image file in ``folder`` to the table ``pixels``."""
     img = F.col("image")
-    images = spark.read.format("image").option("dropInvalid", False).load(folder)
+    # The reader plans a task for some 30 files, however small they are; a few tasks for each core do.
+    images = spark.read.format("image").option("dropInvalid", False).load(folder).coalesce(4 * spark.sparkContext.defaultParallelism)
     images.where((img["height"] > 0) & (img["width"] > 0) & img["nChannels"].isin(1, 3, 4)).select(
         F.element_at(F.split(img["origin"], "/"), -1).alias("key"),
         img["height"].alias("height"),

@@ -63,3 +63,16 @@ def test_large_tables_are_staged_in_rounds(spark, scratch, monkeypatch):
     assert sorted(r.photo_id for r in found.failed.collect()) == [*range(0, 150, 7), 150]
     files, stage = images._on_file_system(spark, found.stage)
     assert {x.getPath().getName() for x in files.listStatus(stage)} == {"rows", "pixels"}
+
+
+def test_many_small_files_are_decoded_by_few_tasks(spark, scratch):
+    most = 4 * spark.sparkContext.defaultParallelism
+    dots = [(i, png(1, 1, 8, 2, b"\x00" + bytes([i % 256, i // 256, 3]))) for i in range(most + 20)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # the reader plans a task for each file
+    try:
+        found = decode_images(spark.createDataFrame(dots, "photo_id long, content binary"), keep=("photo_id",))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files, pixels = images._on_file_system(spark, f"{found.stage}/pixels")
+    assert sum(x.getPath().getName().startswith("part-") for x in files.listStatus(pixels)) <= most
+    assert found.images.count() == len(dots)
