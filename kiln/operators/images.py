@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.keys import DEFAULT_SEED, keyed_uniform
-from kiln.sources.images import raw_to_rgb
+from kiln.sources.images import PIECE_BYTES, in_pieces, raw_to_rgb
 
 # Per-channel normalization of the channel-first pipeline (R, G, B).
 CHW_MEAN = (0.485, 0.456, 0.406)
@@ -271,9 +271,9 @@ def transform_images(
 
     def run(batches):
         model = output[1].make() if kind == "model" else None
-        for rb in batches:
+        for rb in in_pieces(batches):
             data = rb.to_pydict()
-            out = {f.name: [] for f in fields}
+            out, size = {f.name: [] for f in fields}, 0
             for i in range(rb.num_rows):
                 row = {c: data[c][i] for c in cols}
                 if raw:
@@ -289,6 +289,7 @@ def transform_images(
                         out["height"].append(img.shape[0]), out["width"].append(img.shape[1])
                     if kind == "pixels":
                         out["data"].append(np.ascontiguousarray(img).tobytes())
+                        size += img.nbytes
                     elif kind == "chw":
                         out["features"].append(channel_first(img, output[1], output[2]).reshape(-1))
                     elif kind == "hwc":
@@ -297,9 +298,9 @@ def transform_images(
                         out["features"].append(output[1].input(img))
                     else:
                         out["features"].append(pooled(img, output[1]))
-                    if len(out[fields[0].name]) >= chunk:
+                    if len(out[fields[0].name]) >= chunk or size >= PIECE_BYTES:
                         yield emit(out, model)
-                        out = {f.name: [] for f in fields}
+                        out, size = {f.name: [] for f in fields}, 0
             if out[fields[0].name]:
                 yield emit(out, model)
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -265,6 +265,18 @@ def raw_to_rgb(height: int, width: int, channels: int, bgr: bool, data: bytes) -
     return to_rgb(px, channels, bgr)
 
 
+# Bytes of pixels that a task converts at once; their copies take a few times as much.
+PIECE_BYTES = 8 * 1024 * 1024
+
+
+def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PIECE_BYTES``, as a batch of 10,000 photos would fill a task's memory with copies."""
+    for rb in batches:
+        rows = max(1, rb.num_rows * PIECE_BYTES // max(rb.nbytes, 1))
+        for at in range(0, rb.num_rows, rows):
+            yield rb.slice(at, rows)
+
+
 def rgb_frame(raw: DataFrame, keep: list[str]) -> DataFrame:
     """Raw pixel rows converted to 8-bit RGB rows ``keep, height, width, channels = 3, data``."""
     from kiln.operators.scoring import _arrow_type
@@ -274,7 +286,7 @@ def rgb_frame(raw: DataFrame, keep: list[str]) -> DataFrame:
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in fields])
 
     def run(batches):
-        for rb in batches:
+        for rb in in_pieces(batches):
             d = rb.to_pydict()
             data = [
                 raw_to_rgb(h, w, c, b, x).tobytes()

@@ -3,6 +3,8 @@
 import struct
 import zlib
 
+import pyarrow as pa
+
 from kiln.sources import images
 from kiln.sources.images import codec_content, decode_images, is_complete_image_file
 
@@ -76,3 +78,10 @@ def test_many_small_files_are_decoded_by_few_tasks(spark, scratch):
     files, pixels = images._on_file_system(spark, f"{found.stage}/pixels")
     assert sum(x.getPath().getName().startswith("part-") for x in files.listStatus(pixels)) <= most
     assert found.images.count() == len(dots)
+
+
+def test_pixels_are_converted_in_small_pieces():
+    photos = pa.record_batch({"photo_id": range(100), "data": [bytes(1 << 20)] * 99 + [bytes(20 << 20)]})
+    pieces = list(images.in_pieces(iter([photos, photos.slice(0, 0)])))
+    assert pa.Table.from_batches(pieces)["photo_id"].to_pylist() == list(range(100))
+    assert max(len(x) for x in pieces) <= 8
