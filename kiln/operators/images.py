@@ -31,6 +31,8 @@ from kiln.sources.images import PIECE_BYTES, in_pieces, raw_to_rgb
 CHW_MEAN = (0.485, 0.456, 0.406)
 CHW_STD = (0.229, 0.224, 0.225)
 WEIGHT_ONE = 1 << 14
+# What an 8-bit sample can be.
+LEVELS = np.arange(256, dtype=np.float64)
 # Output rows per Arrow batch for full-size tensors (a 224 x 224 x 3 float tensor is 602,112 bytes).
 TENSOR_ROWS_PER_BATCH = 16
 
@@ -144,11 +146,9 @@ def center_crop(img: np.ndarray, size: int) -> np.ndarray:
 
 
 def channel_first(img: np.ndarray, mean=(0.0, 0.0, 0.0), std=(1.0, 1.0, 1.0)) -> np.ndarray:
-    """CHW ``(p / 255 - mean[c]) / std[c]``, computed in float64 and rounded once to float32."""
-    x = img.transpose(2, 0, 1).astype(np.float64) / 255.0
-    m = np.asarray(mean, np.float64)[:, None, None]
-    s = np.asarray(std, np.float64)[:, None, None]
-    return ((x - m) / s).astype(np.float32)
+    """CHW ``(p / 255 - mean[c]) / std[c]``, computed in float64 for each of the 256 levels and rounded once to float32."""
+    levels = [((LEVELS / 255.0 - m) / s).astype(np.float32) for m, s in zip(mean, std)]
+    return np.stack([own[img[:, :, c]] for c, own in enumerate(levels)])
 
 
 def channel_last(img: np.ndarray, scale: float = 1.0, shift: float = 0.0) -> np.ndarray:

@@ -60,6 +60,15 @@ def test_weights_are_those_of_each_row_alone():
             assert (row == want).all()
 
 
+def test_every_level_is_scaled_as_in_float64():
+    img = np.random.default_rng(4).integers(0, 256, (40, 60, 3)).astype(np.uint8)[:, ::-1]
+    mean, std = np.array(im.CHW_MEAN), np.array(im.CHW_STD)
+    first = im.channel_first(img, im.CHW_MEAN, im.CHW_STD)
+    assert first.dtype == np.float32 and (first == ((img / 255.0 - mean) / std).astype(np.float32).transpose(2, 0, 1)).all()
+    last = im.channel_last(img, *im.SYMMETRIC)
+    assert last.dtype == np.float32 and (last == (img.astype(float) * im.SYMMETRIC[0] + im.SYMMETRIC[1]).astype(np.float32)).all()
+
+
 def test_a_crop_box_draws_each_number_once(spark):
     # One expression hashes a key for each of a try's four numbers, and for nothing else.
     assert str(im.crop_box()).count("md5") == 4
