@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import images as im
 from kiln.plans import images as jobs
+from kiln.session import setting
 from kiln.sources.images import decode_images
 from tests.pngs import png
 
@@ -127,6 +128,21 @@ def test_decode_converts_to_rgb(spark, scratch):
     assert failed == [3, 4, 5]
 
 
+def test_files_are_read_without_code_for_each_and_the_session_keeps_its_settings(spark, scratch, monkeypatch):
+    seen, name = [], "spark.sql.codegen.factoryMode"
+    before = spark.conf.get(name, None)
+
+    def watched(session, key, value):
+        seen.append((key, value))
+        return setting(session, key, value)
+
+    monkeypatch.setattr("kiln.sources.images.setting", watched)
+    rows = [(i, "x", png(3, 2, [i] * 18, 2)) for i in range(3)]
+    found = decode_images(spark.createDataFrame(rows, "photo_id long, label string, content binary")).images.collect()
+    assert {r.photo_id: bytes(r.data) for r in found} == {i: bytes([i] * 18) for i in range(3)}
+    assert seen == [(name, "NO_CODEGEN")] and spark.conf.get(name, None) == before
+
+
 def test_decode_jpeg_keeps_size(spark, scratch):
     jvm = spark.sparkContext._jvm
     image = jvm.java.awt.image.BufferedImage(16, 8, 1)
