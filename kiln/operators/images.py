@@ -6,8 +6,8 @@ NumPy inside ``mapInArrow``; a list of steps is fused into one pass so intermedi
 leave the Python worker, and pooled outputs never materialize the full tensor. Crop boxes and
 flip decisions are Column expressions of the row key, computed in the JVM.
 
-Resizing is separable with integer weights (2^14 per output pixel) applied in float64, which is
-exact for integers, so a constant image stays constant, a same-size resize is the identity and,
+Resizing is separable with integer weights (2^14 per output pixel) applied in float32, which is
+exact for integers of that size, so a constant image stays constant, a same-size resize is the identity and,
 for the bilinear and bicubic filters, flipping the input flips the output bit for bit. Filters use half-pixel centres and widen their
 support when shrinking (antialiasing).
 """
@@ -109,8 +109,11 @@ def _build_weights(in_size: int, out_size: int, kind: str) -> np.ndarray:
 
 
 def _apply(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Weighted sums along the first axis, rounded half up and clipped to 0..255."""
-    s = weights.astype(np.float64) @ x.reshape(x.shape[0], -1).astype(np.float64)
+    """Weighted sums along the first axis, rounded half up and clipped to 0..255.
+
+    A row's weights add up to less than 2^16 without their signs, so all sums stay below 2^24, where float32 holds every integer.
+    """
+    s = weights.astype(np.float32) @ x.reshape(x.shape[0], -1).astype(np.float32)
     s += WEIGHT_ONE // 2
     s /= WEIGHT_ONE
     np.floor(s, out=s)
@@ -158,7 +161,8 @@ def channel_last(img: np.ndarray, scale: float = 1.0, shift: float = 0.0) -> np.
 
 def pooled(img: np.ndarray, affine: list[tuple[float, float]]) -> np.ndarray:
     """Per channel, the mean over pixels of ``p * a + b``, exact from integer sums, in float64."""
-    sums = img.reshape(-1, 3).sum(axis=0, dtype=np.int64).astype(np.float64)
+    columns = img.reshape(len(img), -1).sum(axis=0, dtype=np.int64)
+    sums = columns.reshape(-1, 3).sum(axis=0).astype(np.float64)
     n = img.shape[0] * img.shape[1]
     return np.array([sums[c] / n * a + b for c, (a, b) in enumerate(affine)])
 

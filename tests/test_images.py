@@ -61,6 +61,21 @@ def test_weights_are_those_of_each_row_alone():
             assert (row == want).all()
 
 
+@pytest.mark.parametrize("kind", ["bilinear", "bicubic"])
+def test_resizing_sums_are_exact_in_half_the_memory(kind):
+    for size, out in ((1, 5), (50, 224), (700, 224), (333, 16)):
+        weights, x = im.resize_weights(size, out, kind), np.random.default_rng(size).choice(np.array([0, 1, 254, 255], np.uint8), (size, 3, 3))
+        sums = (weights @ x.reshape(size, -1).astype(np.int64) + im.WEIGHT_ONE // 2) // im.WEIGHT_ONE
+        assert (im._apply(weights, x).reshape(out, -1) == np.clip(sums, 0, 255)).all()
+        assert (np.abs(weights).sum(1) * 255 + im.WEIGHT_ONE < 1 << 24).all()
+
+
+def test_pooling_adds_every_pixel():
+    img = np.random.default_rng(5).integers(0, 256, (31, 17, 3)).astype(np.uint8)
+    for own in (img, img[:, ::-1], img[4:9, 2:11]):
+        assert np.allclose(im.pooled(own, [(1.0, 0.0)] * 3), own.astype(float).mean((0, 1)), rtol=1e-12)
+
+
 def test_every_level_is_scaled_as_in_float64():
     img = np.random.default_rng(4).integers(0, 256, (40, 60, 3)).astype(np.uint8)[:, ::-1]
     mean, std = np.array(im.CHW_MEAN), np.array(im.CHW_STD)
