@@ -28,11 +28,11 @@ def _photos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cached_splits(spark: SparkSession, tables_dir: str) -> dict[str, cache.DatasetHandle]:
-    """Vocabulary, keyed 90/10 split and both splits cached in one write, two partitions each; a handle per split."""
+    """Vocabulary, keyed 90/10 split and both splits cached in one write, two stored partitions each; a handle per split."""
     photos = _photos(spark, tables_dir).select("photo_id", "content", "label")
     encoded = labels.encode_labels(photos, labels.label_vocabulary(photos))
-    rows = splits.repartition_splits(splits.random_split(encoded, "photo_id"), PARTITIONS_PER_SPLIT)
-    return cache.materialize_splits(rows, name="training-cache")
+    rows = splits.deal_splits(splits.random_split(encoded, "photo_id"), PARTITIONS_PER_SPLIT)
+    return cache.materialize_splits(rows, name="training-cache", partition_col="partition")
 
 
 def build_training_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
