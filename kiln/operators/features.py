@@ -54,7 +54,9 @@ def quadrant_mean_model():
 
     def predict(x: np.ndarray) -> np.ndarray:
         n, channels, height, width = x.shape
-        return x.reshape(n, channels, 2, height // 2, 2, width // 2).mean((3, 5), dtype=np.float64).reshape(n, -1)
+        # Rows are added up first, which runs along memory.
+        columns = x.reshape(n, channels, 2, height // 2, 2, width // 2).sum(3, dtype=np.float64)
+        return columns.mean(-1).reshape(n, -1) / (height // 2)
 
     return predict
 

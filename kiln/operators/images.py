@@ -111,13 +111,16 @@ def _build_weights(in_size: int, out_size: int, kind: str) -> np.ndarray:
 def _apply(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Weighted sums along the first axis, rounded half up and clipped to 0..255.
 
-    A row's weights add up to less than 2^16 without their signs, so all sums stay below 2^24, where float32 holds every integer.
+    A row's weights add up to less than 2^16 without their signs, so in units of 2^-14 all sums stay below 2^24, where
+    float32 holds every integer. Sums of weights that are not negative need no clipping.
     """
-    s = weights.astype(np.float32) @ x.reshape(x.shape[0], -1).astype(np.float32)
-    s += WEIGHT_ONE // 2
-    s /= WEIGHT_ONE
-    np.floor(s, out=s)
-    return np.clip(s, 0, 255, out=s).astype(np.uint8).reshape((weights.shape[0],) + x.shape[1:])
+    shares = weights.astype(np.float32)
+    shares /= WEIGHT_ONE
+    s = shares @ x.reshape(x.shape[0], -1).astype(np.float32)
+    s += np.float32(0.5)
+    if shares.min() < 0:
+        np.clip(s, 0, 255, out=s)
+    return s.astype(np.uint8).reshape((weights.shape[0],) + x.shape[1:])
 
 
 def resize(img: np.ndarray, out_h: int, out_w: int, kind: str = "bilinear") -> np.ndarray:
@@ -148,10 +151,14 @@ def center_crop(img: np.ndarray, size: int) -> np.ndarray:
     return img[top : top + size, left : left + size]
 
 
-def channel_first(img: np.ndarray, mean=(0.0, 0.0, 0.0), std=(1.0, 1.0, 1.0)) -> np.ndarray:
+def channel_first(img: np.ndarray, mean=(0.0, 0.0, 0.0), std=(1.0, 1.0, 1.0), out: np.ndarray | None = None) -> np.ndarray:
     """CHW ``(p / 255 - mean[c]) / std[c]``, computed in float64 for each of the 256 levels and rounded once to float32."""
-    levels = [((LEVELS / 255.0 - m) / s).astype(np.float32) for m, s in zip(mean, std)]
-    return np.stack([own[img[:, :, c]] for c, own in enumerate(levels)])
+    if out is None:
+        out = np.empty((3, *img.shape[:2]), np.float32)
+    for c, (m, s) in enumerate(zip(mean, std)):
+        # Every byte is a level, so nothing is clipped; the mode spares a check of each index.
+        np.take(((LEVELS / 255.0 - m) / s).astype(np.float32), img[:, :, c], out=out[c], mode="clip")
+    return out
 
 
 def channel_last(img: np.ndarray, scale: float = 1.0, shift: float = 0.0) -> np.ndarray:
@@ -184,8 +191,16 @@ class FrozenModel:
     size: int
     normalized: tuple | None = None
 
-    def input(self, img: np.ndarray) -> np.ndarray:
-        return img if self.normalized is None else channel_first(img, *self.normalized)
+    def input(self, images: list[np.ndarray]) -> np.ndarray:
+        """What the function gets for RGB images of one size."""
+        if self.normalized is None:
+            return np.stack(images)
+        if len({img.shape for img in images}) > 1:
+            raise ValueError("a model gets images of one size")
+        batch = np.empty((len(images), 3, *images[0].shape[:2]), np.float32)
+        for img, own in zip(images, batch):
+            channel_first(img, *self.normalized, out=own)
+        return batch
 
     def checked(self, features: np.ndarray, n: int) -> np.ndarray:
         features = np.asarray(features, np.float64)
@@ -269,7 +284,7 @@ def transform_images(
 
     def emit(out, model=None):
         if model:
-            out["features"] = list(output[1].checked(model(np.stack(out["features"])), len(out["features"])))
+            out["features"] = list(output[1].checked(model(output[1].input(out["features"])), len(out["features"])))
         arrays = [pa.array(out[f.name], type=arrow_schema.field(f.name).type) for f in fields]
         return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
@@ -299,7 +314,7 @@ def transform_images(
                     elif kind == "hwc":
                         out["features"].append(channel_last(img, output[1], output[2]).reshape(-1))
                     elif kind == "model":
-                        out["features"].append(output[1].input(img))
+                        out["features"].append(img)
                     else:
                         out["features"].append(pooled(img, output[1]))
                     if len(out[fields[0].name]) >= chunk or size >= PIECE_BYTES:

@@ -203,3 +203,11 @@ def test_image_job_shapes(spark, data_root):
     assert all(len(r.features) == 150528 for r in pre.collect())
     for r in jobs.global_average_pool(spark, tables).collect():
         assert all(-1 <= x <= 1 for x in r.features)
+
+
+def test_a_model_gets_one_batch_of_normalized_tensors():
+    images = [np.random.default_rng(i).integers(0, 256, (6, 8, 3), np.uint8)[:, :: 1 - 2 * i] for i in (0, 1)]
+    model = im.FrozenModel(lambda: None, 12, (im.CHW_MEAN, im.CHW_STD))
+    want = ((np.stack(images) / 255.0 - im.CHW_MEAN) / im.CHW_STD).astype(np.float32).transpose(0, 3, 1, 2)
+    assert (model.input(images) == want).all()
+    assert (im.FrozenModel(lambda: None, 12).input(images) == np.stack(images)).all()
